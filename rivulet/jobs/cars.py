@@ -86,3 +86,113 @@ def labelled_console_print(spark: SparkSession, folder: str) -> DataFrame:
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("null"))
               for c in ("seq", "monitor_id", "car_id", "time_str", "speed")]
     return tagged.select("route", F.concat(F.col("route"), F.lit("> "), F.concat_ws(",", *fields)).alias("line"))
+
+
+# Reference SQL (DuckDB, over the tables registered as views by name).
+
+CAR_ROLLING_MAX_SQL = """
+SELECT seq, car_id, first_value(monitor_id) OVER w AS monitor_id, first_value(time_str) OVER w AS time_str,
+       max(speed) OVER w AS speed
+FROM car_passes
+WINDOW w AS (PARTITION BY car_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+CAR_ROLLING_MAX_BY_SQL = """
+SELECT seq, car_id, best.m AS monitor_id, -best.n AS best_seq FROM (
+  SELECT seq, car_id, max({'m': monitor_id, 'n': -seq}) OVER (
+      PARTITION BY car_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best
+  FROM car_passes)
+"""
+
+CAR_ROLLING_REDUCE_SQL = """
+SELECT seq, car_id, first_value(monitor_id) OVER w AS monitor_id, time_str, max(speed) OVER w AS speed
+FROM car_passes
+WINDOW w AS (PARTITION BY car_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+CAR_SPEED_PAIR_SQL = "SELECT car_id, speed::VARCHAR AS speed FROM car_passes"
+
+CAR_SPEED_ROUTES_SQL = """
+SELECT seq, monitor_id, car_id, time_str, speed, arrived_at, CASE WHEN speed > 60 THEN 'high' ELSE 'low' END AS route
+FROM car_passes
+"""
+
+CAR_SPEED_UNION_SQL = """
+WITH low AS (SELECT car_id, speed::VARCHAR AS speed FROM car_passes WHERE NOT speed > 50),
+     high AS (SELECT car_id, speed::VARCHAR AS speed FROM car_passes WHERE speed > 50)
+SELECT * FROM low UNION ALL SELECT * FROM high UNION ALL (SELECT * FROM low UNION ALL SELECT * FROM high)
+"""
+
+CAR_SPEED_STATUS_SQL = """
+SELECT car_id, speed, CASE WHEN speed > 50 THEN 'high speed warning' ELSE 'normal' END AS status FROM car_passes
+"""
+
+ROUTE_WINDOW_COUNT_SQL = """
+SELECT CASE WHEN speed > 60 THEN 'high' ELSE 'low' END AS route,
+       make_timestamp(s) AS window_start, make_timestamp(s + 3000000) AS window_end, count(*)::BIGINT AS cnt
+FROM (SELECT *, (floor(epoch_us(arrived_at) / 3000000) * 3000000)::BIGINT AS s FROM car_passes)
+GROUP BY 1, s
+"""
+
+CAR_WINDOW_COUNT_SQL = """
+SELECT car_id, make_timestamp(s) AS window_start, make_timestamp(s + 3000000) AS window_end,
+       count(*)::BIGINT AS cnt
+FROM (SELECT *, (floor(epoch_us(arrived_at) / 3000000) * 3000000)::BIGINT AS s FROM car_passes)
+GROUP BY car_id, s
+"""
+
+CAR_WINDOW_APPLY_SQL = """
+SELECT car_id, ((s + 4000000) / 1000)::BIGINT AS window_end_ms, count(*)::BIGINT AS cnt
+FROM (SELECT *, (floor(epoch_us(arrived_at) / 4000000) * 4000000)::BIGINT AS s FROM car_passes)
+GROUP BY car_id, s
+"""
+
+CAR_WINDOW_SUM_SQL = """
+SELECT car_id, make_timestamp(s + 3000000) AS window_end, arg_min(monitor_id, seq) AS monitor_id,
+       arg_min(time_str, seq) AS time_str, sum(speed)::BIGINT AS speed
+FROM (SELECT *, (floor(epoch_us(arrived_at) / 3000000) * 3000000)::BIGINT AS s FROM car_passes)
+GROUP BY car_id, s
+"""
+
+CAR_WINDOW_SLIDING_SQL = """
+SELECT car_id, make_timestamp(s) AS window_start, make_timestamp(s + 10000000) AS window_end,
+       count(*)::BIGINT AS cnt
+FROM (
+  SELECT car_id, (floor(epoch_us(arrived_at) / 5000000) * 5000000)::BIGINT AS s FROM car_passes
+  UNION ALL
+  SELECT car_id, (floor(epoch_us(arrived_at) / 5000000) * 5000000 - 5000000)::BIGINT AS s FROM car_passes
+)
+GROUP BY car_id, s
+"""
+
+CAR_COUNT_WINDOW_AVG_SQL = """
+SELECT seq, car_id, avg_speed FROM (
+  SELECT seq, car_id, row_number() OVER (PARTITION BY car_id ORDER BY seq) AS k,
+         avg(speed) OVER (PARTITION BY car_id ORDER BY seq ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS avg_speed
+  FROM car_passes
+) WHERE k % 2 = 0
+"""
+
+SPEED_STATS_WINDOW_SQL = """
+SELECT car_id, make_timestamp(s) AS window_start, make_timestamp(s + 3000000) AS window_end,
+       count(speed)::BIGINT AS cnt, avg(speed) AS avg_speed, max(speed) AS max_speed
+FROM (SELECT *, (floor(epoch_us(arrived_at) / 3000000) * 3000000)::BIGINT AS s FROM car_passes)
+GROUP BY car_id, s
+"""
+
+SQL = {
+    "car_rolling_max": CAR_ROLLING_MAX_SQL,
+    "car_rolling_max_by": CAR_ROLLING_MAX_BY_SQL,
+    "car_rolling_reduce": CAR_ROLLING_REDUCE_SQL,
+    "car_speed_pair": CAR_SPEED_PAIR_SQL,
+    "car_speed_split": CAR_SPEED_ROUTES_SQL,
+    "car_speed_union": CAR_SPEED_UNION_SQL,
+    "car_speed_connect_status": CAR_SPEED_STATUS_SQL,
+    "car_split_window_count": ROUTE_WINDOW_COUNT_SQL,
+    "car_window_count": CAR_WINDOW_COUNT_SQL,
+    "car_window_apply": CAR_WINDOW_APPLY_SQL,
+    "car_window_sum": CAR_WINDOW_SUM_SQL,
+    "car_window_sliding": CAR_WINDOW_SLIDING_SQL,
+    "car_count_window_avg": CAR_COUNT_WINDOW_AVG_SQL,
+    "window_custom_aggregate": SPEED_STATS_WINDOW_SQL,
+}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import split_fields
+from rivulet.jobs.sqlparts import SENSOR_LINES_CTE, is_int, is_long, split_dropping_trailing
 from rivulet.operators import aggregates, alerts, ingest, lateness, rolling
 from rivulet.session import run_dir
 from rivulet.sinks import files, upserts
@@ -104,3 +105,81 @@ def raw_export_speed_upsert(spark: SparkSession, folder: str) -> DataFrame:
     good = parsed.where("valid")
     latest = upserts.latest_per_key(good, "car_id", "speed", ["pass_time", "speed"])
     return upserts.merge_into(read_table(spark, folder, "speed_board"), latest, "car_id", "speed")
+
+
+# Reference SQL (DuckDB, over the tables registered as views by name).
+
+_WORDS = f"SELECT unnest({split_dropping_trailing('value', chr(39) + ' ' + chr(39))}) AS word FROM text_lines"
+
+WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS cnt FROM ({_WORDS}) GROUP BY word"
+
+WORD_RUNNING_COUNTS_SQL = f"""
+SELECT word, unnest(generate_series(1, n))::BIGINT AS cnt
+FROM (SELECT word, count(*) AS n FROM ({_WORDS}) GROUP BY word)
+"""
+
+LINE_TOKEN_COUNT_SQL = f"""
+SELECT value, len({split_dropping_trailing('value', chr(39) + ' ' + chr(39))})::INTEGER AS n_tokens FROM text_lines
+"""
+
+LINE_FIELDS_SQL = f"""
+SELECT unnest(f) AS field, unnest(generate_series(1, len(f)))::INTEGER AS pos
+FROM (SELECT {split_dropping_trailing('value', chr(39) + ',' + chr(39))} AS f FROM sensor_log)
+"""
+
+LINES_ENDING_IN_ZERO_SQL = "SELECT value FROM sensor_log WHERE suffix(value, '0')"
+
+SENSOR_LINES_SQL = f"WITH {SENSOR_LINES_CTE} SELECT id, ts, temperature FROM sensor_valid"
+
+SENSOR_6_LINES_SQL = f"WITH {SENSOR_LINES_CTE} SELECT id, temperature FROM sensor_valid WHERE id = 'sensor_6'"
+
+SENSOR_1_LINES_SQL = f"WITH {SENSOR_LINES_CTE} SELECT id, temperature FROM sensor_valid WHERE id = 'sensor_1'"
+
+_CAMERA_FIELDS = f"""
+camera_fields AS (
+  SELECT {split_dropping_trailing('value', chr(39) + ',' + chr(39))} AS f FROM camera_export
+)"""
+
+RAW_TRAFFIC_MESSAGES_SQL = f"""
+WITH {_CAMERA_FIELDS}
+SELECT concat_ws(chr(9), replace(f[1], chr(39), ''), replace(f[3], chr(39), ''), replace(f[5], chr(39), ''),
+                 replace(f[7], chr(39), '')) AS value
+FROM camera_fields WHERE len(f) >= 7
+"""
+
+CAMERA_SPEED_BOARD_SQL = f"""
+WITH {_CAMERA_FIELDS},
+cleaned AS (
+  SELECT replace(f[1], chr(39), '') AS m, replace(f[3], chr(39), '') AS car_id,
+         replace(f[5], chr(39), '') AS t, replace(f[7], chr(39), '') AS sp
+  FROM camera_fields WHERE len(f) >= 7
+),
+usable AS (
+  SELECT car_id, strptime(t, '%Y-%m-%d %H:%M:%S') AS pass_time, TRY_CAST(sp AS INTEGER) AS speed FROM cleaned
+  WHERE {is_long('m')} AND {is_int('sp')}
+    AND regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    AND try_strptime(t, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+),
+latest AS (
+  SELECT car_id, max({{'t': pass_time, 's': speed}}).s AS speed FROM usable GROUP BY car_id
+)
+SELECT b.car_id, CASE WHEN l.car_id IS NOT NULL THEN l.speed::DOUBLE ELSE b.speed END AS speed
+FROM speed_board b LEFT JOIN latest l ON b.car_id = l.car_id
+UNION ALL
+SELECT l.car_id, l.speed::DOUBLE FROM latest l WHERE l.car_id NOT IN (SELECT car_id FROM speed_board)
+"""
+
+SQL = {
+    "word_count": WORD_COUNT_SQL,
+    "word_count_running": WORD_RUNNING_COUNTS_SQL,
+    "word_count_stream": WORD_COUNT_SQL,
+    "file_monitor_word_count": WORD_COUNT_SQL,
+    "line_token_count": LINE_TOKEN_COUNT_SQL,
+    "line_field_explode": LINE_FIELDS_SQL,
+    "line_suffix_filter": LINES_ENDING_IN_ZERO_SQL,
+    "sensor_line_ingest": SENSOR_LINES_SQL,
+    "sensor_csv_filter_export": SENSOR_6_LINES_SQL,
+    "sensor_append_stream": SENSOR_1_LINES_SQL,
+    "raw_traffic_ingest": RAW_TRAFFIC_MESSAGES_SQL,
+    "raw_export_speed_upsert": CAMERA_SPEED_BOARD_SQL,
+}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import long_text
+from rivulet.jobs.sqlparts import SENSOR_TOPIC_CTE, TRAFFIC_CTE, seconds_ts, tumble_end
 from rivulet.operators import ingest, windows
 from rivulet.plans.prefix import Scan, running
 from rivulet.sinks import queue as queue_sink
@@ -112,3 +113,83 @@ def car_speed_search_index(spark: SparkSession, folder: str) -> DataFrame:
     valid = traffic(spark, folder).where("valid").withColumn("speed", long_text(F.col("speed")))
     return upserts.search_documents(valid, "sensor", {"id": "car_id", "speed": "speed", "ts": "time_str"})
 
+
+
+# Reference SQL (DuckDB, over the tables registered as views by name).
+
+CAR_MESSAGES_SQL = f"""
+WITH {TRAFFIC_CTE}
+SELECT monitor_id, car_id, time_str, speed, "partition", "offset" FROM traffic_valid
+"""
+
+SENSOR_TOPIC_TABLE_SQL = f"WITH {SENSOR_TOPIC_CTE} SELECT id, ts, temperature FROM sensor_msg_valid"
+
+SENSOR_6_RELAY_SQL = f"""
+WITH {SENSOR_TOPIC_CTE}
+SELECT id, temperature, id || ',' || temperature::VARCHAR AS value FROM sensor_msg_valid WHERE id = 'sensor_6'
+"""
+
+SENSOR_TOPIC_TUMBLE_SQL = f"""
+WITH {SENSOR_TOPIC_CTE}
+SELECT id, count(*)::BIGINT AS cnt, avg(temperature) AS avg_temp, {seconds_ts('e')} AS window_end
+FROM (SELECT *, {tumble_end('ts', 10)} AS e FROM sensor_msg_valid)
+GROUP BY id, e
+"""
+
+TRAFFIC_WINDOW_COUNT_SQL = f"""
+WITH {TRAFFIC_CTE}
+SELECT car_id, make_timestamp(s) AS window_start, make_timestamp(s + 3000000) AS window_end,
+       count(*)::BIGINT AS cnt
+FROM (SELECT *, (floor(epoch_us("timestamp") / 3000000) * 3000000)::BIGINT AS s FROM traffic_valid)
+GROUP BY car_id, s
+"""
+
+_DISTINCT_TRAFFIC = """
+distinct_traffic AS (
+  SELECT * FROM traffic_valid QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+)"""
+
+TRAFFIC_ROLLING_MAX_SQL = f"""
+WITH {TRAFFIC_CTE}, {_DISTINCT_TRAFFIC}
+SELECT "partition", "offset", car_id, first_value(monitor_id) OVER w AS monitor_id,
+       first_value(time_str) OVER w AS time_str, max(speed) OVER w AS speed
+FROM distinct_traffic
+WINDOW w AS (PARTITION BY car_id ORDER BY "timestamp", "partition", "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+_LATEST_SPEEDS = """
+latest AS (
+  SELECT car_id, max({'t': "timestamp", 'p': "partition", 'o': "offset", 's': speed}).s AS speed
+  FROM distinct_traffic GROUP BY car_id
+)"""
+
+TRAFFIC_SPEED_BOARD_SQL = f"""
+WITH {TRAFFIC_CTE}, {_DISTINCT_TRAFFIC}, {_LATEST_SPEEDS}
+SELECT b.car_id, CASE WHEN l.car_id IS NOT NULL THEN l.speed::DOUBLE ELSE b.speed END AS speed
+FROM speed_board b LEFT JOIN latest l ON b.car_id = l.car_id
+UNION ALL
+SELECT l.car_id, l.speed::DOUBLE FROM latest l WHERE l.car_id NOT IN (SELECT car_id FROM speed_board)
+"""
+
+TRAFFIC_SPEED_HASH_SQL = f"""
+WITH {TRAFFIC_CTE}, {_DISTINCT_TRAFFIC}, {_LATEST_SPEEDS}
+SELECT 'sensor_speed' AS hash, car_id AS field, speed::VARCHAR AS value FROM latest
+"""
+
+TRAFFIC_DOCUMENTS_SQL = f"""
+WITH {TRAFFIC_CTE}
+SELECT 'sensor' AS "index", car_id AS id, speed::VARCHAR AS speed, time_str AS ts FROM traffic_valid
+"""
+
+SQL = {
+    "car_line_ingest": CAR_MESSAGES_SQL,
+    "kafka_sensor_csv_table": SENSOR_TOPIC_TABLE_SQL,
+    "kafka_sensor_filter_relay": SENSOR_6_RELAY_SQL,
+    "kafka_sensor_tumble": SENSOR_TOPIC_TUMBLE_SQL,
+    "traffic_frames_window_count": TRAFFIC_WINDOW_COUNT_SQL,
+    "traffic_frames_rolling_max": TRAFFIC_ROLLING_MAX_SQL,
+    "car_speed_jdbc_upsert": TRAFFIC_SPEED_BOARD_SQL,
+    "car_speed_hash_upsert": TRAFFIC_SPEED_HASH_SQL,
+    "car_speed_search_index": TRAFFIC_DOCUMENTS_SQL,
+}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.jobs.sqlparts import WATERMARK_CTE, seconds_ts, tumble_end
 from rivulet.operators import aggregates, alerts, lateness, rolling, routing, udx, windows
 from rivulet.sources.tables import read_table
 
@@ -139,3 +140,137 @@ def event_time_timer(spark: SparkSession, folder: str) -> DataFrame:
 def processing_time_stamp(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading with ``pt``, the wall-clock time it was processed."""
     return readings(spark, folder).withColumn("pt", F.current_timestamp())
+
+
+# Reference SQL (DuckDB, over the tables registered as views by name).
+
+SENSOR_COUNT_AVG_SQL = """
+SELECT id, count(*)::BIGINT AS cnt, avg(temperature) AS avg_temp FROM readings GROUP BY id
+"""
+
+SENSOR_MEAN_TEMPERATURE_SQL = """
+SELECT id, sum(temperature) / count(temperature) AS avg_temp FROM readings GROUP BY id
+"""
+
+SENSOR_COUNT_AVG_CHANGELOG_SQL = """
+WITH r AS (
+  SELECT seq, id, count(*) OVER w AS cnt, sum(temperature) OVER w AS s, count(temperature) OVER w AS n
+  FROM readings
+  WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), p AS (
+  SELECT seq, id, cnt, s / nullif(n, 0) AS avg_temp,
+         lag(s / nullif(n, 0)) OVER (PARTITION BY id ORDER BY seq) AS prev_avg
+  FROM r
+)
+SELECT seq, true AS is_add, id, cnt::BIGINT AS cnt, avg_temp FROM p
+UNION ALL
+SELECT seq, false AS is_add, id, (cnt - 1)::BIGINT AS cnt, prev_avg AS avg_temp FROM p WHERE cnt > 1
+"""
+
+SENSOR_TOP2_SQL = """
+SELECT id, rank::INTEGER AS rank, temperature AS temp FROM (
+  SELECT id, temperature, row_number() OVER (PARTITION BY id ORDER BY temperature DESC, seq) AS rank
+  FROM readings WHERE temperature IS NOT NULL
+) WHERE rank <= 2
+"""
+
+GLOBAL_RUNNING_COUNT_SQL = """
+SELECT seq, row_number() OVER (ORDER BY seq)::BIGINT AS cnt FROM readings
+"""
+
+SENSOR_RUNNING_COUNT_SQL = """
+SELECT seq, id, row_number() OVER (PARTITION BY id ORDER BY seq)::BIGINT AS cnt FROM readings
+"""
+
+TEMPERATURE_JUMP_SQL = """
+SELECT seq, id, temperature, prev_temperature FROM (
+  SELECT seq, id, temperature, lag(temperature) OVER (PARTITION BY id ORDER BY seq) AS prev_temperature
+  FROM readings WHERE temperature IS NOT NULL
+) WHERE prev_temperature IS NOT NULL AND abs(temperature - prev_temperature) >= 10.0
+"""
+
+SENSOR_1_READINGS_SQL = "SELECT id, temperature FROM readings WHERE id = 'sensor_1'"
+
+RENAMED_READINGS_SQL = "SELECT id, ts, temperature AS temp FROM readings"
+
+TEMPERATURE_ROUTES_SQL = """
+SELECT seq, id, ts, temperature, CASE WHEN temperature > 30 THEN 'main' ELSE 'lowTemp' END AS output
+FROM readings
+"""
+
+EVENT_TIME_SQL = f"""
+WITH {WATERMARK_CTE}
+SELECT seq, id, {seconds_ts('ts')} AS rt,
+       CASE WHEN wm_s IS NULL THEN NULL ELSE {seconds_ts('wm_s')} END AS wm
+FROM watermarked
+"""
+
+LATE_ROWS_SQL = f"""
+WITH {WATERMARK_CTE}
+SELECT seq, id, ts, temperature, {seconds_ts(tumble_end('ts', 15))} AS window_end, {seconds_ts('wm_s')} AS wm
+FROM watermarked WHERE wm_s >= {tumble_end('ts', 15)} + 60
+"""
+
+TUMBLE_DROPPING_LATE_SQL = f"""
+WITH {WATERMARK_CTE}
+SELECT id, count(*)::BIGINT AS cnt, avg(temperature) AS avg_temp, {seconds_ts('e')} AS window_end
+FROM (SELECT *, {tumble_end('ts', 10)} AS e FROM watermarked)
+WHERE wm_s IS NULL OR e > wm_s
+GROUP BY id, e
+"""
+
+TUMBLE_COUNT_AVG_SQL = f"""
+SELECT id, count(*)::BIGINT AS cnt, avg(temperature) AS avg_temp, {seconds_ts('e')} AS window_end
+FROM (SELECT *, {tumble_end('ts', 10)} AS e FROM readings)
+GROUP BY id, e
+"""
+
+WINDOW_MIN_SQL = f"""
+SELECT id, {seconds_ts('e')} AS window_end, seq, ts, temperature FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, e ORDER BY temperature, seq) AS rn
+  FROM (SELECT *, {tumble_end('ts', 15)} AS e FROM readings WHERE temperature IS NOT NULL)
+) WHERE rn = 1
+"""
+
+WINDOW_TOP2_SQL = f"""
+SELECT id, {seconds_ts('e')} AS window_end, rank::INTEGER AS rank, temperature AS temp FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, e ORDER BY temperature DESC, seq) AS rank
+  FROM (SELECT *, {tumble_end('ts', 10)} AS e FROM readings WHERE temperature IS NOT NULL)
+) WHERE rank <= 2
+"""
+
+OVER_ROWS_SQL = """
+SELECT seq, id, ts, count(*) OVER w AS cnt, avg(temperature) OVER w AS avg_temp
+FROM readings
+WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+TIMER_ECHO_SQL = """
+SELECT 'element' AS kind, seq, id, length(id)::INTEGER AS len, NULL::TIMESTAMP AS fire_time FROM readings
+UNION ALL
+SELECT DISTINCT 'timer' AS kind, NULL::BIGINT AS seq, id, NULL::INTEGER AS len,
+       make_timestamp((epoch_us(arrived_at) // 1000 + 1000) * 1000) AS fire_time
+FROM readings
+"""
+
+SQL = {
+    "sensor_count_avg": SENSOR_COUNT_AVG_SQL,
+    "sensor_udaf_avg": SENSOR_MEAN_TEMPERATURE_SQL,
+    "sensor_count_avg_changelog": SENSOR_COUNT_AVG_CHANGELOG_SQL,
+    "sensor_top2_temperature": SENSOR_TOP2_SQL,
+    "global_running_count": GLOBAL_RUNNING_COUNT_SQL,
+    "sensor_running_count": SENSOR_RUNNING_COUNT_SQL,
+    "temperature_jump_alert": TEMPERATURE_JUMP_SQL,
+    "sensor_select_where": SENSOR_1_READINGS_SQL,
+    "sensor_named_view_query": RENAMED_READINGS_SQL,
+    "temperature_side_output": TEMPERATURE_ROUTES_SQL,
+    "sensor_event_time": EVENT_TIME_SQL,
+    "sensor_late_rows": LATE_ROWS_SQL,
+    "sensor_tumble_stream": TUMBLE_DROPPING_LATE_SQL,
+    "sensor_tumble_count_avg": TUMBLE_COUNT_AVG_SQL,
+    "sensor_window_min": WINDOW_MIN_SQL,
+    "sensor_window_top2": WINDOW_TOP2_SQL,
+    "sensor_over_rows": OVER_ROWS_SQL,
+    "sensor_count_resume": SENSOR_COUNT_AVG_SQL,
+    "keyed_timer_echo": TIMER_ECHO_SQL,
+}

@@ -166,13 +166,16 @@ class SpeedStats(MergeableAggregate):
 
 def aggregate_mergeable(df: DataFrame, keys: list[str], agg: MergeableAggregate,
                         flush_rows: int = 200_000) -> DataFrame:
-    """Run a ``MergeableAggregate`` per group in two phases.
-
-    Phase 1 (``mapInPandas``): each task folds its Arrow batches with ``add``
-    and keeps merging them, emitting partial accumulators whenever more than
-    ``flush_rows`` groups are held. Phase 2: Spark shuffles partials by group
-    and ``applyInPandas`` merges the few partials of each group and applies
-    ``result``.
+    """Run a ``MergeableAggregate`` per group in two phases, vectorized over Arrow batches.
+
+    Phase 1 (``mapInPandas``): each task folds its batches with ``add`` and
+    keeps merging them, emitting partial accumulators whenever more than
+    ``flush_rows`` groups are held. Phase 2: Spark shuffles the partials by
+    group and sorts them within each partition; each batch's complete groups
+    are merged with one vectorized ``merge`` and finished with ``result``,
+    and only the batch's last (possibly unfinished) group is carried into
+    the next batch. No group's rows are ever gathered in one place, and a
+    hot group only has as many partials as there were map tasks.
     """
     key_fields = [df.schema[k] for k in keys]
     key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
@@ -192,11 +195,35 @@ def aggregate_mergeable(df: DataFrame, keys: list[str], agg: MergeableAggregate,
         if held is not None and not held.empty:
             yield held
 
-    def final(group: pd.DataFrame) -> pd.DataFrame:
-        merged = agg.merge(group, keys)
+    def finish(accs: pd.DataFrame) -> pd.DataFrame:
+        merged = agg.merge(accs, keys)
         return pd.concat([merged[keys].reset_index(drop=True), agg.result(merged).reset_index(drop=True)], axis=1)
 
-    return df.mapInPandas(partial, partial_schema).groupBy(*keys).applyInPandas(final, out_schema)
+    def same_as_last(batch: pd.DataFrame) -> pd.Series:
+        mask = pd.Series(True, index=batch.index)
+        last = batch.iloc[-1]
+        for k in keys:
+            col = batch[k]
+            mask &= (col.isna() & pd.isna(last[k])) | (col == last[k])
+        return mask
+
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            if carry is not None:
+                batch = pd.concat([carry, batch], ignore_index=True)
+            tail = same_as_last(batch)
+            carry = batch[tail]
+            done = batch[~tail]
+            if not done.empty:
+                yield finish(done)
+        if carry is not None and not carry.empty:
+            yield finish(carry)
+
+    partials = df.mapInPandas(partial, partial_schema)
+    return partials.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(final, out_schema)
 
 
 def rich_map(df: DataFrame, fn: Callable[[pd.DataFrame, int, object], pd.DataFrame], schema: str,
