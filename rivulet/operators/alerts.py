@@ -52,8 +52,13 @@ def rising_alerts(readings: DataFrame, interval: int = 10, bound: int = 2, key:
             .when(F.col("_last").isNull() | (t > F.col("_last")), F.lit("rise"))
             .otherwise(F.lit("drop")))
     tagged = prev.withColumn("_kind", kind)
+    drop_wm = F.when(F.col("_kind") == "drop", F.col("wm_s"))
     seg = running(tagged, [key], [order], [Scan("_seg", "count", F.when(F.col("_kind") == "drop", F.lit(1)))],
                   plan=plan)
+    # The watermark seen by the key's next drop row: where the following
+    # segment starts and a deadline still armed at this segment's end resolves.
+    seg = running(seg, [key], [order], [Scan("_next_drop_wm", "last", drop_wm, inclusive=False)],
+                  descending=True, plan=plan)
 
     init = F.struct(F.lit(None).cast("bigint").alias("armed"), F.lit(None).cast("bigint").alias("deadline"),
                     F.array().cast("array<struct<armed_at:bigint,fired_at:bigint>>").alias("fired"))
@@ -75,19 +80,16 @@ def rising_alerts(readings: DataFrame, interval: int = 10, bound: int = 2, key:
     rows = F.struct(F.col(order).alias("seq"), F.col("ts").alias("ts"), F.col("wm_s").alias("wm_s"),
                     F.col("_kind").alias("kind"))
     segments = seg.groupBy(key, "_seg").agg(F.array_sort(F.collect_list(rows)).alias("_rows"),
-                                            F.min_by("wm_s", F.col(order)).alias("_first_wm"))
-    folded = segments.select(key, "_seg", "_first_wm", F.aggregate("_rows", init, step).alias("_state"))
-
-    inside = folded.select(key, F.explode("_state.fired").alias("_f")).select(
-        key, F.col("_f.armed_at").alias("armed_at"), F.col("_f.fired_at").alias("fired_at"))
-    pending = folded.where(F.col("_state.deadline").isNotNull()).select(
-        key, "_seg", F.col("_state.armed").alias("armed_at"), F.col("_state.deadline").alias("fired_at"))
-    nxt = folded.select(F.col(key).alias("_nkey"), (F.col("_seg") - 1).alias("_nseg"),
-                        F.col("_first_wm").alias("_next_wm"))
-    resolved = (pending.join(nxt, (pending[key] == nxt["_nkey"]) & (pending["_seg"] == nxt["_nseg"]), "left")
-                .where(F.col("_nkey").isNull() | (F.col("_next_wm") >= F.col("fired_at")))
-                .select(key, "armed_at", "fired_at"))
-    return inside.unionByName(resolved)
+                                            F.max_by("_next_drop_wm", F.col(order)).alias("_next_wm"))
+    folded = segments.select(key, "_next_wm", F.aggregate("_rows", init, step).alias("_s"))
+    trailing_fires = (F.col("_s.deadline").isNotNull()
+                      & (F.col("_next_wm").isNull() | (F.col("_next_wm") >= F.col("_s.deadline"))))
+    trailing_alert = F.when(trailing_fires, F.array(F.struct(F.col("_s.armed").alias("armed_at"),
+                                                             F.col("_s.deadline").alias("fired_at"))))
+    alerts_col = F.concat(F.col("_s.fired"), F.coalesce(trailing_alert, F.array().cast(
+        "array<struct<armed_at:bigint,fired_at:bigint>>")))
+    return folded.select(key, F.explode(alerts_col).alias("_a")).select(
+        key, F.col("_a.armed_at").alias("armed_at"), F.col("_a.fired_at").alias("fired_at"))
 
 
 def timer_echo(readings: DataFrame, delay_ms: int = 1000, key: str = "id", order: str = "seq",

@@ -17,6 +17,22 @@ from rivulet.functions.text import (decode_utf8, field, is_decimal_text, is_int_
 TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def _with_fields(df: DataFrame, fields: Column) -> DataFrame:
+    """Compute the split once per row; every field test then reads the same array.
+
+    The array comes out of a one-element ``explode``. A filter on the parse
+    result (``valid``) cannot be pushed below a generator, so the optimizer
+    does not inline the split into the filter at each of its references;
+    the row count is unchanged.
+    """
+    return df.select("*", F.explode(F.array(fields)).alias("_fields"))
+
+
+def _finish(staged: DataFrame, original: DataFrame, valid: Column, typed: list[Column]) -> DataFrame:
+    flagged = staged.select("*", valid.alias("valid"))
+    return flagged.select(*original.columns, "valid", *typed)
+
+
 def accepted(parsed: DataFrame, columns: list[str]) -> DataFrame:
     return parsed.where(F.col("valid")).select(*columns)
 
@@ -33,18 +49,17 @@ def parse_sensor_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
     temperature, spaces trimmed, a decimal number or NaN. Extra fields are
     ignored; the id is kept exactly as written.
     """
-    fields = split_fields(F.col(text_col), ",")
+    staged = _with_fields(lines, split_fields(F.col(text_col), ","))
+    fields = F.col("_fields")
     ts_text = field(fields, 1)
     temp_text = trim_spaces(field(fields, 2))
     valid = F.coalesce((F.size(fields) >= 3) & is_long_text(ts_text) & is_decimal_text(temp_text),
                        F.lit(False))
-    return lines.select(
-        "*",
-        valid.alias("valid"),
-        F.when(valid, field(fields, 0)).alias("id"),
-        F.when(valid, ts_text.try_cast("bigint")).alias("ts"),
-        F.when(valid, temp_text.try_cast("double")).alias("temperature"),
-    )
+    return _finish(staged, lines, valid, [
+        F.when(F.col("valid"), field(fields, 0)).alias("id"),
+        F.when(F.col("valid"), ts_text.try_cast("bigint")).alias("ts"),
+        F.when(F.col("valid"), temp_text.try_cast("double")).alias("temperature"),
+    ])
 
 
 def parse_car_messages(records: DataFrame) -> DataFrame:
@@ -55,19 +70,17 @@ def parse_car_messages(records: DataFrame) -> DataFrame:
     monitor a 64-bit and the speed a 32-bit integer. Car id and time are kept
     as written.
     """
-    text = F.col("value").cast("string")
-    fields = split_fields(text, "\t")
+    staged = _with_fields(records, split_fields(F.col("value").cast("string"), "\t"))
+    fields = F.col("_fields")
     valid = F.coalesce(F.col("value").isNotNull() & is_valid_utf8(F.col("value"))
                        & (F.size(fields) >= 4) & is_long_text(field(fields, 0))
                        & is_int_text(field(fields, 3)), F.lit(False))
-    return records.select(
-        "*",
-        valid.alias("valid"),
-        F.when(valid, field(fields, 0).try_cast("bigint")).alias("monitor_id"),
-        F.when(valid, field(fields, 1)).alias("car_id"),
-        F.when(valid, field(fields, 2)).alias("time_str"),
-        F.when(valid, field(fields, 3).try_cast("int")).alias("speed"),
-    )
+    return _finish(staged, records, valid, [
+        F.when(F.col("valid"), field(fields, 0).try_cast("bigint")).alias("monitor_id"),
+        F.when(F.col("valid"), field(fields, 1)).alias("car_id"),
+        F.when(F.col("valid"), field(fields, 2)).alias("time_str"),
+        F.when(F.col("valid"), field(fields, 3).try_cast("int")).alias("speed"),
+    ])
 
 
 def parse_sensor_messages(records: DataFrame, allow_nan: bool = False) -> DataFrame:
@@ -77,18 +90,16 @@ def parse_sensor_messages(records: DataFrame, allow_nan: bool = False) -> DataFr
     comma-separated fields (every comma counts), ts an integer fitting 64
     bits and the temperature a decimal number, with no surrounding spaces.
     """
-    text = F.col("value").cast("string")
-    fields = split_all(text, ",")
+    staged = _with_fields(records, split_all(F.col("value").cast("string"), ","))
+    fields = F.col("_fields")
     valid = F.coalesce(F.col("value").isNotNull() & is_valid_utf8(F.col("value"))
                        & (F.size(fields) == 3) & is_long_text(field(fields, 1))
                        & is_decimal_text(field(fields, 2), allow_nan=allow_nan), F.lit(False))
-    return records.select(
-        "*",
-        valid.alias("valid"),
-        F.when(valid, field(fields, 0)).alias("id"),
-        F.when(valid, field(fields, 1).try_cast("bigint")).alias("ts"),
-        F.when(valid, field(fields, 2).try_cast("double")).alias("temperature"),
-    )
+    return _finish(staged, records, valid, [
+        F.when(F.col("valid"), field(fields, 0)).alias("id"),
+        F.when(F.col("valid"), field(fields, 1).try_cast("bigint")).alias("ts"),
+        F.when(F.col("valid"), field(fields, 2).try_cast("double")).alias("temperature"),
+    ])
 
 
 def _strip_quotes(c: Column) -> Column:
@@ -103,17 +114,20 @@ def parse_camera_export(lines: DataFrame, text_col: str = "value") -> DataFrame:
     speed) lose their apostrophes and are kept otherwise as written. The
     ``message`` column joins them with tabs.
     """
-    fields = split_fields(F.col(text_col), ",")
+    staged = _with_fields(lines, split_fields(F.col(text_col), ","))
+    fields = F.col("_fields")
     usable = F.coalesce(F.size(fields) >= 7, F.lit(False))
-    picked = [_strip_quotes(field(fields, i)) for i in (0, 2, 4, 6)]
-    return lines.select(
-        "*",
-        usable.alias("valid"),
-        F.when(usable, picked[0]).alias("monitor_text"),
-        F.when(usable, picked[1]).alias("car_id"),
-        F.when(usable, picked[2]).alias("time_str"),
-        F.when(usable, picked[3]).alias("speed_text"),
-        F.when(usable, F.concat_ws("\t", *picked)).alias("message"),
+    picked = staged.select("*", usable.alias("valid"),
+                           *[_strip_quotes(field(fields, i)).alias(f"_p{i}") for i in (0, 2, 4, 6)])
+    p = [F.col(f"_p{i}") for i in (0, 2, 4, 6)]
+    return picked.select(
+        *lines.columns,
+        "valid",
+        F.when(F.col("valid"), p[0]).alias("monitor_text"),
+        F.when(F.col("valid"), p[1]).alias("car_id"),
+        F.when(F.col("valid"), p[2]).alias("time_str"),
+        F.when(F.col("valid"), p[3]).alias("speed_text"),
+        F.when(F.col("valid"), F.concat_ws("\t", *p)).alias("message"),
     )
 
 
@@ -125,18 +139,20 @@ def parse_camera_speeds(lines: DataFrame, text_col: str = "value") -> DataFrame:
     all without surrounding spaces.
     """
     raw = parse_camera_export(lines, text_col)
+    timed = raw.select("*", F.when(F.col("time_str").rlike(TIME_TEXT),
+                                   F.try_to_timestamp(F.col("time_str"), F.lit("yyyy-MM-dd HH:mm:ss")))
+                       .alias("_time"))
     ok = F.coalesce(F.col("valid") & is_long_text(F.col("monitor_text")) & is_int_text(F.col("speed_text"))
-                    & F.col("time_str").rlike(TIME_TEXT)
-                    & F.try_to_timestamp(F.col("time_str"), F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull(),
-                    F.lit(False))
-    return raw.select(
-        *[c for c in lines.columns],
-        ok.alias("valid"),
-        F.when(ok, F.col("monitor_text").try_cast("bigint")).alias("monitor_id"),
-        F.when(ok, F.col("car_id")).alias("car_id"),
-        F.when(ok, F.col("time_str")).alias("time_str"),
-        F.when(ok, F.try_to_timestamp(F.col("time_str"), F.lit("yyyy-MM-dd HH:mm:ss"))).alias("pass_time"),
-        F.when(ok, F.col("speed_text").try_cast("int")).alias("speed"),
+                    & F.col("_time").isNotNull(), F.lit(False))
+    return timed.select(*lines.columns, ok.alias("_ok"), "monitor_text", "car_id", "time_str", "_time",
+                        "speed_text").select(
+        *lines.columns,
+        F.col("_ok").alias("valid"),
+        F.when(F.col("_ok"), F.col("monitor_text").try_cast("bigint")).alias("monitor_id"),
+        F.when(F.col("_ok"), F.col("car_id")).alias("car_id"),
+        F.when(F.col("_ok"), F.col("time_str")).alias("time_str"),
+        F.when(F.col("_ok"), F.col("_time")).alias("pass_time"),
+        F.when(F.col("_ok"), F.col("speed_text").try_cast("int")).alias("speed"),
     )
 
 

@@ -18,8 +18,16 @@ from rivulet.functions.text import split_fields, utf16_length
 
 
 def with_id_hash(readings: DataFrame, factor: int = 23, key: str = "id") -> DataFrame:
-    """(seq, id, ts, hash_code): the id's 32-bit string hash times ``factor``, wrapping."""
-    return readings.select("seq", key, "ts", scaled_hash(F.col(key), factor).alias("hash_code"))
+    """(seq, id, ts, hash_code): the id's 32-bit string hash times ``factor``, wrapping.
+
+    Ids repeat across many readings, so the hash is computed once per
+    distinct id (a partially aggregated, small table) and joined back;
+    adaptive execution broadcasts that table when its measured size allows.
+    """
+    ids = readings.select(key).where(F.col(key).isNotNull()).distinct()
+    hashed = ids.select(F.col(key).alias("_hk"), scaled_hash(F.col(key), factor).alias("hash_code"))
+    joined = readings.join(hashed, readings[key] == hashed["_hk"], "left")
+    return joined.select("seq", key, "ts", "hash_code")
 
 
 ID_HASH_SQL = "SELECT seq, id, ts, {fn}(id, {factor}) AS hash_code FROM {view}"

@@ -18,8 +18,11 @@ When one key holds a large share of the rows this does not scale.
    in-bucket value.
 
 Buckets are sized from the order column's range and the row count (one small
-aggregate), aiming at ``rowsPerBucket`` rows each. When the whole input fits
-in one bucket, step 1 alone is the answer and nothing else is planned.
+aggregate), aiming at ``rowsPerBucket`` rows each. When a keyed input fits in
+one bucket, step 1 alone is the answer and nothing else is planned. A scan
+without keys always gets at least as many buckets as the cluster has cores,
+so it never runs in a single task; its carry table (one row per bucket) is
+broadcast.
 
 Only associative aggregates fit this scheme: count, sum, max, min and the
 first or last non-null value in order. ``max``/``min`` accept structs, which
@@ -70,6 +73,14 @@ class BucketPlan:
     width: int
     buckets: int
     rows: int
+    high: int = 0
+
+    def at_least(self, buckets: int) -> "BucketPlan":
+        """The same range cut into at least ``buckets`` buckets."""
+        if self.buckets >= buckets or self.rows == 0:
+            return self
+        width = max(1, math.ceil((self.high - self.low + 1) / buckets))
+        return BucketPlan(self.low, width, (self.high - self.low) // width + 1, self.rows, self.high)
 
 
 def rows_per_bucket(spark) -> int:
@@ -92,11 +103,11 @@ def plan_buckets(df: DataFrame, order_col: str, target_rows: int | None = None)
     pos = ordinal(df, order_col)
     low, high, rows = df.agg(F.min(pos), F.max(pos), F.count(F.lit(1))).first()
     if rows == 0 or low is None:
-        return BucketPlan(0, 1, 1, rows)
+        return BucketPlan(0, 1, 1, rows, 0)
     buckets = max(1, math.ceil(rows / target))
     width = max(1, math.ceil((high - low + 1) / buckets))
     buckets = (high - low) // width + 1
-    return BucketPlan(int(low), int(width), int(buckets), int(rows))
+    return BucketPlan(int(low), int(width), int(buckets), int(rows), int(high))
 
 
 def _within(scan: Scan, spec) -> Column:
@@ -168,6 +179,10 @@ def running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
     row backwards (for "next row" values).
     """
     plan = plan or plan_buckets(df, order[0], target_rows)
+    if not keys:
+        # A global scan must never run in one task: cut it at least as wide as
+        # the cluster. Its carry table then has one row per bucket.
+        plan = plan.at_least(df.sparkSession.sparkContext.defaultParallelism)
     sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     if plan.buckets <= 1:
         spec = Window.partitionBy(*keys).orderBy(*sort) if keys else Window.orderBy(*sort)
@@ -190,7 +205,9 @@ def running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
 
     cond = [within[k] == carry[f"_k_{i}"] for i, k in enumerate(keys)]
     cond.append(within["_bucket"] == carry["_k_bucket"])
-    joined = within.join(carry, cond, "left")
+    # Without keys the carry has exactly one row per bucket, a bound fixed by
+    # the plan, so it is broadcast; keyed carries are joined by shuffle.
+    joined = within.join(F.broadcast(carry) if not keys else carry, cond, "left")
     base = [F.col(c) for c in df.columns]
     out = [_combine(s, F.col(f"_c_{s.name}"), F.col(f"_w_{s.name}")).alias(s.name) for s in scans]
     return joined.select(*base, *out)
