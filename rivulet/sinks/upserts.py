@@ -75,31 +75,40 @@ def write_with_client(rows: DataFrame, client_factory: Callable[[], object],
 
 
 def jdbc_upsert(latest: DataFrame, url: str, table: str, key: str, value: str,
-                properties: dict[str, str] | None = None, staging: str | None = None) -> None:
+                properties: dict[str, str] | None = None, staging: str | None = None,
+                quote: str = '"', staging_column_types: str | None = None) -> None:
     """Merge (key, value) rows into a JDBC table: update matching rows, insert missing keys.
 
     The rows are first written to a staging table with Spark's JDBC writer,
     then one UPDATE and one INSERT ... WHERE NOT EXISTS statement run in a
-    transaction, which is idempotent when replayed.
+    transaction, which is idempotent when replayed. Column names are quoted
+    with ``quote`` the way Spark's writer creates them (use a backtick for
+    MySQL). ``staging_column_types`` declares the staging columns (for
+    example ``car_id VARCHAR(64)``) where the database's default string type
+    cannot be compared with the target's key.
     """
     props = dict(properties or {})
     staging = staging or f"{table}_staging"
-    latest.select(key, value).write.mode("overwrite").jdbc(url, staging, properties=props)
+    writer = latest.select(key, value).write.mode("overwrite")
+    if staging_column_types:
+        writer = writer.option("createTableColumnTypes", staging_column_types)
+    writer.jdbc(url, staging, properties=props)
     spark = latest.sparkSession
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in props.items():
         jprops.setProperty(k, v)
+    k, v = f"{quote}{key}{quote}", f"{quote}{value}{quote}"
     conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
         stmt.executeUpdate(
-            f"UPDATE {table} SET {value} = (SELECT s.{value} FROM {staging} s WHERE s.{key} = {table}.{key}) "
-            f"WHERE EXISTS (SELECT 1 FROM {staging} s WHERE s.{key} = {table}.{key})")
+            f"UPDATE {table} SET {v} = (SELECT s.{v} FROM {staging} s WHERE s.{k} = {table}.{k}) "
+            f"WHERE EXISTS (SELECT 1 FROM {staging} s WHERE s.{k} = {table}.{k})")
         stmt.executeUpdate(
-            f"INSERT INTO {table} ({key}, {value}) SELECT s.{key}, s.{value} FROM {staging} s "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{key} = s.{key})")
+            f"INSERT INTO {table} ({k}, {v}) SELECT s.{k}, s.{v} FROM {staging} s "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{k} = s.{k})")
         conn.commit()
         stmt.close()
     finally:
