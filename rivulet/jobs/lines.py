@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import split_fields
-from rivulet.jobs.sqlparts import SENSOR_LINES_CTE, is_int, is_long, split_dropping_trailing
+from rivulet.jobs.sqlparts import SENSOR_LINES_CTE, is_decimal, is_int, is_long, split_dropping_trailing
 from rivulet.operators import aggregates, alerts, ingest, lateness, rolling
 from rivulet.session import run_dir
 from rivulet.sinks import files, upserts
@@ -50,6 +50,7 @@ def sensor_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sensor lines that are not valid readings, with their text as written."""
     return ingest.quarantined(sensor_lines(spark, folder), ["value"])
 
 
@@ -95,6 +96,7 @@ def raw_traffic_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_traffic_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Camera export lines with fewer than seven fields, as written."""
     parsed = ingest.parse_camera_export(read_table(spark, folder, "camera_export"))
     return parsed.where(~F.col("valid")).select("value")
 
@@ -137,7 +139,7 @@ SENSOR_1_LINES_SQL = f"WITH {SENSOR_LINES_CTE} SELECT id, temperature FROM senso
 
 _CAMERA_FIELDS = f"""
 camera_fields AS (
-  SELECT {split_dropping_trailing('value', chr(39) + ',' + chr(39))} AS f FROM camera_export
+  SELECT value, {split_dropping_trailing('value', chr(39) + ',' + chr(39))} AS f FROM camera_export
 )"""
 
 RAW_TRAFFIC_MESSAGES_SQL = f"""
@@ -169,7 +171,17 @@ UNION ALL
 SELECT l.car_id, l.speed::DOUBLE FROM latest l WHERE l.car_id NOT IN (SELECT car_id FROM speed_board)
 """
 
+SENSOR_LINE_QUARANTINE_SQL = f"""
+WITH {SENSOR_LINES_CTE}
+SELECT value FROM sensor_fields
+WHERE NOT coalesce(len(f) >= 3 AND {is_long('f[2]')} AND {is_decimal("trim(f[3], ' ')", True)}, false)
+"""
+
+RAW_TRAFFIC_QUARANTINE_SQL = f"WITH {_CAMERA_FIELDS} SELECT value FROM camera_fields WHERE len(f) < 7"
+
 SQL = {
+    "sensor_line_quarantine": SENSOR_LINE_QUARANTINE_SQL,
+    "raw_traffic_quarantine": RAW_TRAFFIC_QUARANTINE_SQL,
     "word_count": WORD_COUNT_SQL,
     "word_count_running": WORD_RUNNING_COUNTS_SQL,
     "word_count_stream": WORD_COUNT_SQL,

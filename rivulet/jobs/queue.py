@@ -49,6 +49,7 @@ def car_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def car_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic records that are not valid car messages: partition, offset and raw bytes."""
     return ingest.quarantined(traffic(spark, folder), ["partition", "offset", "value"])
 
 
@@ -182,7 +183,15 @@ WITH {TRAFFIC_CTE}
 SELECT 'sensor' AS "index", car_id AS id, speed::VARCHAR AS speed, time_str AS ts FROM traffic_valid
 """
 
+CAR_QUARANTINE_SQL = f"""
+WITH {TRAFFIC_CTE}
+SELECT "partition", "offset", value FROM frames f WHERE topic = 'traffic'
+  AND NOT EXISTS (SELECT 1 FROM traffic_valid v WHERE v.topic = f.topic AND v."partition" = f."partition"
+                  AND v."offset" = f."offset")
+"""
+
 SQL = {
+    "car_line_quarantine": CAR_QUARANTINE_SQL,
     "car_line_ingest": CAR_MESSAGES_SQL,
     "kafka_sensor_csv_table": SENSOR_TOPIC_TABLE_SQL,
     "kafka_sensor_filter_relay": SENSOR_6_RELAY_SQL,
