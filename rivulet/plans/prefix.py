@@ -19,10 +19,12 @@ When one key holds a large share of the rows this does not scale.
 
 Buckets are sized from the order column's range and the row count (one small
 aggregate), aiming at ``rowsPerBucket`` rows each. When a keyed input fits in
-one bucket, step 1 alone is the answer and nothing else is planned. A scan
-without keys always gets at least as many buckets as the cluster has cores,
-so it never runs in a single task; its carry table (one row per bucket) is
-broadcast.
+one bucket, step 1 alone is the answer and nothing else is planned. Otherwise
+only hot keys (more rows than one bucket holds, found with one partially
+aggregated count per key) are cut into ranges; all other keys stay whole and
+need no carry. A scan without keys always gets at least as many buckets as
+the cluster has cores, so it never runs in a single task; its carry table
+(one row per bucket) is broadcast.
 
 Only associative aggregates fit this scheme: count, sum, max, min and the
 first or last non-null value in order. ``max``/``min`` accept structs, which
@@ -42,6 +44,8 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 ROWS_PER_BUCKET_CONF = "spark.rivulet.scan.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
+# Hot keys are broadcast while their count bound (rows / target) stays below this.
+HOT_KEYS_BROADCAST_LIMIT = 2_000_000
 
 KINDS = ("count", "sum", "max", "min", "first", "last")
 
@@ -74,13 +78,14 @@ class BucketPlan:
     buckets: int
     rows: int
     high: int = 0
+    target: int = DEFAULT_ROWS_PER_BUCKET
 
     def at_least(self, buckets: int) -> "BucketPlan":
         """The same range cut into at least ``buckets`` buckets."""
         if self.buckets >= buckets or self.rows == 0:
             return self
         width = max(1, math.ceil((self.high - self.low + 1) / buckets))
-        return BucketPlan(self.low, width, (self.high - self.low) // width + 1, self.rows, self.high)
+        return BucketPlan(self.low, width, (self.high - self.low) // width + 1, self.rows, self.high, self.target)
 
 
 def rows_per_bucket(spark) -> int:
@@ -103,11 +108,11 @@ def plan_buckets(df: DataFrame, order_col: str, target_rows: int | None = None)
     pos = ordinal(df, order_col)
     low, high, rows = df.agg(F.min(pos), F.max(pos), F.count(F.lit(1))).first()
     if rows == 0 or low is None:
-        return BucketPlan(0, 1, 1, rows, 0)
+        return BucketPlan(0, 1, 1, rows, 0, target)
     buckets = max(1, math.ceil(rows / target))
     width = max(1, math.ceil((high - low + 1) / buckets))
     buckets = (high - low) // width + 1
-    return BucketPlan(int(low), int(width), int(buckets), int(rows), int(high))
+    return BucketPlan(int(low), int(width), int(buckets), int(rows), int(high), int(target))
 
 
 def _within(scan: Scan, spec) -> Column:
@@ -189,12 +194,24 @@ def running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
         return df.select("*", *[_within(s, spec).alias(s.name) for s in scans])
 
     bucket = F.floor((ordinal(df, order[0]) - F.lit(plan.low)) / F.lit(plan.width)).cast("bigint")
-    staged = df.withColumn("_bucket", bucket)
+    if keys:
+        # Only keys with more rows than one bucket holds are split; every other
+        # key stays whole in bucket -1 and needs no carry. Each hot key has more
+        # than ``target`` rows, so there are at most rows / target of them.
+        hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > F.lit(plan.target)).select(*keys, F.lit(True).alias("_hot")))
+        bound = plan.rows // max(1, plan.target)
+        staged = df.join(F.broadcast(hot) if bound <= HOT_KEYS_BROADCAST_LIMIT else hot, keys, "left")
+        staged = staged.withColumn("_bucket", F.when(F.col("_hot"), bucket).otherwise(F.lit(-1).cast("bigint")))
+        split = staged.where(F.col("_hot"))
+    else:
+        staged = df.withColumn("_bucket", bucket)
+        split = staged
     in_spec = Window.partitionBy(*keys, "_bucket").orderBy(*sort)
     within = staged.select("*", *[_within(s, in_spec).alias(f"_w_{s.name}") for s in scans])
 
     order_key = F.struct(*[F.col(c) for c in order])
-    totals = staged.groupBy(*keys, "_bucket").agg(
+    totals = split.groupBy(*keys, "_bucket").agg(
         *[_total(s, order_key, descending).alias(f"_t_{s.name}") for s in scans])
     b_sort = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     c_spec = Window.partitionBy(*keys).orderBy(b_sort) if keys else Window.orderBy(b_sort)
