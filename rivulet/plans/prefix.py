@@ -115,6 +115,16 @@ def plan_buckets(df: DataFrame, order_col: str, target_rows: int | None = None)
     return BucketPlan(int(low), int(width), int(buckets), int(rows), int(high), int(target))
 
 
+def _sql_of_ordinal(df: DataFrame, name: str) -> str:
+    """SQL text of ``ordinal`` (integer division needs the SQL ``DIV`` operator)."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        return f"unix_micros(CAST(`{name}` AS TIMESTAMP))"
+    if isinstance(dtype, DateType):
+        return f"CAST(unix_date(`{name}`) AS BIGINT)"
+    return f"CAST(`{name}` AS BIGINT)"
+
+
 def _within(scan: Scan, spec) -> Column:
     frame = spec.rowsBetween(Window.unboundedPreceding, 0 if scan.inclusive else -1)
     if scan.kind == "count":
@@ -193,7 +203,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
         spec = Window.partitionBy(*keys).orderBy(*sort) if keys else Window.orderBy(*sort)
         return df.select("*", *[_within(s, spec).alias(s.name) for s in scans])
 
-    bucket = F.floor((ordinal(df, order[0]) - F.lit(plan.low)) / F.lit(plan.width)).cast("bigint")
+    bucket = F.expr(f"CAST(({_sql_of_ordinal(df, order[0])} - {plan.low}L) DIV {plan.width}L AS BIGINT)")
     if keys:
         # Only keys with more rows than one bucket holds are split; every other
         # key stays whole in bucket -1 and needs no carry. Each hot key has more
