@@ -43,6 +43,11 @@ def rolling_reduce(cars: DataFrame, key: str = "car_id", order: str = "seq") ->
                       F.col("_max").alias("speed"))
 
 
+def rolling_sum(df: DataFrame, keys: list[str], value: str, order: str = "seq", name: str | None = None) -> DataFrame:
+    """Running keyed sum of ``value`` (column ``sum_<value>``): one output row per input row."""
+    return running(df, keys, [order], [Scan(name or f"sum_{value}", "sum", F.col(value))])
+
+
 def running_count(df: DataFrame, keys: list[str], order: str = "seq", name: str = "cnt") -> DataFrame:
     """Rows of the key up to and including this one (1 for a key's first row)."""
     return running(df, keys, [order], [Scan(name, "count")])

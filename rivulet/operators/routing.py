@@ -87,6 +87,11 @@ def renamed_view(readings: DataFrame, view: str) -> DataFrame:
     return table
 
 
+def schema_text(df: DataFrame) -> str:
+    """The declared schema as a tree (what ``printSchema`` shows)."""
+    return df._jdf.schema().treeString()
+
+
 def labelled_lines(df: DataFrame, label: str, sep: str = ",") -> DataFrame:
     """Render each row as ``label> v1,v2,...`` (nulls as ``null``)."""
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in df.columns]

@@ -85,6 +85,14 @@ def start_append(rows: DataFrame, out: str, checkpoint: str, trigger: str | None
     return _trigger(writer, trigger).start(out)
 
 
+def start_console(rows: DataFrame, label: str | None = None, mode: str = "append",
+                  trigger: str | None = None) -> StreamingQuery:
+    """Print a stream's rows on the driver's console, optionally prefixed by a label column."""
+    out = rows.select(F.lit(label).alias("label"), "*") if label else rows
+    writer = out.writeStream.outputMode(mode).format("console").option("truncate", "false")
+    return (_trigger(writer, trigger) if trigger else writer).start()
+
+
 def run_to_end(query: StreamingQuery, timeout_s: float = 600.0) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     try:

@@ -115,3 +115,29 @@ def test_written_routes_come_from_one_pass(spark):
     routing.write_routes(routing.side_output(df), out)
     back = spark.read.parquet(out)
     assert sorted((r.seq, r.output) for r in back.collect()) == [(1, "main"), (2, "lowTemp"), (3, "lowTemp")]
+
+
+def test_sources_and_rolling_sum(spark):
+    from rivulet.operators.rolling import rolling_sum
+    from rivulet.sources.files import from_values, read_csv_table, read_text
+
+    nums = from_values(spark, [(i, "k", i) for i in range(1, 6)], "seq bigint, key string, v int")
+    assert [r.sum_v for r in rolling_sum(nums, ["key"], "v").orderBy("seq").collect()] == [1, 3, 6, 10, 15]
+    folder = tempfile.mkdtemp(prefix="rivulet-text-")
+    with open(os.path.join(folder, "hello.txt"), "w", encoding="utf-8") as f:
+        f.write("hello you\nhello\n")
+    assert [r.value for r in read_text(spark, folder).collect()] == ["hello you", "hello"]
+    csv = os.path.join(folder, "sensor.csv")
+    with open(csv, "w", encoding="utf-8") as f:
+        f.write("sensor_1,1547718199,35.8\nsensor_6,1547718201,15.4\n")
+    table = read_csv_table(spark, csv, "id string, ts bigint, temperature double", view="csv_sensors")
+    assert spark.sql("SELECT id FROM csv_sensors WHERE temperature < 20").first().id == "sensor_6"
+    assert table.count() == 2
+
+
+def test_renamed_view_schema(spark):
+    from rivulet.operators.routing import renamed_view, schema_text
+
+    df = spark.createDataFrame([("a", 1, 2.0)], "id string, ts bigint, temperature double")
+    text = schema_text(renamed_view(df, "renamed_probe"))
+    assert "temp: double" in text and "ts: long" in text
