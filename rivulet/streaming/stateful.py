@@ -126,3 +126,80 @@ def rolling_max_stream(stream: DataFrame, key: str = "car_id", order: str = "seq
         RollingMaxProcessor(order=order), f"{order} long, key string, monitor_id long, time_str string, speed int",
         "Append", "None")
     return out.withColumnRenamed("key", key)
+
+
+class RisingAlertProcessor(StatefulProcessor):
+    """The rising-temperature alert on a stream, with event-time timers.
+
+    State per key: the last reading, the armed deadline and when it was
+    armed; the deadline is also registered as an event-time timer. Before a
+    key's rows of a micro-batch are folded, a deadline at or below the
+    current watermark fires, as the rule requires a due deadline to fire
+    before the next row. Timers fire the keys that receive no rows. Spark's
+    watermark advances between micro-batches, so with several rows of a key
+    in one batch they all see that batch's watermark.
+    """
+
+    def __init__(self, interval: int = 10, order: str = "seq"):
+        self.interval, self.order = interval, order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("rising", "last double, deadline long, armed long")
+
+    def _load(self):
+        if self.state.exists():
+            last, deadline, armed = self.state.get()
+            return last, (None if pd.isna(deadline) else int(deadline)), (None if pd.isna(armed) else int(armed))
+        return float("-inf"), None, None
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _batch(rows, self.order)
+        wm_ms = timerValues.getCurrentWatermarkInMs()
+        last, deadline, armed = self._load()
+        fired = []
+        if deadline is not None and wm_ms >= 0 and deadline * 1000 <= wm_ms:
+            fired.append((armed, deadline))
+            self.handle.deleteTimer(deadline * 1000)
+            deadline = armed = None
+        for ts, temp in zip(pdf["ts"].tolist(), pdf["temperature"].tolist()):
+            if temp is None or pd.isna(temp):
+                continue
+            if temp > last:
+                if deadline is None:
+                    deadline, armed = int(ts) + self.interval, int(ts)
+                    self.handle.registerTimer(deadline * 1000)
+            elif deadline is not None:
+                self.handle.deleteTimer(deadline * 1000)
+                deadline = armed = None
+            last = float(temp)
+        self.state.update((last, deadline, armed))
+        if fired:
+            yield pd.DataFrame({"key": key[0], "armed_at": [a for a, _ in fired], "fired_at": [d for _, d in fired]})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        last, deadline, armed = self._load()
+        if deadline is not None and deadline * 1000 == expiredTimerInfo.getExpiryTimeInMs():
+            self.state.update((last, None, None))
+            yield pd.DataFrame({"key": [key[0]], "armed_at": [armed], "fired_at": [deadline]})
+
+    def close(self) -> None:
+        pass
+
+
+def rising_alert_stream(stream: DataFrame, interval: int = 10, bound: int = 2, key: str = "id",
+                        order: str = "seq") -> DataFrame:
+    """Rising-temperature alerts on a stream of readings: (id, armed_at, fired_at).
+
+    The watermark is declared on the event time and the watermarked column is
+    then dropped, so rows behind the watermark still reach the processor
+    (the rule never discards a reading) while event-time timers keep firing.
+    """
+    from pyspark.sql import functions as F
+
+    use_rocksdb_state(stream.sparkSession)
+    timed = stream.select(key, order, "ts", "temperature", F.timestamp_seconds("ts").alias("_rt"))
+    timed = timed.withWatermark("_rt", f"{bound} seconds").drop("_rt")
+    out = timed.groupBy(key).transformWithStateInPandas(
+        RisingAlertProcessor(interval, order), "key string, armed_at long, fired_at long", "Append", "EventTime")
+    return out.withColumnRenamed("key", key)

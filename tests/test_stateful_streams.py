@@ -51,3 +51,24 @@ def test_streams_equal_batch(spark):
     got = run(spark, rolling_max_stream(cstream), base, "rolling")
     assert sorted(tuple(r) for r in got.select("seq", "car_id", "monitor_id", "time_str", "speed").collect()) == \
         sorted(tuple(r) for r in rolling.rolling_max(cars).collect())
+
+
+def test_rising_alert_stream_one_row_per_batch(spark):
+    """Scripted stream: one reading per micro-batch, then a far-future sentinel that closes the input."""
+    from rivulet.operators.alerts import rising_alerts
+    from rivulet.streaming.stateful import rising_alert_stream
+
+    base = tempfile.mkdtemp(prefix="rivulet-rising-")
+    rows = [(1, "sensor_1", 199, 35.8), (2, "sensor_6", 201, 15.4), (3, "sensor_7", 202, 6.7),
+            (4, "sensor_10", 205, 38.1), (5, "sensor_1", 207, 36.3), (6, "sensor_1", 209, 32.8),
+            (7, "sensor_1", 212, 37.1)]
+    schema = "seq bigint, id string, ts bigint, temperature double"
+    sentinel = (8, "end-of-input", 10 ** 9, None)
+    for r in rows + [sentinel]:
+        spark.createDataFrame([r], schema).write.parquet(os.path.join(base, "src", f"b{r[0]:03d}"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(os.path.join(base, "src"))
+    got = run(spark, rising_alert_stream(stream), base, "alerts").where("id != 'end-of-input'")
+    want = rising_alerts(spark.createDataFrame(rows, schema))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    assert got.count() == 4
