@@ -88,7 +88,7 @@ def labelled_console_print(spark: SparkSession, folder: str) -> DataFrame:
     return tagged.select("route", F.concat(F.col("route"), F.lit("> "), F.concat_ws(",", *fields)).alias("line"))
 
 
-# Reference SQL (DuckDB, over the tables registered as views by name).
+# Each job's result stated in SQL (DuckDB, over the tables registered as views by name).
 
 CAR_ROLLING_MAX_SQL = """
 SELECT seq, car_id, first_value(monitor_id) OVER w AS monitor_id, first_value(time_str) OVER w AS time_str,

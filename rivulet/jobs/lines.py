@@ -109,7 +109,7 @@ def raw_export_speed_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return upserts.merge_into(read_table(spark, folder, "speed_board"), latest, "car_id", "speed")
 
 
-# Reference SQL (DuckDB, over the tables registered as views by name).
+# Each job's result stated in SQL (DuckDB, over the tables registered as views by name).
 
 _WORDS = f"SELECT unnest({split_dropping_trailing('value', chr(39) + ' ' + chr(39))}) AS word FROM text_lines"
 

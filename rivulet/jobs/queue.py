@@ -116,7 +116,7 @@ def car_speed_search_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, over the tables registered as views by name).
+# Each job's result stated in SQL (DuckDB, over the tables registered as views by name).
 
 CAR_MESSAGES_SQL = f"""
 WITH {TRAFFIC_CTE}

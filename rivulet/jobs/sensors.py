@@ -142,7 +142,7 @@ def processing_time_stamp(spark: SparkSession, folder: str) -> DataFrame:
     return readings(spark, folder).withColumn("pt", F.current_timestamp())
 
 
-# Reference SQL (DuckDB, over the tables registered as views by name).
+# Each job's result stated in SQL (DuckDB, over the tables registered as views by name).
 
 SENSOR_COUNT_AVG_SQL = """
 SELECT id, count(*)::BIGINT AS cnt, avg(temperature) AS avg_temp FROM readings GROUP BY id

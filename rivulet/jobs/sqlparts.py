@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference queries of the jobs.
+"""DuckDB SQL fragments shared by the result queries of the jobs.
 
-The reference queries restate, in plain SQL over the same tables, what each
+The result queries restate, in plain SQL over the same tables, what each
 job must return; tests run them with DuckDB and compare.
 """
 

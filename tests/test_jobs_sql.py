@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job whose result is stated in SQL returns the same rows as DuckDB over the same tables."""
 
 import pytest
 
@@ -26,7 +26,7 @@ def target(request, spark):
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_job_matches_reference_sql(spark, target, module, name):
+def test_job_matches_its_sql(spark, target, module, name):
     fn = job(module, name)
     if fn is None:
         pytest.skip(f"{name} stages its own input; covered by the streaming tests")
