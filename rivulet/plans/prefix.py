@@ -208,10 +208,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
         # Only keys with more rows than one bucket holds are split; every other
         # key stays whole in bucket -1 and needs no carry. Each hot key has more
         # than ``target`` rows, so there are at most rows / target of them.
-        hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") > F.lit(plan.target)).select(*keys, F.lit(True).alias("_hot")))
-        bound = plan.rows // max(1, plan.target)
-        staged = df.join(F.broadcast(hot) if bound <= HOT_KEYS_BROADCAST_LIMIT else hot, keys, "left")
+        staged = _tag_hot(df, keys, plan)
         staged = staged.withColumn("_bucket", F.when(F.col("_hot"), bucket).otherwise(F.lit(-1).cast("bigint")))
         split = staged.where(F.col("_hot"))
     else:
@@ -240,33 +237,50 @@ def running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
     return joined.select(*base, *out)
 
 
+def hot_keys(df: DataFrame, keys: list[str], plan: BucketPlan) -> DataFrame:
+    """Keys with more rows than one bucket holds, tagged ``_hot``; at most rows / target of them."""
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > F.lit(plan.target)).select(*keys, F.lit(True).alias("_hot")))
+
+
+def _tag_hot(df: DataFrame, keys: list[str], plan: BucketPlan) -> DataFrame:
+    bound = plan.rows // max(1, plan.target)
+    hot = hot_keys(df, keys, plan)
+    return df.join(F.broadcast(hot) if bound <= HOT_KEYS_BROADCAST_LIMIT else hot, keys, "left")
+
+
 def trailing(df: DataFrame, keys: list[str], order: list[str], size: int,
              aggregates: dict[str, Column], emit: Callable[[Column], Column] | None = None,
              carry_cols: list[str] | None = None, plan: BucketPlan | None = None,
              target_rows: int | None = None) -> DataFrame:
     """Aggregates over each row's frame of itself and up to ``size - 1`` rows before it.
 
-    Rows are ranked per key with ``running`` (skew-safe); each row is then
-    copied to the ``size`` frames it belongs to and the frames are grouped by
-    (key, rank). Every group has at most ``size`` rows, so no key can make a
-    task large. ``carry_cols`` are columns of the
-    frame's own (last) row to keep. ``emit`` maps the frame's 1-based rank
-    column to a condition selecting which frames to output. Small inputs use
-    one native window.
+    Keys small enough for one task use one native window per key. Rows of
+    hot keys are ranked with ``running`` (skew-safe), copied to the ``size``
+    frames they belong to, and grouped by (key, rank): every group has at
+    most ``size`` rows, so no key can make a task large. ``carry_cols`` are
+    columns of the frame's own (last) row to keep. ``emit`` maps the frame's
+    1-based rank column to a condition selecting which frames to output.
     """
     carry_cols = carry_cols or []
     plan = plan or plan_buckets(df, order[0], target_rows)
-    if plan.buckets <= 1:
-        sort = [F.col(c) for c in order]
-        spec = Window.partitionBy(*keys).orderBy(*sort)
+
+    def windowed(part: DataFrame) -> DataFrame:
+        spec = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
         frame = spec.rowsBetween(-(size - 1), 0)
-        out = df.select(*keys, *carry_cols, F.row_number().over(spec).alias("_rank"),
-                        *[agg.over(frame).alias(name) for name, agg in aggregates.items()])
+        out = part.select(*keys, *carry_cols, F.row_number().over(spec).alias("_rank"),
+                          *[agg.over(frame).alias(name) for name, agg in aggregates.items()])
         if emit is not None:
             out = out.where(emit(F.col("_rank")))
         return out.drop("_rank")
 
-    ranked = running(df, keys, order, [Scan("_rank", "count")], plan=plan)
+    if plan.buckets <= 1:
+        return windowed(df)
+
+    tagged = _tag_hot(df, keys, plan)
+    cold = windowed(tagged.where(F.col("_hot").isNull()).drop("_hot"))
+    hot = tagged.where(F.col("_hot")).drop("_hot")
+    ranked = running(hot, keys, order, [Scan("_rank", "count")], plan=plan)
     spread = ranked.select("*", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("_off"))
     spread = spread.withColumn("_target", F.col("_rank") + F.col("_off"))
     if emit is not None:
@@ -275,5 +289,5 @@ def trailing(df: DataFrame, keys: list[str], order: list[str], size: int,
     grouped = spread.groupBy(*keys, "_target").agg(own.alias("_own"),
                                                    *[agg.alias(name) for name, agg in aggregates.items()])
     grouped = grouped.where(F.col("_own").isNotNull())
-    return grouped.select(*keys, *[F.col(f"_own.{c}").alias(c) for c in carry_cols], *aggregates.keys())
-
+    hot_out = grouped.select(*keys, *[F.col(f"_own.{c}").alias(c) for c in carry_cols], *aggregates.keys())
+    return cold.unionByName(hot_out)
