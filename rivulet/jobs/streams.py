@@ -54,3 +54,18 @@ def resumable_count_avg(spark: SparkSession, source_dir: str, state_dir: str,
     stream = io.read_parquet_stream(spark, source_dir, READINGS, max_files_per_trigger)
     io.run_to_end(io.start_update_log(sensor_count_avg(stream), f"{state_dir}/out", f"{state_dir}/checkpoint"))
     return io.read_update_log(spark, f"{state_dir}/out", ["id"])
+
+
+def queue_values_to_table(spark: SparkSession, servers: str, topics: list[str], out: str, checkpoint: str, *,
+                          starting_offsets: str = "latest", trigger: str | None = "availableNow",
+                          options: dict[str, str] | None = None):
+    """Live job: decode message values of ``topics`` and append them to a Parquet table.
+
+    The checkpoint keeps the consumed offsets, so a restart continues where
+    the last run stopped; ``starting_offsets`` only applies to the first run.
+    Returns the running query.
+    """
+    from rivulet.sources.queue import decode_values, read_queue
+
+    records = read_queue(spark, servers, topics, starting_offsets=starting_offsets, options=options)
+    return io.start_append(decode_values(records), out, checkpoint, trigger)

@@ -84,3 +84,16 @@ def test_batch_tumble_drops_rows_behind_the_watermark(spark):
     got = sorted((int(r.window_end.timestamp()), r.cnt, r.avg_temp) for r in tumble_dropping_late(df).collect())
     assert got == [(110, 1, 1.0), (140, 2, 3.0)]
     assert sensors.sensor_tumble_stream.__doc__
+
+
+def test_queue_reader_needs_the_kafka_connector(spark):
+    """The live reader is configured from caller options; without the connector Spark names the missing source."""
+    from rivulet.sources.queue import read_queue
+
+    try:
+        df = read_queue(spark, "broker-a:9092,broker-b:9092", ["sensor", "traffic"], starting_offsets="earliest",
+                        options={"kafka.security.protocol": "SASL_SSL"})
+    except Exception as exc:
+        assert "kafka" in str(exc).lower()
+        return
+    assert df.isStreaming
