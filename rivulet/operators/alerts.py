@@ -143,7 +143,7 @@ def event_time_timers(readings: DataFrame, delay: int = 10, bound: int = 2, dele
         delete = None
         survivors = regs
     distinct = survivors.select(key, F.col("_timer")).distinct().withColumn("_reach", F.col("_timer") + F.lit(bound))
-    fired = first_arrival_reaching(base, distinct, "_reach", order, "ts", name="trigger_seq", plan=plan)
+    fired = first_arrival_reaching(base, distinct, "_reach", order, "ts", name="trigger_seq")
     fire = fired.select(F.lit("fire").alias("kind"), F.lit(None).cast("bigint").alias("seq"), key,
                         F.timestamp_seconds("_timer").alias("timer_time"), "trigger_seq")
     out = register.select(*cols)

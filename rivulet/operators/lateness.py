@@ -95,7 +95,7 @@ def window_min_with_lateness(readings: DataFrame, size: int = 15, bound: int = 2
 
     first = (kept.where(~refiring).groupBy(key, "_end").agg(F.min(cold).alias("_cold"))
              .withColumn("_reach", F.col("_end") + F.lit(bound)))
-    first = first_arrival_reaching(staged, first, "_reach", order, "ts", name="trigger_seq", plan=plan)
+    first = first_arrival_reaching(readings.select(order, "ts"), first, "_reach", order, "ts", name="trigger_seq")
     fire = first.select(
         F.lit("fire").alias("kind"), key, F.timestamp_seconds("_end").alias("window_end"), "trigger_seq",
         F.col("_cold.s").alias("seq"), F.col("_cold.ts").alias("ts"), F.col("_cold.t").alias("temperature"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.plans.prefix import BucketPlan, Scan, running
+from rivulet.plans.prefix import BucketPlan, Scan, plan_buckets, running
 
 
 def with_watermark_before(df: DataFrame, order: str = "seq", event_time: str = "ts",
@@ -26,20 +26,25 @@ def with_watermark_before(df: DataFrame, order: str = "seq", event_time: str = "
 
 def first_arrival_reaching(df: DataFrame, thresholds: DataFrame, threshold_col: str,
                            order: str = "seq", event_time: str = "ts",
-                           name: str = "first_seq", plan: BucketPlan | None = None) -> DataFrame:
+                           name: str = "first_seq") -> DataFrame:
     """For each threshold, the first row (smallest ``order``) whose event time is at least it.
 
     Because the watermark is a running maximum, this is also the row whose
     arrival first lifts the watermark to ``threshold - bound``. Computed as a
     suffix minimum over event time: per distinct time the smallest arrival,
-    unioned with the thresholds, scanned from the latest time backwards. Its
-    input has one row per distinct event time, not per row.
+    unioned with the thresholds, scanned from the latest time backwards. Pass
+    the raw rows (only arrival and event time are read), not a frame carrying
+    other scans. Its
+    input has one row per distinct event time, not per row; its buckets are
+    cut over event time.
     """
     per_time = df.groupBy(F.col(event_time).alias("_t")).agg(F.min(order).alias("_s"))
     marks = (thresholds.select(F.col(threshold_col).alias("_t")).distinct()
              .select("_t", F.lit(None).cast("bigint").alias("_s")))
     both = (per_time.select("_t", "_s", F.lit(1).alias("_kind"))
             .unionByName(marks.select("_t", "_s", F.lit(0).alias("_kind"))))
+    # Sized from the input's event times; its row count bounds the distinct times.
+    plan = plan_buckets(df.select(F.col(event_time).alias("_t")), "_t")
     scanned = running(both, [], ["_t", "_kind"], [Scan("_first", "min", F.col("_s"))], descending=True, plan=plan)
     found = scanned.where(F.col("_kind") == 0).select(F.col("_t").alias("_threshold"), F.col("_first").alias(name))
     return thresholds.join(found, thresholds[threshold_col] == found["_threshold"], "left").drop("_threshold")
