@@ -113,7 +113,8 @@ WINDOW w AS (PARTITION BY car_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING A
 CAR_SPEED_PAIR_SQL = "SELECT car_id, speed::VARCHAR AS speed FROM car_passes"
 
 CAR_SPEED_ROUTES_SQL = """
-SELECT seq, monitor_id, car_id, time_str, speed, arrived_at, CASE WHEN speed > 60 THEN 'high' ELSE 'low' END AS route
+SELECT seq, monitor_id, car_id, time_str, speed, timezone('UTC', arrived_at) AS arrived_at,
+       CASE WHEN speed > 60 THEN 'high' ELSE 'low' END AS route
 FROM car_passes
 """
 
