@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import utf16_length
+from rivulet.plans.lineage import cut_if_large
 from rivulet.plans.prefix import Scan, plan_buckets, running
 from rivulet.plans.watermark import first_arrival_reaching, with_watermark_before
 
@@ -51,7 +52,7 @@ def rising_alerts(readings: DataFrame, interval: int = 10, bound: int = 2, key:
     kind = (F.when(t.isNull(), F.lit("skip"))
             .when(F.col("_last").isNull() | (t > F.col("_last")), F.lit("rise"))
             .otherwise(F.lit("drop")))
-    tagged = prev.withColumn("_kind", kind)
+    tagged = cut_if_large(prev.withColumn("_kind", kind), plan)
     drop_wm = F.when(F.col("_kind") == "drop", F.col("wm_s"))
     seg = running(tagged, [key], [order], [Scan("_seg", "count", F.when(F.col("_kind") == "drop", F.lit(1)))],
                   plan=plan)
@@ -122,7 +123,7 @@ def event_time_timers(readings: DataFrame, delay: int = 10, bound: int = 2, dele
     base = readings.select(order, key, "ts")
     plan = plan_buckets(base, order)
     timer = F.col("ts") + F.lit(delay)
-    regs = with_watermark_before(base, order, "ts", bound, plan=plan).withColumn("_timer", timer)
+    regs = cut_if_large(with_watermark_before(base, order, "ts", bound, plan=plan).withColumn("_timer", timer), plan)
     cols = ["kind", "seq", key, "timer_time", "trigger_seq"]
     register = regs.select(F.lit("register").alias("kind"), F.col(order).alias("seq"), key,
                            F.timestamp_seconds("_timer").alias("timer_time"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.windows import tumble_end_seconds
+from rivulet.plans.lineage import cut_if_large
 from rivulet.plans.prefix import Scan, plan_buckets, running
 from rivulet.plans.watermark import first_arrival_reaching, with_watermark_before
 
@@ -75,6 +76,7 @@ def window_min_with_lateness(readings: DataFrame, size: int = 15, bound: int = 2
     plan = plan_buckets(readings, order)
     staged = with_watermark_before(readings.select(order, key, "ts", "temperature"), order, "ts", bound,
                                    plan=plan).withColumn("_end", tumble_end_seconds(F.col("ts"), size))
+    staged = cut_if_large(staged, plan)
     is_late = F.coalesce(F.col("wm_s") >= F.col("_end") + F.lit(lateness), F.lit(False))
     cold = F.when(F.col("temperature").isNotNull(),
                   F.struct(F.col("temperature").alias("t"), F.col(order).alias("s"), F.col("ts").alias("ts")))
