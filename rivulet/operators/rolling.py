@@ -94,7 +94,8 @@ def count_avg_changelog(readings: DataFrame, key: str = "id", order: str = "seq"
     After each row the sensor's result is (rows so far, mean of non-null
     temperatures so far). A sensor's first row adds its result; every later
     row retracts the previous result and then adds the new one. n rows over
-    k sensors give 2n - k changes.
+    k sensors give 2n - k changes, all from one pass over the running scan
+    (a retraction is emitted right before the addition it belongs to).
     """
     t = F.col("temperature")
     out = running(readings, [key], [order], [
@@ -104,9 +105,11 @@ def count_avg_changelog(readings: DataFrame, key: str = "id", order: str = "seq"
         Scan("_sum_prev", "sum", t, inclusive=False),
         Scan("_n_prev", "count", t, inclusive=False),
     ])
-    add = out.select(order, F.lit(True).alias("is_add"), key, F.col("_cnt").alias("cnt"),
-                     F.try_divide(F.col("_sum"), F.col("_n")).alias("avg_temp"))
-    retract = out.where(F.col("_cnt") > 1).select(
-        order, F.lit(False).alias("is_add"), key, (F.col("_cnt") - 1).alias("cnt"),
-        F.try_divide(F.col("_sum_prev"), F.col("_n_prev")).alias("avg_temp"))
-    return retract.unionByName(add)
+    add = F.struct(F.lit(True).alias("is_add"), F.col("_cnt").alias("cnt"),
+                   F.try_divide(F.col("_sum"), F.col("_n")).alias("avg_temp"))
+    retract = F.struct(F.lit(False).alias("is_add"), (F.col("_cnt") - 1).alias("cnt"),
+                       F.try_divide(F.col("_sum_prev"), F.col("_n_prev")).alias("avg_temp"))
+    changes = F.when(F.col("_cnt") > 1, F.array(retract, add)).otherwise(F.array(add))
+    return out.select(order, key, F.explode(changes).alias("_c")).select(
+        order, F.col("_c.is_add").alias("is_add"), key, F.col("_c.cnt").alias("cnt"),
+        F.col("_c.avg_temp").alias("avg_temp"))

@@ -46,25 +46,38 @@ def write_routes(tagged: DataFrame, path: str, route_col: str = "output",
 
 
 def speed_union(cars: DataFrame, limit: int = 50) -> DataFrame:
-    """low, high, and low with high again: each record appears exactly twice."""
-    base = cars.select("car_id", "speed", (F.col("speed") > limit).alias("_hi"))
-    high = base.where(F.col("_hi")).select("car_id", long_text(F.col("speed")).alias("speed"))
-    low = base.where(~F.col("_hi")).select("car_id", long_text(F.col("speed")).alias("speed"))
-    both = low.unionByName(high)
-    return low.unionByName(high).unionByName(both)
+    """Bag union of the low branch, the high branch, and both selected together.
+
+    Every record is in exactly one of low (speed <= limit, or null) and high,
+    and once more in the combined selection, so it appears exactly twice.
+    Computed in one pass over the input: each record is emitted for its own
+    branch and for the combined one, instead of scanning the source once per
+    branch.
+    """
+    branch = F.when(F.coalesce(F.col("speed") > limit, F.lit(False)), F.lit("high")).otherwise(F.lit("low"))
+    pairs = cars.select("car_id", long_text(F.col("speed")).alias("speed"), branch.alias("_branch"))
+    copies = F.explode(F.array(F.col("_branch"), F.lit("both")))
+    return pairs.select("car_id", "speed", copies.alias("_copy")).drop("_copy")
+
+
+def connect(left: DataFrame, right: DataFrame, left_cols: list, right_cols: list) -> DataFrame:
+    """Merge two differently shaped inputs into one stream.
+
+    ``left_cols`` and ``right_cols`` are Column lists projecting each side to
+    the same named columns; the results are unioned by name.
+    """
+    return left.select(*left_cols).unionByName(right.select(*right_cols))
 
 
 def connect_status(cars: DataFrame, limit: int = 50, warning: str = "high speed warning",
                    normal: str = "normal") -> DataFrame:
-    """Merge two differently shaped branches into (car_id, speed, status).
+    """(car_id, speed, status): ``warning`` above ``limit``, ``normal`` otherwise (the limit itself included).
 
-    The high branch is (car_id, speed) pairs; the low branch keeps the whole
-    record. Each side is projected to the common shape before the union.
+    Both branches come from one input here, so the merge is a single pass
+    choosing the status per row; ``connect`` merges genuinely separate inputs.
     """
-    high = cars.where(F.col("speed") > limit).select("car_id", "speed")
-    low = cars.where(~(F.col("speed") > limit))
-    return (high.select("car_id", "speed", F.lit(warning).alias("status"))
-            .unionByName(low.select("car_id", "speed", F.lit(normal).alias("status"))))
+    high = F.coalesce(F.col("speed") > limit, F.lit(False))
+    return cars.select("car_id", "speed", F.when(high, F.lit(warning)).otherwise(F.lit(normal)).alias("status"))
 
 
 def select_sensor(readings: DataFrame, sensor: str = "sensor_1") -> DataFrame:

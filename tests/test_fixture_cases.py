@@ -121,6 +121,20 @@ def test_car_rolling_forms(car_rows):
     assert (red.monitor_id, red.time_str, red.speed) == (310999002204, "2014-08-20 14:10:05", 58)
 
 
+def test_connect_merges_different_shapes(spark):
+    high = spark.createDataFrame([("a", 70)], "car_id string, speed int")
+    low = spark.createDataFrame([(1, "b", "t", 20)], "seq bigint, car_id string, time_str string, speed int")
+    merged = routing.connect(high, low, [F.col("car_id"), F.col("speed"), F.lit("high speed warning").alias("status")],
+                             [F.col("car_id"), F.col("speed"), F.lit("normal").alias("status")])
+    assert sorted(tuple(r) for r in merged.collect()) == [("a", 70, "high speed warning"), ("b", 20, "normal")]
+
+
+def test_union_keeps_null_speeds(spark):
+    cars = spark.createDataFrame([("a", None), ("b", 50), ("c", 51)], "car_id string, speed int")
+    assert sorted((r.car_id, r.speed) for r in routing.speed_union(cars).collect()) == [
+        ("a", None), ("a", None), ("b", "50"), ("b", "50"), ("c", "51"), ("c", "51")]
+
+
 def test_car_routes(car_rows):
     assert routing.split_by_speed(car_rows, 60, ("high",)).count() == 0
     assert routing.speed_union(car_rows, 50).count() == 10
