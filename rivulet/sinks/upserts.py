@@ -28,11 +28,13 @@ def merge_into(board: DataFrame, latest: DataFrame, key: str, value: str, value_
     each new key gets one row; other rows, nulls included, stay as they are.
     """
     upd = latest.select(F.col(key).alias("_k"), F.col(value).cast(value_type).alias("_v"))
-    matched = board.join(upd, board[key] == upd["_k"], "left").select(
-        board[key].alias(key),
-        F.when(F.col("_k").isNotNull(), F.col("_v")).otherwise(board[value]).cast(value_type).alias(value))
-    added = upd.join(board.select(F.col(key).alias("_b")), upd["_k"] == F.col("_b"), "left_anti")
-    return matched.unionByName(added.select(F.col("_k").alias(key), F.col("_v").alias(value)))
+    cur = board.select(F.col(key).alias("_b"), F.col(value).cast(value_type).alias("_old"))
+    # One full outer join covers all three cases: matched rows (every duplicate
+    # of a key) take the new value, board-only rows keep theirs, and keys only
+    # in ``latest`` (one row each) are added.
+    joined = cur.join(upd, cur["_b"] == upd["_k"], "full_outer")
+    return joined.select(F.coalesce(F.col("_b"), F.col("_k")).alias(key),
+                         F.when(F.col("_k").isNotNull(), F.col("_v")).otherwise(F.col("_old")).alias(value))
 
 
 def hash_entries(latest: DataFrame, key: str, value: str, hash_name: str) -> DataFrame:
