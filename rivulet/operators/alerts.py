@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import utf16_length
-from rivulet.plans.lineage import cut_if_large
-from rivulet.plans.prefix import Scan, plan_buckets, running
+from rivulet.plans.lineage import checkpoint_dir, cut_if_large
+from rivulet.plans.prefix import HOT_KEYS_BROADCAST_LIMIT, Scan, plan_buckets, running
 from rivulet.plans.watermark import first_arrival_reaching, with_watermark_before
 
 
@@ -42,7 +42,9 @@ def rising_alerts(readings: DataFrame, interval: int = 10, bound: int = 2, key:
     segment the state machine is folded natively with ``aggregate`` over the
     segment's rows; a deadline still armed at a segment's end fires if the
     next segment's first row sees a watermark at or past it, or if there is
-    no next segment.
+    no next segment. Segments longer than one scan bucket (at most rows /
+    bucket size of them) are never gathered: ``_long_segment_alerts`` follows
+    their chain of armings with joins instead.
     """
     base = readings.select(order, key, "ts", "temperature")
     plan = plan_buckets(base, order)
@@ -61,8 +63,28 @@ def rising_alerts(readings: DataFrame, interval: int = 10, bound: int = 2, key:
     seg = running(seg, [key], [order], [Scan("_next_drop_wm", "last", drop_wm, inclusive=False)],
                   descending=True, plan=plan)
 
+    if plan.buckets <= 1:
+        return _short_segment_alerts(seg, interval, key, order)
+    seg = cut_if_large(seg, plan)
+    long_segs = (seg.groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") > F.lit(plan.target))
+                 .select(F.col(key).alias("_lk"), F.col("_seg").alias("_ls"), F.lit(True).alias("_long")))
+    most_long = plan.rows // max(1, plan.target)
+    marked = seg.join(F.broadcast(long_segs) if most_long <= HOT_KEYS_BROADCAST_LIMIT else long_segs,
+                      seg[key].eqNullSafe(long_segs["_lk"]) & (seg["_seg"] == long_segs["_ls"]), "left")
+    short = marked.where(F.col("_long").isNull()).select(*seg.columns)
+    long = marked.where(F.col("_long")).select(*seg.columns)
+    return (_short_segment_alerts(short, interval, key, order)
+            .unionByName(_long_segment_alerts(long, interval, key, order, plan)))
+
+
+_ALERTS = "array<struct<armed_at:bigint,fired_at:bigint>>"
+
+
+def _short_segment_alerts(seg: DataFrame, interval: int, key: str, order: str) -> DataFrame:
+    """Fold each segment's state machine over its rows, gathered in one array."""
     init = F.struct(F.lit(None).cast("bigint").alias("armed"), F.lit(None).cast("bigint").alias("deadline"),
-                    F.array().cast("array<struct<armed_at:bigint,fired_at:bigint>>").alias("fired"))
+                    F.array().cast(_ALERTS).alias("fired"))
 
     def step(acc, row):
         due = acc["deadline"].isNotNull() & row["wm_s"].isNotNull() & (acc["deadline"] <= row["wm_s"])
@@ -87,12 +109,72 @@ def rising_alerts(readings: DataFrame, interval: int = 10, bound: int = 2, key:
                       & (F.col("_next_wm").isNull() | (F.col("_next_wm") >= F.col("_s.deadline"))))
     trailing_alert = F.when(trailing_fires, F.array(F.struct(F.col("_s.armed").alias("armed_at"),
                                                              F.col("_s.deadline").alias("fired_at"))))
-    alerts_col = F.concat(F.col("_s.fired"), F.coalesce(trailing_alert, F.array().cast(
-        "array<struct<armed_at:bigint,fired_at:bigint>>")))
+    alerts_col = F.concat(F.col("_s.fired"), F.coalesce(trailing_alert, F.array().cast(_ALERTS)))
     return folded.select(key, F.explode(alerts_col).alias("_a")).select(
         key, F.col("_a.armed_at").alias("armed_at"), F.col("_a.fired_at").alias("fired_at"))
 
 
+def _long_segment_alerts(seg: DataFrame, interval: int, key: str, order: str, plan) -> DataFrame:
+    """Alerts of segments too long for one task, without gathering their rows.
+
+    Inside a segment only rows that rise (with an event time) can arm; call
+    them candidates. Armed at candidate ``a`` with deadline ``D = ts + interval``,
+    the deadline fires at the first later row whose watermark reaches ``D``;
+    the watermark never decreases, so the next arming is the first candidate
+    after ``a`` whose own watermark reaches ``D``. That successor is one
+    as-of lookup per candidate (a running scan over watermark values). The
+    armings of a segment are the chain from its first candidate along the
+    successor; pointer doubling finds every chain member in log(length)
+    joins, each cut with a checkpoint. An arming fires unless the next drop
+    row sees a watermark below its deadline.
+    """
+    spark = seg.sparkSession
+    cand = (seg.where((F.col("_kind") == "rise") & F.col("ts").isNotNull())
+            .select(key, "_seg", F.col(order).alias("_x"), "ts", "wm_s", "_next_drop_wm"))
+    after = running(cand, [key, "_seg"], ["_x"], [Scan("_after", "last", F.col("_x"), inclusive=False)],
+                    descending=True, plan=plan)
+    # As-of lookup: per deadline, the earliest candidate whose watermark
+    # reaches it. Deadlines sort before watermarks of equal value.
+    asks = cand.select(key, "_seg", (F.col("ts") + F.lit(interval)).alias("_w"), F.lit(0).alias("_k"), "_x",
+                       F.lit(None).cast(cand.schema["_x"].dataType).alias("_s"))
+    marks = cand.where(F.col("wm_s").isNotNull()).select(key, "_seg", F.col("wm_s").alias("_w"),
+                                                         F.lit(1).alias("_k"), "_x", F.col("_x").alias("_s"))
+    both = asks.unionByName(marks)
+    reached = running(both, [key, "_seg"], ["_w", "_k", "_x"], [Scan("_reach", "last", F.col("_s"), inclusive=False)],
+                      descending=True, plan=plan_buckets(both, "_w"))
+    reached = reached.where(F.col("_k") == 0).select(F.col(key).alias("_rk"), F.col("_seg").alias("_rs"),
+                                                     F.col("_x").alias("_rx"), "_reach")
+    joined = after.join(reached, F.col(key).eqNullSafe(F.col("_rk")) & (F.col("_seg") == F.col("_rs"))
+                        & (F.col("_x") == F.col("_rx")))
+    successor = F.when(F.col("_after").isNotNull() & F.col("_reach").isNotNull(),
+                       F.greatest(F.col("_after"), F.col("_reach")))
+    hops = joined.select(key, "_seg", "_x", successor.alias("_y"))
+    checkpoint_dir(spark)
+    levels = [hops.checkpoint(eager=True)]
+    while levels[-1].where(F.col("_y").isNotNull()).limit(1).count() > 0:
+        a, b = levels[-1].alias("a"), levels[-1].alias("b")
+        twice = a.join(b, (F.col(f"a.{key}").eqNullSafe(F.col(f"b.{key}"))) & (F.col("a._seg") == F.col("b._seg"))
+                       & (F.col("a._y") == F.col("b._x")), "left")
+        levels.append(twice.select(F.col(f"a.{key}").alias(key), F.col("a._seg").alias("_seg"),
+                                   F.col("a._x").alias("_x"), F.col("b._y").alias("_y")).checkpoint(eager=True))
+    # Levels 0 .. n-1 jump 1, 2, 4, ... 2^(n-1) armings; the last level has
+    # no jumps left, so every chain is shorter than 2^(n-1) steps.
+    path = cand.groupBy(key, "_seg").agg(F.min("_x").alias("_x"))
+    for level in reversed(levels[:-1]):
+        jumps = level.where(F.col("_y").isNotNull()).select(
+            F.col(key).alias("_lk"), F.col("_seg").alias("_ls"), F.col("_x").alias("_lx"), "_y")
+        step = path.join(jumps, F.col(key).eqNullSafe(F.col("_lk")) & (F.col("_seg") == F.col("_ls"))
+                         & (F.col("_x") == F.col("_lx")))
+        path = path.unionByName(step.select(key, "_seg", F.col("_y").alias("_x"))).checkpoint(eager=True)
+    info = cand.select(F.col(key).alias("_ik"), F.col("_seg").alias("_is"), F.col("_x").alias("_ix"),
+                       "ts", "_next_drop_wm")
+    armed = path.join(info, F.col(key).eqNullSafe(F.col("_ik")) & (F.col("_seg") == F.col("_is"))
+                      & (F.col("_x") == F.col("_ix")))
+    deadline = F.col("ts") + F.lit(interval)
+    fires = F.col("_next_drop_wm").isNull() | (F.col("_next_drop_wm") >= deadline)
+    return armed.where(fires).select(key, F.col("ts").alias("armed_at"), deadline.alias("fired_at"))
+
+
 def timer_echo(readings: DataFrame, delay_ms: int = 1000, key: str = "id", order: str = "seq",
                time_col: str = "arrived_at") -> DataFrame:
     """Per row an ``element`` (id length in UTF-16 units) and per distinct (id, time) one ``timer``.

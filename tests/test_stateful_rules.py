@@ -145,3 +145,37 @@ def test_log_tumble_job_in_line_order(spark, folder, small_buckets):
         mean = sum(temps) / len(temps)
         assert is_add and cnt == len(temps)
         assert (math.isnan(mean) and math.isnan(avg)) or math.isclose(avg, mean, rel_tol=1e-9)
+
+
+def long_rising_rows():
+    """Made-up readings: sensor "a" rises over long stretches (a few drops, some nulls, late arrivals)."""
+    import random
+    rng = random.Random(7)
+    rows = []
+    for seq in range(1, 401):
+        key = "a" if rng.random() < 0.8 else "b"
+        ts = seq // 2 + rng.randint(-6, 3)
+        if seq % 13 == 0:
+            temp = None
+        elif key == "a":
+            temp = seq * 0.1 - (50.0 if seq % 97 == 0 else 0.0)
+        else:
+            temp = float(rng.randint(0, 5))
+        rows.append((seq, key, ts, temp))
+    return rows
+
+
+@pytest.mark.parametrize("buckets", ["1", "5", "40"])
+def test_rising_alert_long_segments_match_simulation(spark, buckets):
+    from rivulet.operators.alerts import rising_alerts
+    rows = long_rising_rows()
+    frame = pd.DataFrame(rows, columns=["seq", "id", "ts", "temperature"])
+    spark.conf.set("spark.rivulet.scan.rowsPerBucket", buckets)
+    try:
+        df = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, temperature double")
+        got = collections.Counter((r.id, r.armed_at, r.fired_at) for r in rising_alerts(df, 10, 2).collect())
+    finally:
+        spark.conf.unset("spark.rivulet.scan.rowsPerBucket")
+    want = simulate_rising(frame)
+    assert sum(want.values()) > 20
+    assert got == want
