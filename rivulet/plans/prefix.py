@@ -227,7 +227,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
         F.col("_bucket").alias("_k_bucket"),
         *[_carry(s, F.col(f"_t_{s.name}"), c_spec).alias(f"_c_{s.name}") for s in scans])
 
-    cond = [within[k] == carry[f"_k_{i}"] for i, k in enumerate(keys)]
+    cond = [within[k].eqNullSafe(carry[f"_k_{i}"]) for i, k in enumerate(keys)]
     cond.append(within["_bucket"] == carry["_k_bucket"])
     # Without keys the carry has exactly one row per bucket, a bound fixed by
     # the plan, so it is broadcast; keyed carries are joined by shuffle.
@@ -244,9 +244,16 @@ def hot_keys(df: DataFrame, keys: list[str], plan: BucketPlan) -> DataFrame:
 
 
 def _tag_hot(df: DataFrame, keys: list[str], plan: BucketPlan) -> DataFrame:
+    """Tag rows of hot keys; a null key is a key like any other and may be hot."""
     bound = plan.rows // max(1, plan.target)
     hot = hot_keys(df, keys, plan)
-    return df.join(F.broadcast(hot) if bound <= HOT_KEYS_BROADCAST_LIMIT else hot, keys, "left")
+    hot = hot.select(*[F.col(k).alias(f"_h_{i}") for i, k in enumerate(keys)], "_hot")
+    cond = None
+    for i, k in enumerate(keys):
+        term = df[k].eqNullSafe(hot[f"_h_{i}"])
+        cond = term if cond is None else cond & term
+    joined = df.join(F.broadcast(hot) if bound <= HOT_KEYS_BROADCAST_LIMIT else hot, cond, "left")
+    return joined.select(*[df[c] for c in df.columns], hot["_hot"])
 
 
 def trailing(df: DataFrame, keys: list[str], order: list[str], size: int,

@@ -5,17 +5,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.plans.prefix import Scan, plan_buckets, running, trailing
+from rivulet.plans.prefix import Scan, _tag_hot, hot_keys, plan_buckets, running, trailing
 from rivulet.plans.watermark import first_arrival_reaching, with_watermark_before
 
 
-def sample_rows(n=400, seed=7):
+def sample_rows(n=400, seed=7, hot="hot"):
     rng = random.Random(seed)
     rows = []
     seq = 1000
     for _ in range(n):
         seq += rng.choice([1, 3, 50, 900])
-        key = "hot" if rng.random() < 0.4 else f"k{rng.randint(1, 12)}"
+        key = hot if rng.random() < 0.4 else f"k{rng.randint(1, 12)}"
         val = None if rng.random() < 0.1 else rng.randint(-5, 30)
         rows.append((seq, key, val, rng.randint(0, 100)))
     return rows
@@ -48,10 +48,11 @@ def expected(rows, keyed=True, descending=False):
     return out
 
 
+@pytest.mark.parametrize("hot", ["hot", None])
 @pytest.mark.parametrize("keyed", [True, False])
 @pytest.mark.parametrize("descending", [False, True])
-def test_running_matches_sequential_fold(spark, bucket_rows, keyed, descending):
-    rows = sample_rows()
+def test_running_matches_sequential_fold(spark, bucket_rows, keyed, descending, hot):
+    rows = sample_rows(hot=hot)
     df = spark.createDataFrame(rows, "seq bigint, key string, val int, ts int")
     v = F.col("val")
     out = running(df, ["key"] if keyed else [], ["seq"], [
@@ -73,6 +74,13 @@ def test_struct_max_breaks_ties_by_earliest(spark, bucket_rows):
     assert got == [(1, 3, 1), (2, 5, 2), (3, 5, 2), (4, 5, 2), (5, 5, 2), (6, 9, 6), (7, 9, 6)]
 
 
+def test_null_key_can_be_hot(spark):
+    df = spark.createDataFrame(sample_rows(hot=None), "seq bigint, key string, val int, ts int")
+    plan = plan_buckets(df, "seq", target_rows=7)
+    assert [r.key for r in hot_keys(df, ["key"], plan).collect()].count(None) == 1
+    assert _tag_hot(df, ["key"], plan).where(F.col("key").isNull() & F.col("_hot")).count() > 100
+
+
 def test_bucket_plan_bounds(spark):
     df = spark.createDataFrame([(i * 10,) for i in range(100)], "seq bigint")
     plan = plan_buckets(df, "seq", target_rows=10)
@@ -80,8 +88,9 @@ def test_bucket_plan_bounds(spark):
     assert plan_buckets(df.where("seq < 0"), "seq").rows == 0
 
 
-def test_trailing_frames(spark, bucket_rows):
-    rows = sample_rows(300, seed=3)
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_trailing_frames(spark, bucket_rows, hot):
+    rows = sample_rows(300, seed=3, hot=hot)
     df = spark.createDataFrame(rows, "seq bigint, key string, val int, ts int")
     out = trailing(df, ["key"], ["seq"], 3, {"n": F.count(F.lit(1)), "avg": F.avg("val")},
                    emit=lambda rank: rank % 2 == 0, carry_cols=["seq"])
