@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators import rolling, routing, udx, windows
+from rivulet.operators import aggregates, rolling, routing, udx, windows
 from rivulet.sources.tables import read_table
 
 
@@ -88,6 +88,11 @@ def labelled_console_print(spark: SparkSession, folder: str) -> DataFrame:
     return tagged.select("route", F.concat(F.col("route"), F.lit("> "), F.concat_ws(",", *fields)).alias("line"))
 
 
+def monitor_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Camera report: per monitor and pass hour, passes, distinct read plates and the unread share."""
+    return aggregates.monitor_hourly_traffic(cars(spark, folder))
+
+
 # Each job's result stated in SQL (DuckDB, over the tables registered as views by name).
 
 CAR_ROLLING_MAX_SQL = """
@@ -181,6 +186,20 @@ FROM (SELECT *, (floor(epoch_us(arrived_at) / 3000000) * 3000000)::BIGINT AS s F
 GROUP BY car_id, s
 """
 
+MONITOR_HOURLY_TRAFFIC_SQL = r"""
+WITH passes AS (SELECT DISTINCT monitor_id, car_id, time_str, speed FROM car_passes),
+timed AS (
+  SELECT monitor_id, car_id,
+         date_trunc('hour', CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                                 THEN try_strptime(t, '%Y-%m-%d %H:%M:%S') END) AS hour
+  FROM (SELECT *, regexp_replace(replace(time_str, '/', '-'), '\.0$', '') AS t FROM passes))
+SELECT monitor_id, hour, count(*)::BIGINT AS passes,
+       (count(DISTINCT car_id) FILTER (WHERE car_id <> '00000000'))::BIGINT AS cars,
+       (count(*) FILTER (WHERE car_id = '00000000'))::BIGINT AS unread_passes,
+       (count(*) FILTER (WHERE car_id = '00000000'))::DOUBLE / count(*) AS unread_share
+FROM timed GROUP BY monitor_id, hour
+"""
+
 SQL = {
     "car_rolling_max": CAR_ROLLING_MAX_SQL,
     "car_rolling_max_by": CAR_ROLLING_MAX_BY_SQL,
@@ -196,4 +215,5 @@ SQL = {
     "car_window_sliding": CAR_WINDOW_SLIDING_SQL,
     "car_count_window_avg": CAR_COUNT_WINDOW_AVG_SQL,
     "window_custom_aggregate": SPEED_STATS_WINDOW_SQL,
+    "monitor_hourly_traffic": MONITOR_HOURLY_TRAFFIC_SQL,
 }

@@ -1,4 +1,4 @@
-"""Grouped aggregates: word counts, per-sensor statistics and top-n.
+"""Grouped aggregates: word counts, per-sensor statistics, top-n and camera traffic reports.
 
 All use Spark's two-phase aggregation (partial aggregate before the
 shuffle), so a hot key only sends one partial row per map task.
@@ -6,7 +6,7 @@ shuffle), so a hot key only sends one partial row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.rolling import words
@@ -58,3 +58,38 @@ def top_n_single_slot(df: DataFrame, keys: list[str], value: str = "temperature"
     ``floor`` emits.
     """
     return df.groupBy(*keys).agg(F.greatest(F.lit(floor), F.max(value)).alias("temp"))
+
+
+# Plate text a camera records when it could not read the plate.
+UNREAD_PLATE = "00000000"
+# Pass-time text once '/' date separators and a trailing '.0' are normalized away.
+PASS_TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+
+
+def pass_time(time_str: Column) -> Column:
+    """Pass time from its text: ``yyyy-MM-dd HH:mm:ss``, also written with ``/``
+    between date parts or with a trailing ``.0``; null when there is no clock
+    part or no text."""
+    text = F.regexp_replace(F.regexp_replace(time_str, "/", "-"), r"\.0$", "")
+    return F.when(text.rlike(PASS_TIME_TEXT), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+
+
+def monitor_hourly_traffic(passes: DataFrame, unread: str = UNREAD_PLATE) -> DataFrame:
+    """Per monitor and hour of pass time: passes, distinct read plates, unread passes and their share.
+
+    A re-sent copy of a pass (same monitor, plate, time text and speed)
+    counts once. Passes whose time has no clock part fall in a null hour.
+    Planned as three aggregations, each combined map-side: one pass per
+    distinct record, one row per (monitor, hour, plate), one per (monitor,
+    hour). Neither a busy camera nor the unread plate gathers in one task.
+    """
+    distinct = passes.select("monitor_id", "car_id", "time_str", "speed").distinct()
+    hourly = distinct.select("monitor_id", "car_id",
+                             F.date_trunc("hour", pass_time(F.col("time_str"))).alias("hour"))
+    per_plate = hourly.groupBy("monitor_id", "hour", "car_id").agg(F.count(F.lit(1)).alias("_n"))
+    is_unread = F.col("car_id") == F.lit(unread)
+    counts = per_plate.groupBy("monitor_id", "hour").agg(
+        F.sum("_n").alias("passes"),
+        F.count(F.when(~is_unread, F.lit(1))).alias("cars"),
+        F.coalesce(F.sum(F.when(is_unread, F.col("_n"))), F.lit(0).cast("bigint")).alias("unread_passes"))
+    return counts.withColumn("unread_share", F.col("unread_passes") / F.col("passes"))

@@ -214,3 +214,18 @@ def test_token_and_field_counts(spark):
 
     sizes = [r.n for r in lines.select(F.size(split_fields(F.col("value"), " ")).alias("n")).collect()]
     assert sizes == [2, 3, 2, 1, 1, 0]
+
+
+def test_monitor_hourly_traffic_small(spark):
+    from rivulet.operators.aggregates import monitor_hourly_traffic
+    # Made-up camera passes: a re-sent copy, '/' and '.0' time forms, a date without clock, an empty time.
+    rows = [(1, 7, "A1", "2026-03-02 01:10:00", 40), (2, 7, "A1", "2026-03-02 01:10:00", 40),
+            (3, 7, "00000000", "2026/03/02 01:20:00", 0), (4, 7, "B2", "2026-03-02 01:59:59.0", 90),
+            (5, 7, "A1", "2026-03-02 01:30:00", 41), (6, 7, "00000000", "2026-03-02 02:00:00", 10),
+            (7, 8, "C3", "2026-03-02", 50), (8, 8, "00000000", "", 5), (9, 8, "C3", "2026-03-02 03:00:01", 50)]
+    df = spark.createDataFrame(rows, "seq bigint, monitor_id bigint, car_id string, time_str string, speed int")
+    got = {(r.monitor_id, None if r.hour is None else r.hour.hour): (r.passes, r.cars, r.unread_passes,
+                                                                     round(r.unread_share, 6))
+           for r in monitor_hourly_traffic(df).collect()}
+    assert got == {(7, 1): (4, 2, 1, 0.25), (7, 2): (1, 0, 1, 1.0), (8, None): (2, 1, 1, 0.5),
+                   (8, 3): (1, 1, 0, 0.0)}
