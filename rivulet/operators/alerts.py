@@ -27,13 +27,14 @@ def jump_alerts(readings: DataFrame, threshold: float = 10.0, key: str = "id", o
 
 
 def rising_alerts(readings: DataFrame, interval: int = 10, bound: int = 2, key: str = "id",
-                  order: str = "seq") -> DataFrame:
+                  order: str = "seq", initial: float | None = None) -> DataFrame:
     """Alert when a key's temperature keeps rising for ``interval`` seconds of event time.
 
     Per key, in arrival order, with the global watermark before each row:
     before a row, a pending deadline at or below the watermark fires; a
-    null reading changes nothing else; a rise (above the last reading, or
-    the key's first reading) arms ``ts + interval`` if nothing is armed; a
+    null reading changes nothing else; a rise (above the last reading; for
+    the key's first reading, above ``initial``, where None lets every first
+    reading rise) arms ``ts + interval`` if nothing is armed; a
     reading at or below the last one disarms. At end of input every armed
     deadline fires. Emits (id, armed_at, fired_at).
 
@@ -51,8 +52,9 @@ def rising_alerts(readings: DataFrame, interval: int = 10, bound: int = 2, key:
     t = F.col("temperature")
     wm = with_watermark_before(base, order, "ts", bound, plan=plan)
     prev = running(wm, [key], [order], [Scan("_last", "last", t, inclusive=False)], plan=plan)
+    first_rises = F.lit(True) if initial is None else t > F.lit(float(initial))
     kind = (F.when(t.isNull(), F.lit("skip"))
-            .when(F.col("_last").isNull() | (t > F.col("_last")), F.lit("rise"))
+            .when(F.when(F.col("_last").isNull(), first_rises).otherwise(t > F.col("_last")), F.lit("rise"))
             .otherwise(F.lit("drop")))
     tagged = cut_if_large(prev.withColumn("_kind", kind), plan)
     drop_wm = F.when(F.col("_kind") == "drop", F.col("wm_s"))

@@ -140,8 +140,8 @@ class RisingAlertProcessor(StatefulProcessor):
     in one batch they all see that batch's watermark.
     """
 
-    def __init__(self, interval: int = 10, order: str = "seq"):
-        self.interval, self.order = interval, order
+    def __init__(self, interval: int = 10, order: str = "seq", initial: float = float("-inf")):
+        self.interval, self.order, self.initial = interval, order, initial
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -151,7 +151,7 @@ class RisingAlertProcessor(StatefulProcessor):
         if self.state.exists():
             last, deadline, armed = self.state.get()
             return last, (None if pd.isna(deadline) else int(deadline)), (None if pd.isna(armed) else int(armed))
-        return float("-inf"), None, None
+        return self.initial, None, None
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _batch(rows, self.order)
@@ -188,9 +188,12 @@ class RisingAlertProcessor(StatefulProcessor):
 
 
 def rising_alert_stream(stream: DataFrame, interval: int = 10, bound: int = 2, key: str = "id",
-                        order: str = "seq") -> DataFrame:
+                        order: str = "seq", initial: float | None = None) -> DataFrame:
     """Rising-temperature alerts on a stream of readings: (id, armed_at, fired_at).
 
+    ``initial`` is the reading a key's first reading must exceed to rise
+    (None: every first reading rises), as in the batch form.
+
     The watermark is declared on the event time and the watermarked column is
     then dropped, so rows behind the watermark still reach the processor
     (the rule never discards a reading) while event-time timers keep firing.
@@ -201,5 +204,5 @@ def rising_alert_stream(stream: DataFrame, interval: int = 10, bound: int = 2, k
     timed = stream.select(key, order, "ts", "temperature", F.timestamp_seconds("ts").alias("_rt"))
     timed = timed.withWatermark("_rt", f"{bound} seconds").drop("_rt")
     out = timed.groupBy(key).transformWithStateInPandas(
-        RisingAlertProcessor(interval, order), "key string, armed_at long, fired_at long", "Append", "EventTime")
+        RisingAlertProcessor(interval, order, float("-inf") if initial is None else float(initial)), "key string, armed_at long, fired_at long", "Append", "EventTime")
     return out.withColumnRenamed("key", key)

@@ -15,11 +15,11 @@ def readings_in_order(folder):
     return duckdb.sql(f"SELECT * FROM '{folder}/readings.parquet' ORDER BY seq").df()
 
 
-def simulate_rising(rows, interval=10, bound=2):
+def simulate_rising(rows, interval=10, bound=2, initial=-math.inf):
     out, state, top = [], {}, None
     for r in rows.itertuples():
         wm = None if top is None else top - bound
-        st = state.setdefault(r.id, {"last": -math.inf, "deadline": None, "armed": None})
+        st = state.setdefault(r.id, {"last": initial, "deadline": None, "armed": None})
         if st["deadline"] is not None and wm is not None and st["deadline"] <= wm:
             out.append((r.id, st["armed"], st["deadline"]))
             st["deadline"] = st["armed"] = None
@@ -179,3 +179,24 @@ def test_rising_alert_long_segments_match_simulation(spark, buckets):
     want = simulate_rising(frame)
     assert sum(want.values()) > 20
     assert got == want
+
+
+@pytest.mark.parametrize("buckets", [None, "5"])
+def test_rising_alert_initial_reading(spark, buckets):
+    from rivulet.operators.alerts import rising_alerts
+    # Made-up readings: first readings at, below and above the initial value 20.
+    rows = [(1, "a", 100, 20.0), (2, "b", 101, 19.0), (3, "c", 102, 25.0), (4, "a", 103, 21.0),
+            (5, "b", 104, 18.0), (6, "c", 130, 26.0), (7, "a", 131, 22.0), (8, "b", 132, 30.0)]
+    frame = pd.DataFrame(rows, columns=["seq", "id", "ts", "temperature"])
+    if buckets:
+        spark.conf.set("spark.rivulet.scan.rowsPerBucket", buckets)
+    try:
+        df = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, temperature double")
+        for initial in (None, 20.0):
+            got = collections.Counter((r.id, r.armed_at, r.fired_at)
+                                      for r in rising_alerts(df, 10, 2, initial=initial).collect())
+            want = simulate_rising(frame, initial=-math.inf if initial is None else initial)
+            assert got == want
+        assert ("a", 100, 110) not in simulate_rising(frame, initial=20.0)
+    finally:
+        spark.conf.unset("spark.rivulet.scan.rowsPerBucket")
