@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.plans.lineage import checkpoint_dir
+from rivulet.session import run_dir
 
 # Words are runs of anything but these ASCII blanks.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -21,9 +21,11 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def text_key(text: Column) -> Column:
-    """A 128-bit key of a text (null counts as empty), for joining results back to equal texts."""
-    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Like ``cut``, as a compressed table in the shared folder, for wide or repetitive rows."""
+    path = run_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def parallelism(spark: SparkSession) -> int:

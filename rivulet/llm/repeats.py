@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import cut, parallelism, table
+from rivulet.llm.common import cut, parallelism, stored, table
 
 LENGTH, GRAM = 200, 64
 MOST_PIECES = 1024
@@ -149,7 +149,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     found = texts.select("text", "row").mapInPandas(anchored, "row bigint, gram bigint, piece bigint, at bigint")
     again = cut(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select(F.col("gram").alias("again")))
-    found = cut(found.join(again, F.col("gram") == F.col("again"), "left_semi"))
+    found = stored(found.join(again, F.col("gram") == F.col("again"), "left_semi"), "anchors")
 
     pieces = cut(found.groupBy("gram", "piece").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("place")))
     kinds = cut(pieces.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").withColumnRenamed("gram", "of"))
@@ -164,8 +164,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 before, piece = around(octets, w["at"], length, gram)
                 yield w["gram"], w["piece"], w["kinds"], before, piece
 
-    lined_up = cut(_per_text(texts.join(wanted, F.col("row") == F.col("own")).select("text", "wanted"), cut_out,
-                             "gram bigint, piece bigint, kinds bigint, before int, octets binary"))
+    lined_up = stored(_per_text(texts.join(wanted, F.col("row") == F.col("own")).select("text", "wanted"), cut_out,
+                                "gram bigint, piece bigint, kinds bigint, before int, octets binary"), "pieces")
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         symbols = np.full((len(cell), 2 * length - gram), 256, np.uint16)
@@ -182,15 +182,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
            .applyInPandas(compare, "gram bigint, piece bigint, low int, high int"))
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        digest = xxhash.xxh3_128_digest
         for batch in batches:
-            for own in batch.itertuples():
-                starts = np.arange(len(own.octets) - length + 1)
-                yield pd.DataFrame({"gram": own.gram, "piece": own.piece, "start": starts - own.before,
-                                    "string": [xxhash.xxh3_128_digest(own.octets[s:s + length]) for s in starts]})
-
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at:at + 500]
+                many = part["octets"].str.len().to_numpy() - length + 1
+                first = np.repeat(-part["before"].to_numpy(), many)
+                start = first + np.concatenate([np.arange(n) for n in many])
+                yield pd.DataFrame({
+                    "gram": np.repeat(part["gram"].to_numpy(), many), "piece": np.repeat(part["piece"].to_numpy(), many),
+                    "start": start, "string": [digest(o[s:s + length], length - b + s) for o, b, n in zip(
+                        part["octets"], part["before"], many, strict=True) for s in range(n)]})
+
+    # The digest is seeded with the start, so that only strings at the same column are equal.
     each = lined_up.where(F.col("kinds") > MOST_PIECES).mapInPandas(strings, "gram bigint, piece bigint, start int, string binary")
-    twice = cut(each.groupBy("string", "start").agg(F.count("*").alias("n")).where("n > 1").toDF("known", "known_start", "n"))
-    many = (each.join(twice, (F.col("string") == F.col("known")) & (F.col("start") == F.col("known_start")))
+    twice = cut(each.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select(F.col("string").alias("known")))
+    many = (each.join(twice, F.col("string") == F.col("known"), "left_semi")
             .select("gram", "piece", F.col("start").alias("low"), (F.col("start") + length).alias("high")))
 
     covered = cut(whole.union(few).union(many).groupBy("gram", "piece").agg(F.min("low").alias("low"), F.max("high").alias("high"))
