@@ -35,13 +35,18 @@ BASE = 0x9E3779B97F4A7C15 | 1
 LOW = np.uint64(0xFFFFFF)
 
 
-def _powers(base: int) -> np.ndarray:
-    return np.cumprod(np.r_[np.uint64(1), np.full(CHUNK + 4096, base, np.uint64)])
+def _powers(base: int, size: int = CHUNK + 4096) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(size, base, np.uint64)])
 
 
 POWER, BACK = _powers(BASE), _powers(pow(BASE, -1, 2 ** 64))
 
 
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the rolling hash's base and of its inverse, for texts of ``size`` bytes."""
+    return (POWER, BACK) if size < POWER.size else (_powers(BASE, size), _powers(pow(BASE, -1, 2 ** 64), size))
+
+
 def anchors(octets: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the anchors of a text: the smallest gram of every ``length`` bytes, the last among equals."""
     places, hashes = [], []
