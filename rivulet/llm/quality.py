@@ -84,11 +84,13 @@ class Model:
 
 
 def learn(weights: np.ndarray, labels: np.ndarray) -> Model:
-    """Latent vectors of the sample, by a randomized truncated SVD with a fixed seed."""
+    """Latent vectors of the sample, by a randomized truncated SVD with a fixed seed. Overwrites ``weights``."""
     if not labels.size:
         return Model(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels)
     idf = np.minimum(np.log((len(weights) + 1) / ((weights > 0).sum(0) + 1)) + 0.1, 4).astype(np.float32)
-    rows = unit(weights * idf)
+    weights *= idf
+    weights /= np.maximum(np.sqrt(np.einsum("ij,ij->i", weights, weights))[:, None], 1e-9)
+    rows = weights
     rank = min(RANK, *rows.shape)
     basis = rows.T @ (rows @ np.random.default_rng(0).normal(size=(TERMS, rank + 16)).astype(np.float32))
     for _ in range(3):
@@ -106,12 +108,17 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", sample_r
 
     @F.pandas_udf("binary")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([terms(t).tobytes() for t in texts])
+        return pd.Series([terms(t).astype(np.float16).tobytes() for t in texts])
 
     # ``chosen`` has at most ``sample_rows`` rows, and each text comes back as a vector of fixed size.
     found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
              .select("doc_id", "_label", of("text").alias("terms")).orderBy("doc_id", "terms").limit(sample_rows).collect())
-    return learn(np.array([np.frombuffer(r["terms"], np.float32) for r in found]), np.array([r["_label"] for r in found]))
+    weights = np.zeros((len(found), TERMS), np.float32)
+    for row, r in zip(weights, found, strict=True):
+        row[:] = np.frombuffer(r["terms"], np.float16)
+    known = np.array([r["_label"] for r in found])
+    del found
+    return learn(weights, known)
 
 
 def score(spark: SparkSession, model: Model, text: Column) -> Column:
