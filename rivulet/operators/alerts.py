@@ -223,7 +223,10 @@ def event_time_timers(readings: DataFrame, delay: int = 10, bound: int = 2, dele
         delete = nxt.where("_deleted").select(F.lit("delete").alias("kind"), F.col("_next.seq").alias("seq"), key,
                                               F.timestamp_seconds("_timer").alias("timer_time"),
                                               F.lit(None).cast("bigint").alias("trigger_seq"))
-        survivors = nxt.where(~F.col("_deleted"))
+        # A timer is one per (key, time): it is gone if it was deleted after it was last registered.
+        survivors = (nxt.groupBy(key, "_timer").agg(F.max(order).alias("_set"),
+                                                    F.max(F.when(F.col("_deleted"), F.col("_next.seq"))).alias("_unset"))
+                     .where(F.col("_unset").isNull() | (F.col("_set") > F.col("_unset"))))
     else:
         delete = None
         survivors = regs

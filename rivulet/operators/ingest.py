@@ -164,7 +164,7 @@ def csv_table_violations(lines: DataFrame, text_col: str = "value") -> DataFrame
     """
     fields = split_all(F.col(text_col), ",")
     good = ((F.size(fields) == 3) & is_long_text(field(fields, 1))
-            & is_decimal_text(field(fields, 2), allow_nan=True))
+            & is_decimal_text(field(fields, 2), allow_nan=False))
     blank = F.trim(F.col(text_col)) == ""
     return lines.where(~blank & ~F.coalesce(good, F.lit(False)))
 

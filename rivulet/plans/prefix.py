@@ -29,7 +29,7 @@ the cluster has cores, so it never runs in a single task; its carry table
 Only associative aggregates fit this scheme: count, sum, max, min and the
 first or last non-null value in order. ``max``/``min`` accept structs, which
 gives arg-max style results (the struct's later fields break ties).
-Keys must be non-null.
+A null key is a key like any other.
 """
 
 from __future__ import annotations
@@ -214,20 +214,24 @@ def running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
     else:
         staged = df.withColumn("_bucket", bucket)
         split = staged
-    in_spec = Window.partitionBy(*keys, "_bucket").orderBy(*sort)
+    # All keys as one struct, which is never null: the window, the totals and the join below then share one
+    # partitioning, and the rows are shuffled once.
+    key = ["_key"] if keys else []
+    if keys:
+        staged, split = (part.withColumn("_key", F.struct(*keys)) for part in (staged, split))
+    in_spec = Window.partitionBy(*key, "_bucket").orderBy(*sort)
     within = staged.select("*", *[_within(s, in_spec).alias(f"_w_{s.name}") for s in scans])
 
     order_key = F.struct(*[F.col(c) for c in order])
-    totals = split.groupBy(*keys, "_bucket").agg(
+    totals = split.groupBy(*key, "_bucket").agg(
         *[_total(s, order_key, descending).alias(f"_t_{s.name}") for s in scans])
     b_sort = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    c_spec = Window.partitionBy(*keys).orderBy(b_sort) if keys else Window.orderBy(b_sort)
+    c_spec = Window.partitionBy(*key).orderBy(b_sort) if keys else Window.orderBy(b_sort)
     carry = totals.select(
-        *[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)],
-        F.col("_bucket").alias("_k_bucket"),
+        *[F.col(k).alias("_k_key") for k in key], F.col("_bucket").alias("_k_bucket"),
         *[_carry(s, F.col(f"_t_{s.name}"), c_spec).alias(f"_c_{s.name}") for s in scans])
 
-    cond = [within[k].eqNullSafe(carry[f"_k_{i}"]) for i, k in enumerate(keys)]
+    cond = [within[k] == carry["_k_key"] for k in key]
     cond.append(within["_bucket"] == carry["_k_bucket"])
     # Without keys the carry has exactly one row per bucket, a bound fixed by
     # the plan, so it is broadcast; keyed carries are joined by shuffle.

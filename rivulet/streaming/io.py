@@ -93,12 +93,18 @@ def start_console(rows: DataFrame, label: str | None = None, mode: str = "append
     return (_trigger(writer, trigger) if trigger else writer).start()
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 600.0) -> None:
-    """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
+def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish and surface its failure, if any.
+
+    There is no time limit by default. If a given one passes, the query is
+    stopped and ``TimeoutError`` raised: what it wrote so far is not its result.
+    """
     try:
-        query.awaitTermination(timeout_s)
+        ended = query.awaitTermination(timeout_s) if timeout_s is not None else query.awaitTermination() or True
     finally:
         if query.isActive:
             query.stop()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
+    if not ended:
+        raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
