@@ -118,7 +118,9 @@ def line_sets(texts: DataFrame, shingle: int) -> DataFrame:
 
 def repeated_keys(lines: DataFrame, least: float) -> DataFrame:
     """(key,) of lines, given as ``line_sets``, that are similar to an earlier line that is kept."""
-    sets = lines.groupBy("key").agg(F.min(F.struct("late", "id", "line_no")).alias("place"), F.first("grams").alias("grams"))
+    # Read twice below: for the prefixes and for the whole sets of lines that share one.
+    sets = stored(lines.groupBy("key").agg(F.min(F.struct("late", "id", "line_no")).alias("place"),
+                                           F.first("grams").alias("grams")), "line-sets")
     prefix = F.size("grams") - F.ceil(F.size("grams") * F.lit(least)).cast("int") + 1
     marks = sets.select("key", F.posexplode_outer(F.slice("grams", 1, prefix)).alias("at", "gram"))
     shared = marks.select("*", F.count("*").over(Window.partitionBy("gram")).alias("n")).where("n > 1")
