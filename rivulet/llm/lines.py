@@ -17,103 +17,116 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import cut, stored, table
-from rivulet.llm.repeats import powers
+from rivulet.llm.repeats import CHUNK, powers
 
 SHINGLE, LEAST = 5, 0.8
+# Shingles are classed by the upper 18 bits of their hashes; 14 lower bits tell those of one class apart.
 CLASSES = 1 << 18
+REST, LOW_BITS = np.uint64(46), np.uint64(14)
 HEAD_ROUNDS = 2
 
 
-def line_shingles(text: str, shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(line, key) of each line of at least ``shingle`` words, and (line, hash) of each of its shingles.
+def hashed(sums: np.ndarray, low: np.ndarray, high: np.ndarray, back: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches from ``low`` to ``high``, from running sums: a long stretch costs no more than a short one."""
+    value = (sums[high] - sums[low]) * back[low]
+    value ^= value >> np.uint64(29)
+    value *= np.uint64(0xBF58476D1CE4E5B9)
+    return value ^ value >> np.uint64(32)
 
-    All hashes come from running sums over the text, so a shingle costs the same however long it is.
+
+def shingled(texts: list[bytes], shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, line_no, key) of each line of at least ``shingle`` words, and (line, hash) of each of its shingles.
+
+    ``key`` stands for the line's words in order; ``line`` counts the lines returned.
     """
-    lines = text.encode("utf-8", "surrogatepass").split(b"\n")
-    octets = np.frombuffer(b"\n".join([b" ".join(x.split()) for x in lines]) + b"\n", np.uint8)
-    ends = np.flatnonzero((octets == 32) | (octets == 10))
-    starts = np.zeros_like(ends)
-    starts[1:] = ends[:-1] + 1
-    line = np.zeros_like(ends)
-    np.cumsum(octets[ends[:-1]] == 10, out=line[1:])
-    real = ends > starts  # not the missing word of an empty line
-    starts, ends, line = starts[real], ends[real], line[real]
+    octets = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+    blank = (octets == 32) | ((octets >= 9) & (octets <= 13))
+    edges = np.flatnonzero(np.diff(blank, prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    breaks = np.flatnonzero(octets == 10)
+    line = np.searchsorted(breaks, starts)
     power, back = powers(octets.size)
     sums = np.zeros(octets.size + 1, np.uint64)
-    np.cumsum((octets.astype(np.uint64) + np.uint64(1)) * power[:octets.size], out=sums[1:])
-
-    def hashed(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        value = (sums[high] - sums[low]) * back[low]
-        value ^= value >> np.uint64(29)
-        value *= np.uint64(0xBF58476D1CE4E5B9)
-        return (value ^ value >> np.uint64(32)).view(np.int64)
-
-    whole = np.flatnonzero(line[shingle - 1:] == line[:line.size - shingle + 1]) if line.size >= shingle else np.zeros(0, np.int64)
-    owner = line[whole]
-    first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if owner.size else owner
-    last = np.r_[first[1:], owner.size] - 1 if owner.size else owner
-    return (owner[first], hashed(starts[whole[first]], ends[whole[last] + shingle - 1]),
-            owner, hashed(starts[whole], ends[whole + shingle - 1]))
+    np.cumsum((octets + np.uint64(1)) * power[:octets.size], out=sums[1:])
+    words = np.zeros(starts.size + 1, np.uint64)
+    np.cumsum(hashed(sums, starts, ends, back) * power[:starts.size], out=words[1:])
+
+    full = np.flatnonzero(line[shingle - 1:] == line[:max(line.size - shingle + 1, 0)])
+    new = np.diff(line[full], prepend=-1) != 0
+    first = full[new]
+    owner = np.cumsum(new) - 1
+    last = full[np.r_[np.flatnonzero(new)[1:], full.size] - 1] if full.size else full
+    begins = np.cumsum([0] + [len(t) + 1 for t in texts])
+    text = np.searchsorted(begins, starts[first], side="right") - 1
+    line_no = line[first] - np.searchsorted(breaks, begins[text])
+    return text, line_no, hashed(words, first, last + shingle, back).view(np.int64), owner, hashed(words, full, full + shingle, back)
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Rows and their texts, about ``CHUNK`` bytes at a time; a longer text comes alone or last."""
+    for batch in batches:
+        texts, at, size = batch.column("text").cast(pa.binary()).to_pylist(), 0, 0
+        for i, text in enumerate(texts):
+            size += len(text) + 1
+            if size >= CHUNK or i == len(texts) - 1:
+                yield batch.slice(at, i + 1 - at), texts[at:i + 1]
+                at, size = i + 1, 0
 
 
 def line_keys(texts: DataFrame, shingle: int) -> DataFrame:
-    """(id, mark, line_no, key) of the lines that take part; ``key`` stands for a line's words in order."""
-    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [line_shingles(t, shingle)[:2] for t in batch["text"]]
-            many = [n.size for n, _ in found]
-            if sum(many):
-                yield pd.DataFrame({"late": np.repeat(batch["late"].to_numpy(), many), "id": np.repeat(batch["id"].to_numpy(), many),
-                                    "mark": np.repeat(batch["mark"].to_numpy(), many), "line_no": np.concatenate([n for n, _ in found]),
-                                    "key": np.concatenate([k for _, k in found])})
+    """(late, id, mark, line_no, key) of the lines that take part; ``key`` stands for a line's words in order."""
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, own in chunks(batches):
+            text, line_no, key, _, _ = shingled(own, shingle)
+            yield pa.RecordBatch.from_arrays([*[rows.column(c).take(pa.array(text)) for c in ("late", "id", "mark")],
+                                              pa.array(line_no, pa.int32()), pa.array(key)], ["late", "id", "mark", "line_no", "key"])
 
-    return (texts.mapInPandas(keyed, "late boolean, id bigint, mark bigint, line_no int, key bigint"))
+    return texts.mapInArrow(keyed, "late boolean, id bigint, mark bigint, line_no int, key bigint")
 
 
 def rarity(texts: DataFrame, shingle: int) -> np.ndarray:
-    """The frequency of each of ``CLASSES`` hash classes of shingles."""
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The place of each of ``CLASSES`` hash classes of shingles in the order from rare to common."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES, np.int64)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                grams = [line_shingles(t, shingle)[3] for t in batch["text"].iloc[at:at + 500]]
-                total += np.bincount(np.concatenate(grams) & (CLASSES - 1), minlength=CLASSES)
-        yield pd.DataFrame({"class": np.flatnonzero(total), "n": total[total > 0]})
+        for _, own in chunks(batches):
+            total += np.bincount((shingled(own, shingle)[4] >> REST).astype(np.int64), minlength=CLASSES)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["class", "n"])
 
-    sums = (texts.select("text").mapInPandas(counted, "class int, n bigint").groupBy("class").agg(F.sum("n").alias("n")).toPandas())  # at most ``CLASSES`` rows
+    sums = (texts.select("text").mapInArrow(counted, "class int, n bigint").groupBy("class").agg(F.sum("n").alias("n"))
+            .toPandas())  # at most ``CLASSES`` rows
     counts = np.zeros(CLASSES, np.int64)
     counts[sums["class"].to_numpy()] = sums["n"].to_numpy()
-    return counts
+    place = np.empty(CLASSES, np.uint64)
+    place[np.argsort(counts, kind="stable")] = np.arange(CLASSES, dtype=np.uint64)
+    return place
 
 
 def line_sets(texts: DataFrame, shingle: int) -> DataFrame:
-    """(late, id, line_no, key, grams): each line's distinct shingles as 32-bit hashes, rare ones first."""
-    level = texts.sparkSession.sparkContext.broadcast(rarity(texts, shingle))
-
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = []
-                for own in batch.iloc[at:at + 500].itertuples():
-                    lines, keys, owner, grams = line_shingles(own.text, shingle)
-                    if not lines.size:
-                        continue
-                    low = (grams >> 32).astype(np.int32)
-                    order = np.lexsort((low, level.value[grams & (CLASSES - 1)], owner))
-                    owner, low = owner[order], low[order]
-                    new = np.r_[True, (owner[1:] != owner[:-1]) | (low[1:] != low[:-1])]
-                    owner, low = owner[new], low[new]
-                    rows += [(own.late, own.id, n, k, g) for n, k, g in zip(
-                        lines.tolist(), keys.tolist(), np.split(low, np.searchsorted(owner, lines[1:])), strict=True)]
-                if rows:
-                    yield pd.DataFrame(rows, columns=["late", "id", "line_no", "key", "grams"])
-
-    return texts.mapInPandas(sets, "late boolean, id bigint, line_no int, key bigint, grams array<int>")
+    """(late, id, line_no, key, grams): each line's distinct shingles as 32-bit numbers, rare ones first.
+
+    A number's upper bits are the place of the shingle's class by rarity, so numbers sort by rarity.
+    """
+    place = texts.sparkSession.sparkContext.broadcast(rarity(texts, shingle))
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, own in chunks(batches):
+            text, line_no, key, owner, grams = shingled(own, shingle)
+            number = place.value[(grams >> REST).astype(np.int64)] << LOW_BITS | grams & np.uint64((1 << int(LOW_BITS)) - 1)
+            both = np.sort(owner.astype(np.uint64) << np.uint64(32) | number)
+            both = both[np.diff(both, prepend=~both[:1]) != 0]
+            ends = np.searchsorted(both, np.arange(key.size + 1, dtype=np.uint64) << np.uint64(32))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(both.astype(np.uint32).view(np.int32)))
+            yield pa.RecordBatch.from_arrays([*[rows.column(c).take(pa.array(text)) for c in ("late", "id")],
+                                              pa.array(line_no, pa.int32()), pa.array(key), lists],
+                                             ["late", "id", "line_no", "key", "grams"])
+
+    return texts.mapInArrow(sets, "late boolean, id bigint, line_no int, key bigint, grams array<int>")
 
 
 def repeated_keys(lines: DataFrame, least: float) -> DataFrame:
