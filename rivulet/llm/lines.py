@@ -22,13 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import cut, stored, table
-from rivulet.llm.repeats import CHUNK, powers
+from rivulet.llm.repeats import powers
 
 SHINGLE, LEAST = 5, 0.8
 # Shingles are classed by the upper 18 bits of their hashes; 14 lower bits tell those of one class apart.
 CLASSES = 1 << 18
 REST, LOW_BITS = np.uint64(46), np.uint64(14)
 HEAD_ROUNDS = 2
+CHUNK = 1 << 18
 
 
 def hashed(sums: np.ndarray, low: np.ndarray, high: np.ndarray, back: np.ndarray) -> np.ndarray:
@@ -99,7 +100,7 @@ def rarity(texts: DataFrame, shingle: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["class", "n"])
 
     sums = (texts.select("text").mapInArrow(counted, "class int, n bigint").groupBy("class").agg(F.sum("n").alias("n"))
-            .toPandas())  # at most ``CLASSES`` rows
+            .toArrow())  # at most ``CLASSES`` rows
     counts = np.zeros(CLASSES, np.int64)
     counts[sums["class"].to_numpy()] = sums["n"].to_numpy()
     place = np.empty(CLASSES, np.uint64)
