@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators import aggregates, rolling, routing, udx, windows
+from rivulet.operators import aggregates, journeys, rolling, routing, udx, windows
 from rivulet.sources.tables import read_table
 
 
@@ -93,6 +93,16 @@ def monitor_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.monitor_hourly_traffic(cars(spark, folder))
 
 
+def cloned_plate_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Plates seen at two cameras within 10 seconds, which one car cannot do."""
+    return journeys.cloned_plates(cars(spark, folder), 10)
+
+
+def monitor_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """From which camera to which cars drive next, how many, how long and with what share."""
+    return journeys.monitor_flow(cars(spark, folder))
+
+
 # Each job's result stated in SQL (DuckDB, over the tables registered as views by name).
 
 CAR_ROLLING_MAX_SQL = """
@@ -200,7 +210,29 @@ SELECT monitor_id, hour, count(*)::BIGINT AS passes,
 FROM timed GROUP BY monitor_id, hour
 """
 
+_DATED_PASSES = """
+WITH passes AS (
+  SELECT DISTINCT car_id, monitor_id, try_strptime(time_str, '%Y-%m-%d %H:%M:%S') AS t FROM car_passes
+  WHERE car_id <> '00000000' AND regexp_full_match(time_str, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+    AND try_strptime(time_str, '%Y-%m-%d %H:%M:%S') IS NOT NULL)"""
+
+CLONED_PLATES_SQL = f"""{_DATED_PASSES}
+SELECT a.car_id, a.monitor_id AS first_monitor, a.t AS first_time, b.monitor_id AS second_monitor, b.t AS second_time
+FROM passes a JOIN passes b ON a.car_id = b.car_id AND a.monitor_id <> b.monitor_id
+ AND (b.t > a.t OR b.t = a.t AND b.monitor_id > a.monitor_id) AND b.t <= a.t + INTERVAL 10 SECOND
+"""
+
+MONITOR_FLOW_SQL = f"""{_DATED_PASSES}, moves AS (
+  SELECT * FROM (SELECT car_id, monitor_id AS a, t, lead(monitor_id) OVER w AS b, lead(t) OVER w AS t2
+                 FROM passes WINDOW w AS (PARTITION BY car_id ORDER BY t, monitor_id)) WHERE a <> b)
+SELECT a AS from_monitor, b AS to_monitor, count(*) AS moves, count(DISTINCT car_id) AS cars,
+       avg(epoch(t2) - epoch(t)) AS avg_seconds, count(*) / sum(count(*)) OVER (PARTITION BY a) AS share
+FROM moves GROUP BY a, b
+"""
+
 SQL = {
+    "cloned_plate_alert": CLONED_PLATES_SQL,
+    "monitor_flow": MONITOR_FLOW_SQL,
     "car_rolling_max": CAR_ROLLING_MAX_SQL,
     "car_rolling_max_by": CAR_ROLLING_MAX_BY_SQL,
     "car_rolling_reduce": CAR_ROLLING_REDUCE_SQL,

@@ -44,9 +44,10 @@ def sensor_lines(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.parse_sensor_lines(read_table(spark, folder, "sensor_log"))
 
 
-def sensor_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed readings from raw sensor lines; ``sensor_line_quarantine`` holds the rest."""
-    return ingest.accepted(sensor_lines(spark, folder), ["id", "ts", "temperature"])
+def sensor_line_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed readings from raw sensor lines, written below ``out`` beside the rejected lines."""
+    kept = files.both_sides(sensor_lines(spark, folder), out or run_dir(spark, "sensor_line_ingest"))
+    return ingest.accepted(kept, ["id", "ts", "temperature"])
 
 
 def sensor_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,11 +66,11 @@ def sensor_csv_table(spark: SparkSession, folder: str, view: str = "sensor_csv")
     return spark.table(view)
 
 
-def sensor_csv_filter_export(spark: SparkSession, folder: str) -> DataFrame:
-    """sensor_6's valid readings appended as headerless CSV to an output folder, read back."""
-    rows = ingest.accepted(sensor_lines(spark, folder), ["id", "ts", "temperature"])
-    picked = rows.where(F.col("id") == "sensor_6").select("id", "temperature")
-    out = run_dir(spark, "sensor_csv_export")
+def sensor_csv_filter_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """sensor_6's valid readings appended as headerless CSV to the folder ``out``, read back; all lines are kept by side."""
+    rows = files.both_sides(sensor_lines(spark, folder), run_dir(spark, "sensor_csv_export_lines"))
+    picked = ingest.accepted(rows, ["id", "temperature"]).where(F.col("id") == "sensor_6")
+    out = out or run_dir(spark, "sensor_csv_export")
     files.append_csv(picked, out)
     return spark.read.schema("id string, temperature double").csv(out)
 
@@ -89,10 +90,11 @@ def sensor_log_tumble_job(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select(F.lit(True).alias("is_add"), "id", "cnt", "avg_temp", "window_end")
 
 
-def raw_traffic_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Camera export lines reduced to tab-separated (monitor, car, time, speed) messages."""
+def raw_traffic_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Camera export lines reduced to tab-separated messages, written below ``out`` beside the rejected lines."""
     parsed = ingest.parse_camera_export(read_table(spark, folder, "camera_export"))
-    return parsed.where("valid").select(F.col("message").alias("value"))
+    kept = files.both_sides(parsed, out or run_dir(spark, "raw_traffic_ingest"))
+    return kept.where("valid").select(F.col("message").alias("value"))
 
 
 def raw_traffic_quarantine(spark: SparkSession, folder: str) -> DataFrame:

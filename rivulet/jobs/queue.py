@@ -11,6 +11,8 @@ from rivulet.operators import ingest, windows
 from rivulet.plans.prefix import Scan, running
 from rivulet.sinks import queue as queue_sink
 from rivulet.sinks import upserts
+from rivulet.session import run_dir
+from rivulet.sinks.files import both_sides
 from rivulet.sources import queue
 from rivulet.sources.tables import read_table
 
@@ -40,11 +42,14 @@ def traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.parse_sensor_messages(queue.on_topics(records(spark, folder), ["sensor"]))
+    """Parsed records of the sensor topic; accepted and rejected ones stay in the shared folder, each by themselves."""
+    parsed = ingest.parse_sensor_messages(queue.on_topics(records(spark, folder), ["sensor"]))
+    return both_sides(parsed, run_dir(spark, "sensor_messages"))
 
 
-def car_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.accepted(traffic(spark, folder),
+def car_line_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed car messages of the traffic topic, written below ``out`` beside the rejected records."""
+    return ingest.accepted(both_sides(traffic(spark, folder), out or run_dir(spark, "car_line_ingest")),
                            ["monitor_id", "car_id", "time_str", "speed", "partition", "offset"])
 
 

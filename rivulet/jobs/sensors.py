@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.jobs.sqlparts import WATERMARK_CTE, seconds_ts, tumble_end
-from rivulet.operators import aggregates, alerts, lateness, rolling, routing, udx, windows
+from rivulet.functions.text import is_valid_utf8
+from rivulet.operators import aggregates, alerts, ingest, lateness, rolling, routing, udx, windows
+from rivulet.session import run_dir
+from rivulet.sinks.files import both_sides
+from rivulet.sources.queue import on_topics
 from rivulet.sources.tables import read_table
+from rivulet.streaming import carried
+from rivulet.streaming.io import read_table_stream
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,11 +45,6 @@ def global_running_count(spark: SparkSession, folder: str) -> DataFrame:
     return rolling.global_running_count(readings(spark, folder))
 
 
-def shard_running_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Running count per parallel shard (three shards)."""
-    return rolling.shard_running_count(readings(spark, folder), shards=3)
-
-
 def sensor_running_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of readings per sensor in arrival order."""
     return rolling.running_count(readings(spark, folder).select("seq", "id"), ["id"]).select("seq", "id", "cnt")
@@ -66,10 +67,10 @@ def sensor_named_view_query(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql("SELECT * FROM sensor_view")
 
 
-def temperature_side_output(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings tagged ``main`` (above 30) or ``lowTemp`` (the rest)."""
-    r = readings(spark, folder).select("seq", "id", "ts", "temperature")
-    return routing.side_output(r, 30.0)
+def temperature_side_output(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Readings tagged ``main`` (above 30) or ``lowTemp`` (the rest), each written to its own folder below ``out``."""
+    tagged = routing.side_output(readings(spark, folder).select("seq", "id", "ts", "temperature"), 30.0)
+    return both_sides(tagged, out or run_dir(spark, "temperature_side_output"), "output").select(tagged.columns)
 
 
 def sensor_event_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +89,28 @@ def sensor_window_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_tumble_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """10 s tumbling count and mean with a 2 s watermark, late rows dropped, each window once."""
-    return lateness.tumble_dropping_late(readings(spark, folder), size=10, bound=2)
+    """10 s tumbling count and mean of a stream with a 2 s watermark, late rows dropped, each window appended once."""
+    return carried.closed_windows(read_table_stream(spark, folder, "readings"), run_dir(spark, "sensor_tumble_stream"))
+
+
+def sensor_over_rows_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Moving count and mean over three readings of a stream, in event-time order, each row appended once."""
+    return carried.moving_rows(read_table_stream(spark, folder, "readings"), run_dir(spark, "sensor_over_rows_stream"))
+
+
+def sensor_coldest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Coldest reading per sensor and 15 s of a stream, corrected for 60 s; later readings as kind ``late``."""
+    return carried.coldest_readings(read_table_stream(spark, folder, "readings"), run_dir(spark, "sensor_coldest_stream"))
+
+
+def sensor_hourly_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Sensors' hours over the typed table, the raw log and the queue, each reading once; rejects stay below ``out``."""
+    messages = on_topics(read_table(spark, folder, "frames"), ["sensor"]).select(
+        F.when(is_valid_utf8(F.col("value")), F.col("value").cast("string")).alias("value"), F.col("value").alias("raw"))
+    log = read_table(spark, folder, "sensor_log").select("value", F.col("value").cast("binary").alias("raw"))
+    parsed = both_sides(ingest.parse_epoch_lines(log.unionByName(messages)), out or run_dir(spark, "sensor_hourly_report"))
+    columns = ["id", "ts", "temperature"]
+    return aggregates.hourly_temperatures(readings(spark, folder).select(columns).unionByName(ingest.accepted(parsed, columns)))
 
 
 def sensor_tumble_count_avg(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,6 +260,24 @@ SELECT id, {seconds_ts('e')} AS window_end, rank::INTEGER AS rank, temperature A
 ) WHERE rank <= 2
 """
 
+MOVING_ROWS_SQL = f"""
+WITH {WATERMARK_CTE}
+SELECT seq, id, ts, count(*) OVER w AS cnt, avg(temperature) OVER w AS avg_temp
+FROM watermarked WHERE wm_s IS NULL OR ts > wm_s
+WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+CORRECTED_COLDEST_SQL = f"""
+WITH {WATERMARK_CTE}, judged AS (
+  SELECT CASE WHEN wm_s >= {tumble_end('ts', 15)} + 60 THEN 'late' ELSE 'window' END AS kind, id,
+         {tumble_end('ts', 15)} AS e, seq, ts, temperature FROM watermarked)
+SELECT kind, id, {seconds_ts('e')} AS window_end, seq, ts, temperature FROM judged WHERE kind = 'late'
+UNION ALL
+SELECT kind, id, {seconds_ts('e')}, seq, ts, temperature FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, e ORDER BY temperature, seq) AS rn FROM judged
+  WHERE kind = 'window' AND temperature IS NOT NULL AND NOT isnan(temperature)) WHERE rn = 1
+"""
+
 OVER_ROWS_SQL = """
 SELECT seq, id, ts, count(*) OVER w AS cnt, avg(temperature) OVER w AS avg_temp
 FROM readings
@@ -271,6 +310,8 @@ SQL = {
     "sensor_window_min": WINDOW_MIN_SQL,
     "sensor_window_top2": WINDOW_TOP2_SQL,
     "sensor_over_rows": OVER_ROWS_SQL,
+    "sensor_over_rows_stream": MOVING_ROWS_SQL,
+    "sensor_coldest_stream": CORRECTED_COLDEST_SQL,
     "sensor_count_resume": SENSOR_COUNT_AVG_SQL,
     "keyed_timer_echo": TIMER_ECHO_SQL,
 }

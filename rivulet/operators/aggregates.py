@@ -60,6 +60,16 @@ def top_n_single_slot(df: DataFrame, keys: list[str], value: str = "temperature"
     return df.groupBy(*keys).agg(F.greatest(F.lit(floor), F.max(value)).alias("temp"))
 
 
+def hourly_temperatures(readings: DataFrame) -> DataFrame:
+    """Per id and UTC hour: distinct readings, those without a temperature, and the lowest, mean and highest one."""
+    real = F.when(~F.isnan("temperature"), F.col("temperature")).alias("temperature")
+    hour = F.timestamp_seconds(F.floor(F.col("ts") / 3600) * 3600).alias("hour_start")
+    return (readings.where(F.col("ts").isNotNull()).select("id", "ts", real).distinct().groupBy("id", hour)
+            .agg(F.count("*").alias("cnt"), F.count(F.when(F.col("temperature").isNull(), 1)).alias("missing"),
+                 F.min("temperature").alias("min_temp"), F.avg("temperature").alias("avg_temp"),
+                 F.max("temperature").alias("max_temp")))
+
+
 # Plate text a camera records when it could not read the plate.
 UNREAD_PLATE = "00000000"
 # Pass-time text once '/' date separators and a trailing '.0' are normalized away.

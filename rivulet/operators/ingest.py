@@ -62,6 +62,13 @@ def parse_sensor_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
     ])
 
 
+def parse_epoch_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
+    """``parse_sensor_lines`` whose ts is also one to ten digits: epoch seconds, not milliseconds or a negative number."""
+    parsed = parse_sensor_lines(lines, text_col)
+    in_seconds = F.coalesce(F.split(text_col, ",")[1].rlike(r"\A[0-9]{1,10}\z"), F.lit(False))
+    return parsed.withColumn("valid", F.col("valid") & in_seconds)
+
+
 def parse_car_messages(records: DataFrame) -> DataFrame:
     """Queue records whose value is ``monitor<TAB>car<TAB>time<TAB>speed`` in UTF-8.
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import split_fields
-from rivulet.plans.prefix import Scan, running
+from rivulet.plans.lineage import cut_if_large
+from rivulet.plans.prefix import Scan, plan_buckets, running
 
 
 def rolling_max(cars: DataFrame, key: str = "car_id", order: str = "seq") -> DataFrame:
@@ -58,24 +59,6 @@ def global_running_count(df: DataFrame, order: str = "seq") -> DataFrame:
     return running_count(df, [], order).select(order, "cnt")
 
 
-def shard_running_count(df: DataFrame, shards: int = 3, order: str = "seq") -> DataFrame:
-    """Running count kept per parallel shard, as a task-local counter would.
-
-    Rows go to ``shards`` shards by a hash of their arrival number, so the
-    assignment is stable across runs; each shard counts its own rows in
-    arrival order. ``restored_total`` sums the shards the way a restore from a
-    snapshot does.
-    """
-    tagged = df.select(order, F.pmod(F.xxhash64(F.col(order)), F.lit(shards)).cast("int").alias("shard"))
-    return running_count(tagged, ["shard"], order).select(order, "shard", "cnt")
-
-
-def restored_total(shard_counts: DataFrame) -> DataFrame:
-    """The count a job restored from a snapshot starts from: the sum of every shard's last count."""
-    return shard_counts.groupBy("shard").agg(F.max("cnt").alias("cnt")).agg(
-        F.coalesce(F.sum("cnt"), F.lit(0)).cast("bigint").alias("cnt"))
-
-
 def words(lines: DataFrame, text_col: str = "value", sep: str = " ") -> DataFrame:
     """One row per word (split at every ``sep``, trailing empty pieces dropped) with its 0-based position."""
     extra = [c for c in lines.columns if c != text_col]
@@ -94,22 +77,20 @@ def count_avg_changelog(readings: DataFrame, key: str = "id", order: str = "seq"
     After each row the sensor's result is (rows so far, mean of non-null
     temperatures so far). A sensor's first row adds its result; every later
     row retracts the previous result and then adds the new one. n rows over
-    k sensors give 2n - k changes, all from one pass over the running scan
-    (a retraction is emitted right before the addition it belongs to).
+    k sensors give 2n - k changes. A retraction is emitted right before the
+    addition that replaces it, and repeats the earlier addition exactly.
     """
     t = F.col("temperature")
-    out = running(readings, [key], [order], [
-        Scan("_cnt", "count"),
-        Scan("_sum", "sum", t),
-        Scan("_n", "count", t),
-        Scan("_sum_prev", "sum", t, inclusive=False),
-        Scan("_n_prev", "count", t, inclusive=False),
-    ])
-    add = F.struct(F.lit(True).alias("is_add"), F.col("_cnt").alias("cnt"),
-                   F.try_divide(F.col("_sum"), F.col("_n")).alias("avg_temp"))
-    retract = F.struct(F.lit(False).alias("is_add"), (F.col("_cnt") - 1).alias("cnt"),
-                       F.try_divide(F.col("_sum_prev"), F.col("_n_prev")).alias("avg_temp"))
-    changes = F.when(F.col("_cnt") > 1, F.array(retract, add)).otherwise(F.array(add))
+    plan = plan_buckets(readings, order)
+    sums = running(readings, [key], [order], [Scan("_cnt", "count"), Scan("_sum", "sum", t), Scan("_n", "count", t)],
+                   plan=plan)
+    # Results are fixed before they are looked up again: a sum made anew could differ in its last digits.
+    results = cut_if_large(sums.select(order, key, F.struct(
+        F.col("_cnt").alias("cnt"), F.try_divide("_sum", "_n").alias("avg_temp")).alias("_now")), plan)
+    out = running(results, [key], [order], [Scan("_before", "last", F.col("_now"), inclusive=False)], plan=plan)
+    add = F.struct(F.lit(True).alias("is_add"), "_now.cnt", "_now.avg_temp")
+    retract = F.struct(F.lit(False).alias("is_add"), "_before.cnt", "_before.avg_temp")
+    changes = F.when(F.col("_before").isNotNull(), F.array(retract, add)).otherwise(F.array(add))
     return out.select(order, key, F.explode(changes).alias("_c")).select(
         order, F.col("_c.is_add").alias("is_add"), key, F.col("_c.cnt").alias("cnt"),
         F.col("_c.avg_temp").alias("avg_temp"))

@@ -10,6 +10,15 @@ def append_csv(df: DataFrame, path: str) -> None:
     df.write.mode("append").option("header", "false").csv(path)
 
 
+def both_sides(tagged: DataFrame, path: str, flag: str = "valid") -> DataFrame:
+    """Write accepted and rejected rows in one pass, a folder for each value of ``flag``, and read them back.
+
+    A filter on ``flag`` then reads only its own folder.
+    """
+    tagged.write.mode("append").partitionBy(flag).parquet(path)
+    return tagged.sparkSession.read.schema(tagged.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a typed table as Parquet."""
     df.write.mode(mode).parquet(path)
