@@ -11,6 +11,10 @@ from rivulet.plans.prefix import HOT_KEYS_BROADCAST_LIMIT, Scan, plan_buckets, r
 from rivulet.plans.watermark import first_arrival_reaching, with_watermark_before
 
 
+# Longest run of a key's rows between two drops that is gathered in one array.
+SEGMENT_ROWS = 4096
+
+
 def jump_alerts(readings: DataFrame, threshold: float = 10.0, key: str = "id", order: str = "seq",
                 value: str = "temperature") -> DataFrame:
     """Rows whose value differs from the key's previous non-null value by at least ``threshold``.
@@ -43,8 +47,8 @@ def rising_alerts(readings: DataFrame, interval: int = 10, bound: int = 2, key:
     segment the state machine is folded natively with ``aggregate`` over the
     segment's rows; a deadline still armed at a segment's end fires if the
     next segment's first row sees a watermark at or past it, or if there is
-    no next segment. Segments longer than one scan bucket (at most rows /
-    bucket size of them) are never gathered: ``_long_segment_alerts`` follows
+    no next segment. Segments of more than ``SEGMENT_ROWS`` rows (or one scan
+    bucket, if that is smaller) are never gathered: ``_long_segment_alerts`` follows
     their chain of armings with joins instead.
     """
     base = readings.select(order, key, "ts", "temperature")
@@ -65,13 +69,17 @@ def rising_alerts(readings: DataFrame, interval: int = 10, bound: int = 2, key:
     seg = running(seg, [key], [order], [Scan("_next_drop_wm", "last", drop_wm, inclusive=False)],
                   descending=True, plan=plan)
 
-    if plan.buckets <= 1:
+    limit = min(plan.target, SEGMENT_ROWS)
+    if plan.rows <= limit:
         return _short_segment_alerts(seg, interval, key, order)
-    seg = cut_if_large(seg, plan)
+    checkpoint_dir(seg.sparkSession)
+    seg = seg.checkpoint(eager=True)
     long_segs = (seg.groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") > F.lit(plan.target))
+                 .where(F.col("_n") > F.lit(limit))
                  .select(F.col(key).alias("_lk"), F.col("_seg").alias("_ls"), F.lit(True).alias("_long")))
-    most_long = plan.rows // max(1, plan.target)
+    if long_segs.isEmpty():
+        return _short_segment_alerts(seg, interval, key, order)
+    most_long = plan.rows // limit
     marked = seg.join(F.broadcast(long_segs) if most_long <= HOT_KEYS_BROADCAST_LIMIT else long_segs,
                       seg[key].eqNullSafe(long_segs["_lk"]) & (seg["_seg"] == long_segs["_ls"]), "left")
     short = marked.where(F.col("_long").isNull()).select(*seg.columns)
