@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.jobs.sqlparts import WATERMARK_CTE, seconds_ts, tumble_end
+from rivulet.functions.hashing import register_scaled_hash
 from rivulet.functions.text import is_valid_utf8
 from rivulet.operators import aggregates, alerts, ingest, lateness, rolling, routing, udx, windows
 from rivulet.session import run_dir
@@ -31,7 +32,8 @@ def sensor_count_avg_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_udaf_avg(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean temperature per sensor through the (sum, count) user aggregate."""
+    """Mean temperature per sensor through the (sum, count) user aggregate, which SQL can call as ``mean_of``."""
+    udx.MeanAccumulator().register(spark)
     return udx.MeanAccumulator().aggregate(readings(spark, folder), ["id"], "temperature", "avg_temp")
 
 
@@ -57,7 +59,8 @@ def temperature_jump_alert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_select_where(spark: SparkSession, folder: str) -> DataFrame:
-    """(id, temperature) of sensor_1's readings."""
+    """(id, temperature) of sensor_1's readings, which SQL finds in the view ``sensor_readings``."""
+    readings(spark, folder).createOrReplaceTempView("sensor_readings")
     return routing.select_sensor(readings(spark, folder), "sensor_1")
 
 
@@ -135,11 +138,13 @@ def sensor_over_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_id_hash(spark: SparkSession, folder: str) -> DataFrame:
     """The id's 32-bit string hash times 23."""
+    register_scaled_hash(spark)
     return udx.with_id_hash(readings(spark, folder), 23)
 
 
 def sensor_lateral_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading joined with the pieces of its id split at underscores."""
+    udx.register_split_function(spark)
     return udx.lateral_split(readings(spark, folder))
 
 

@@ -41,28 +41,18 @@ def lateral_split(readings: DataFrame, key: str = "id", sep: str = "_") -> DataF
     return readings.select("seq", key, "ts", F.inline(split_pieces(F.col(key), sep)))
 
 
-def _utf16_units(s: str) -> int:
-    return len(s.encode("utf-16-le")) // 2
+SPLIT_FUNCTION_SQL = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS TABLE(word STRING, length INT)
+RETURN SELECT piece, CAST(octet_length(encode(piece, 'UTF-16BE')) / 2 AS INT)
+FROM (SELECT explode(CASE WHEN text = '' THEN array('')
+                          WHEN regexp_replace(text, r'_+\z', '') = '' THEN CAST(array() AS ARRAY<STRING>)
+                          ELSE split(regexp_replace(text, r'_+\z', ''), '_', -1) END) AS piece)
+"""
 
 
-def register_split_udtf(spark: SparkSession, name: str = "split_pieces", sep: str = "_") -> str:
+def register_split_function(spark: SparkSession, name: str = "split_pieces") -> str:
     """Register a table function ``name(text)`` yielding (word, length) rows for SQL ``LATERAL`` use."""
-    from pyspark.sql.functions import udtf
-
-    @udtf(returnType="word: string, length: int")
-    class SplitPieces:
-        def eval(self, text: str):
-            if text is None:
-                return
-            pieces = text.split(sep)
-            while pieces and pieces[-1] == "":
-                pieces.pop()
-            if text == "":
-                pieces = [""]
-            for p in pieces:
-                yield p, _utf16_units(p)
-
-    spark.udtf.register(name, SplitPieces)
+    spark.sql(SPLIT_FUNCTION_SQL.format(name=name))
     return name
 
 
@@ -73,7 +63,7 @@ FROM {view} r, LATERAL {fn}(r.id) p
 
 
 def lateral_split_sql(spark: SparkSession, view: str, name: str = "split_pieces") -> DataFrame:
-    register_split_udtf(spark, name)
+    register_split_function(spark, name)
     return spark.sql(LATERAL_SPLIT_SQL.format(view=view, fn=name))
 
 

@@ -141,3 +141,14 @@ def test_renamed_view_schema(spark):
     df = spark.createDataFrame([("a", 1, 2.0)], "id string, ts bigint, temperature double")
     text = schema_text(renamed_view(df, "renamed_probe"))
     assert "temp: double" in text and "ts: long" in text
+
+
+def test_sensor_jobs_leave_functions_and_views_for_sql(spark, sf0001):
+    from rivulet.jobs import sensors
+
+    for job in (sensors.sensor_udaf_avg, sensors.sensor_id_hash, sensors.sensor_lateral_join, sensors.sensor_select_where):
+        job(spark, sf0001)
+    assert spark.sql("SELECT scaled_hash('sensor_1', 23)").first()[0] == -1036124876
+    assert spark.sql("SELECT mean_of(temperature) FROM sensor_readings WHERE id = 'sensor_1'").first()[0] is not None
+    pieces = spark.sql("SELECT t, p.* FROM VALUES ('a_b__'), (''), ('__'), ('_c'), (null) AS v(t), LATERAL split_pieces(t) p")
+    assert sorted(tuple(r) for r in pieces.collect()) == [("", "", 0), ("_c", "", 0), ("_c", "c", 1), ("a_b__", "a", 1), ("a_b__", "b", 1)]
