@@ -25,7 +25,7 @@ from rivulet.llm.common import cut, stored, table
 from rivulet.llm.repeats import powers
 
 SHINGLE, LEAST = 5, 0.8
-# Shingles are classed by the upper 18 bits of their hashes; 14 lower bits tell those of one class apart.
+# Shingles are classed by the upper 18 bits of their hashes; the other 46, or 14 of them, tell those of one class apart.
 CLASSES = 1 << 18
 REST, LOW_BITS = np.uint64(46), np.uint64(14)
 HEAD_ROUNDS = 2
@@ -108,38 +108,45 @@ def rarity(texts: DataFrame, shingle: int) -> np.ndarray:
     return place
 
 
-def line_sets(texts: DataFrame, shingle: int) -> DataFrame:
-    """(late, id, line_no, key, grams): each line's distinct shingles as 32-bit numbers, rare ones first.
+def line_sets(texts: DataFrame, shingle: int, least: float) -> DataFrame:
+    """(late, id, line_no, key, grams, rare): each line's distinct shingles, and the rarest few that a similar line must share.
 
-    A number's upper bits are the place of the shingle's class by rarity, so numbers sort by rarity.
+    A number in ``rare`` is the place of the shingle's class by rarity, then 46 bits of its hash: enough to tell the
+    shingles of a very large collection apart. ``grams`` keeps 32 of these bits, as it only serves to compare two lines.
     """
     place = texts.sparkSession.sparkContext.broadcast(rarity(texts, shingle))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, own in chunks(batches):
             text, line_no, key, owner, grams = shingled(own, shingle)
-            number = place.value[(grams >> REST).astype(np.int64)] << LOW_BITS | grams & np.uint64((1 << int(LOW_BITS)) - 1)
-            both = np.sort(owner.astype(np.uint64) << np.uint64(32) | number)
-            both = both[np.diff(both, prepend=~both[:1]) != 0]
-            ends = np.searchsorted(both, np.arange(key.size + 1, dtype=np.uint64) << np.uint64(32))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(both.astype(np.uint32).view(np.int32)))
+            number = place.value[(grams >> REST).astype(np.int64)] << REST | grams & np.uint64((1 << int(REST)) - 1)
+            order = np.lexsort((number, owner))
+            number, owner = number[order], owner[order]
+            new = (np.diff(number, prepend=~number[:1]) != 0) | (np.diff(owner, prepend=-1) != 0)
+            number, owner = number[new], owner[new]
+            size = np.bincount(owner, minlength=key.size)
+            ends = np.r_[0, np.cumsum(size)]
+            few = size - np.ceil(size * least - 1e-9).astype(np.int64) + 1
+            in_few = np.arange(number.size) - ends[owner] < few[owner]
+            short = (number >> REST << LOW_BITS | number & np.uint64((1 << int(LOW_BITS)) - 1)).astype(np.uint32)
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(short.view(np.int32))),
+                     pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(few)], pa.int32()), pa.array(number[in_few].view(np.int64)))]
             yield pa.RecordBatch.from_arrays([*[rows.column(c).take(pa.array(text)) for c in ("late", "id")],
-                                              pa.array(line_no, pa.int32()), pa.array(key), lists],
-                                             ["late", "id", "line_no", "key", "grams"])
+                                              pa.array(line_no, pa.int32()), pa.array(key), *lists],
+                                             ["late", "id", "line_no", "key", "grams", "rare"])
 
-    return texts.mapInArrow(sets, "late boolean, id bigint, line_no int, key bigint, grams array<int>")
+    return texts.mapInArrow(sets, "late boolean, id bigint, line_no int, key bigint, grams array<int>, rare array<bigint>")
 
 
 def repeated_keys(lines: DataFrame, least: float) -> DataFrame:
     """(key,) of lines, given as ``line_sets``, that are similar to an earlier line that is kept."""
     # Read twice below: for the prefixes and for the whole sets of lines that share one.
     sets = stored(lines.groupBy("key").agg(F.min(F.struct("late", "id", "line_no")).alias("place"),
-                                           F.first("grams").alias("grams")), "line-sets")
-    prefix = F.size("grams") - F.ceil(F.size("grams") * F.lit(least)).cast("int") + 1
-    marks = sets.select("key", F.posexplode_outer(F.slice("grams", 1, prefix)).alias("at", "gram"))
+                                           F.first("grams").alias("grams"), F.first("rare").alias("rare")), "line-sets")
+    marks = sets.select("key", F.posexplode("rare").alias("at", "gram"))
     shared = marks.select("*", F.count("*").over(Window.partitionBy("gram")).alias("n")).where("n > 1")
     shared = shared.groupBy("key").agg(F.collect_list(F.struct("gram", "at")).alias("marks")).withColumnRenamed("key", "of")
-    open_lines = cut(sets.join(shared, F.col("key") == F.col("of")).drop("of"))
+    open_lines = cut(sets.join(shared, F.col("key") == F.col("of")).drop("of", "rare"))
     removed = []
     for _ in range(HEAD_ROUNDS):
         # The earliest line of each shingle is its head. One that heads all its shingles is kept, whatever the others are.
@@ -200,7 +207,7 @@ def drop_repeated_lines(docs: DataFrame, shingle: int = SHINGLE, least: float =
     mark = F.xxhash64("text")
     texts = docs.select(F.col("doc_id").isNull().alias("late"), F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("id"),
                         mark.alias("mark"), F.coalesce("text", F.lit("")).alias("text"))
-    near = repeated_keys(line_sets(texts, shingle), least).withColumnRenamed("key", "near")
+    near = repeated_keys(line_sets(texts, shingle, least), least).withColumnRenamed("key", "near")
     lines = stored(line_keys(texts, shingle), "lines")
     place = F.struct("late", "id", "line_no")
     firsts = cut(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
