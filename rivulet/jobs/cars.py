@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import aggregates, journeys, rolling, routing, udx, windows
+from rivulet.session import run_dir
 from rivulet.sources.tables import read_table
+from rivulet.streaming import keyed
+from rivulet.streaming.io import read_table_stream
 
 
 def cars(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "car_passes")
 
 
+def car_trip_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips of a stream of car passes, each closed after 30 minutes without its car."""
+    return keyed.closed_trips(read_table_stream(spark, folder, "car_passes"), run_dir(spark, "car_trip_stream"))
+
+
 def car_rolling_max(spark: SparkSession, folder: str) -> DataFrame:
     return rolling.rolling_max(cars(spark, folder))
 

@@ -25,9 +25,12 @@ from rivulet.streaming.io import run_to_end
 Step = Callable[[DataFrame, DataFrame | None, int | None], tuple[DataFrame, DataFrame]]
 
 
-def run_carried(stream: DataFrame, base: str, step: Step, bound: int = 2, order: str = "seq",
+def run_carried(stream: DataFrame, base: str, step: Step, bound: int | None = 2, order: str = "seq",
                 event_time: str = "ts") -> tuple[DataFrame, DataFrame]:
-    """Run ``step`` over every micro-batch until the input is consumed; all output, and the rows still carried."""
+    """Run ``step`` over every micro-batch until the input is consumed; all output, and the rows still carried.
+
+    Without a ``bound`` rows get no watermark of their own, and ``step`` gets the largest ``event_time`` so far.
+    """
     spark = stream.sparkSession
 
     def before(batch_id: int, part: str) -> DataFrame | None:
@@ -38,10 +41,10 @@ def run_carried(stream: DataFrame, base: str, step: Step, bound: int = 2, order:
         seen = clock.first()["latest"] if clock is not None else None
         newest = batch.agg(F.max(event_time)).first()[0]
         latest = max((t for t in (seen, newest) if t is not None), default=None)
-        rows = with_watermark_before(batch, order, event_time, bound)
-        if seen is not None:
+        rows = batch if bound is None else with_watermark_before(batch, order, event_time, bound)
+        if seen is not None and bound is not None:
             rows = rows.withColumn("wm_s", F.greatest("wm_s", F.lit(seen - bound)))
-        out, carry = step(rows, before(batch_id, "state"), None if latest is None else latest - bound)
+        out, carry = step(rows, before(batch_id, "state"), None if latest is None else latest - (bound or 0))
         out.write.mode("overwrite").parquet(f"{base}/out/batch_id={batch_id}")
         carry.write.mode("overwrite").parquet(f"{base}/state/batch_id={batch_id}")
         spark.createDataFrame([(latest,)], "latest bigint").write.mode("overwrite").parquet(f"{base}/clock/batch_id={batch_id}")
