@@ -15,6 +15,8 @@ from rivulet.session import run_dir
 from rivulet.sinks.files import both_sides
 from rivulet.sources import queue
 from rivulet.sources.tables import read_table
+from rivulet.streaming import keyed
+from rivulet.streaming.io import read_table_stream
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +100,12 @@ def traffic_frames_rolling_max(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("_first.time_str").alias("time_str"), F.col("_max").alias("speed"))
 
 
+def traffic_recent_speed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean speed of a car's last ten messages on every second one, from the traffic topic read as a stream."""
+    stream = queue.on_topics(read_table_stream(spark, folder, "frames"), ["traffic"])
+    return keyed.recent_speeds(stream, run_dir(spark, "traffic_recent_speed_stream"))
+
+
 def _latest_speeds(spark: SparkSession, folder: str) -> DataFrame:
     distinct = _distinct_cars(spark, folder)
     return upserts.latest_per_key(distinct, "car_id", "speed", ["timestamp", "partition", "offset"])

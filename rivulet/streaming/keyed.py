@@ -1,6 +1,6 @@
-"""Streams that follow each key in arrival order: changes of a top n, and trips.
+"""Streams that follow each key in arrival order: changes of a top n, trips, and means of the last messages.
 
-Both keep little between micro-batches: a key's n best rows, or the rows of its open trip.
+They keep little between micro-batches: a key's n best rows, the rows of its open trip, or its last few messages.
 """
 
 from __future__ import annotations
@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.plans.prefix import Scan, plan_buckets, running
+from rivulet.operators.ingest import parse_car_messages
+from rivulet.plans.prefix import Scan, plan_buckets, running, trailing
+from rivulet.sources.queue import distinct_records
 from rivulet.streaming.carried import run_carried
 
 UNREAD_PLATE = "00000000"
@@ -89,3 +91,33 @@ def closed_trips(cars: DataFrame, base: str, gap: int = 1800) -> DataFrame:
 
     out, still_open = run_carried(cars.withColumn("at", F.unix_micros("arrived_at")), base, step, bound=None, event_time="at")
     return out.unionByName(trips(with_trips(still_open, gap_us)))
+
+
+def recent_speeds(records: DataFrame, base: str, size: int = 10) -> DataFrame:
+    """On every second message of a car, the mean speed of its last ``size`` (an even number), from a stream of queue records.
+
+    Each record counts once, however often it is delivered. ``base/out`` also keeps the records that are no car
+    messages, with ``valid`` false and their raw ``value``.
+    """
+    order = ["at", "partition", "offset"]
+    columns = [*order, "car_id", "speed"]
+
+    def step(rows: DataFrame, carried: DataFrame | None, _: int | None) -> tuple[DataFrame, DataFrame]:
+        parsed = parse_car_messages(rows)
+        every = parsed.where("valid").select(*columns, F.lit(True).alias("new"))
+        if carried is not None:
+            every = every.unionByName(carried)
+        means = trailing(every, ["car_id"], order, size, {"avg_speed": F.avg(F.col("speed").cast("double"))},
+                         emit=lambda rank: rank % 2 == 0, carry_cols=["partition", "offset", "new"])
+        bad = parsed.where("NOT valid").select("partition", "offset", "value", F.lit(False).alias("valid"))
+        out = means.where("new").select("partition", "offset", "car_id", "avg_speed", F.lit(True).alias("valid"))
+        # An even number of messages is left out, so that a car's second messages stay its second ones.
+        newest = Window.partitionBy("car_id").orderBy(*[F.desc(c) for c in order])
+        last = every.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= size)
+        odd = every.groupBy("car_id").agg((F.count("*") % 2).alias("_odd"))
+        return (out.unionByName(bad, allowMissingColumns=True),
+                last.join(odd, "car_id").where(F.col("_rank") <= size - F.col("_odd")).select(*columns, F.lit(False).alias("new")))
+
+    stream = distinct_records(records).withColumn("at", F.unix_micros("timestamp"))
+    return run_carried(stream, base, step, bound=None, event_time="at")[0].where("valid").select(
+        "partition", "offset", "car_id", "avg_speed")

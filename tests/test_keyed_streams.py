@@ -5,7 +5,9 @@ import math
 import pytest
 
 from rivulet.plans import prefix
-from rivulet.schemas import CAR_PASSES, READINGS
+from rivulet.jobs.queue import traffic
+from rivulet.schemas import CAR_PASSES, QUEUE_RECORDS, READINGS
+from rivulet.sources.queue import distinct_records, on_topics
 from rivulet.sources.tables import read_table
 from rivulet.streaming import keyed
 from rivulet.streaming.io import read_parquet_stream
@@ -63,3 +65,21 @@ def test_equals_simulation(spark, sf0001, tmp_path, monkeypatch, name, rows_per_
     wanted = simulated(rows.orderBy("seq").collect())
     assert sorted(tuple(r) for r in result.collect()) == sorted(wanted)
     assert len(wanted) > 100
+
+
+def test_recent_speeds_equal_simulation(spark, sf0001, tmp_path):
+    records = on_topics(read_table(spark, sf0001, "frames"), ["traffic"])
+    middle = records.selectExpr("percentile_approx(timestamp, 0.5)").first()[0]
+    source, base = str(tmp_path / "source"), str(tmp_path / "base")
+    again = records.orderBy("timestamp").limit(20)  # delivered a second time, with the later half
+    for part in (records.where(records["timestamp"] <= middle), records.where(records["timestamp"] > middle).union(again)):
+        part.coalesce(1).write.mode("append").parquet(source)
+        result = keyed.recent_speeds(read_parquet_stream(spark, source, QUEUE_RECORDS, max_files_per_trigger=1), base)
+    speeds, wanted = {}, {}
+    for r in distinct_records(traffic(spark, sf0001).where("valid")).orderBy("timestamp", "partition", "offset").collect():
+        own = speeds.setdefault(r["car_id"], [])
+        own.append(r["speed"])
+        if len(own) % 2 == 0:
+            wanted[r["partition"], r["offset"]] = r["car_id"], pytest.approx(sum(own[-10:]) / len(own[-10:]))
+    assert {(r[0], r[1]): (r[2], r[3]) for r in result.collect()} == wanted
+    assert result.count() == len(wanted) > 10
