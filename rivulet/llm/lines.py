@@ -41,9 +41,10 @@ def hashed(sums: np.ndarray, low: np.ndarray, high: np.ndarray, back: np.ndarray
 
 
 def shingled(texts: list[bytes], shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, line_no, key) of each line of at least ``shingle`` words, and (line, hash) of each of its shingles.
+    """(text, line_no, key) of each line with words, and (line, hash) of each of its shingles.
 
-    ``key`` stands for the line's words in order; ``line`` counts the lines returned.
+    ``key`` stands for the line's words in order; ``line`` counts the lines returned. A line of fewer than ``shingle``
+    words has one shingle, made of them all.
     """
     octets = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     blank = (octets == 32) | ((octets >= 9) & (octets <= 13))
@@ -57,15 +58,16 @@ def shingled(texts: list[bytes], shingle: int) -> tuple[np.ndarray, np.ndarray,
     words = np.zeros(starts.size + 1, np.uint64)
     np.cumsum(hashed(sums, starts, ends, back) * power[:starts.size], out=words[1:])
 
-    full = np.flatnonzero(line[shingle - 1:] == line[:max(line.size - shingle + 1, 0)])
-    new = np.diff(line[full], prepend=-1) != 0
-    first = full[new]
+    new = np.diff(line, prepend=-1) != 0
+    first = np.flatnonzero(new)
+    stop = np.r_[first[1:], line.size][:first.size]
     owner = np.cumsum(new) - 1
-    last = full[np.r_[np.flatnonzero(new)[1:], full.size] - 1] if full.size else full
+    begin = np.flatnonzero(new | (np.arange(line.size) + shingle <= stop[owner]))
+    owner = owner[begin]
     begins = np.cumsum([0] + [len(t) + 1 for t in texts])
     text = np.searchsorted(begins, starts[first], side="right") - 1
     line_no = line[first] - np.searchsorted(breaks, begins[text])
-    return text, line_no, hashed(words, first, last + shingle, back).view(np.int64), owner, hashed(words, full, full + shingle, back)
+    return text, line_no, hashed(words, first, stop, back).view(np.int64), owner, hashed(words, begin, np.minimum(begin + shingle, stop[owner]), back)
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -201,7 +203,7 @@ def drop_repeated_lines(docs: DataFrame, shingle: int = SHINGLE, least: float =
     """``docs`` with ``text`` rid of repeated lines, and ``n_lines`` and ``n_removed`` added.
 
     The earliest line is kept, by ``doc_id`` (null last) and place in the text. Lines of fewer than ``shingle`` words
-    always stay. Every row stays, if with an empty text; a null text stays null. Rows that are equal in id and text are
+    are removed if their words are the same; lines without words always stay. Every row stays, if with an empty text; a null text stays null. Rows that are equal in id and text are
     one document. An empty table gives no rows.
     """
     mark = F.xxhash64("text")

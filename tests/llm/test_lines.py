@@ -12,7 +12,7 @@ def plain(docs):
         left = []
         for line in (text or "").split("\n"):
             words = line.split()
-            grams = {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+            grams = {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
             if grams and any(len(grams & k) >= 0.8 * len(grams | k) - 1e-9 for k in kept):
                 continue
             if grams:
@@ -40,6 +40,13 @@ def test_matches_comparing_every_line(spark):
     assert sum(r["n_removed"] for r in got) > 50
 
 
+def test_later_copies_of_short_lines_go(spark):
+    rows = [(1, "All rights reserved.\n\nEnd", None, None, None), (2, "One two\nAll  rights reserved.\n\nAll rights", None, None, None),
+            (3, "End\nAll rights reserved. Now", None, None, None)]
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("One two\n\nAll rights", 1), 3: ("All rights reserved. Now", 1)}
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(1, "a b c d e f", None, None, None)] * 2 + [(2, "a b c d e f\nx", None, None, None)]
     got = sorted((r["doc_id"], r["text"]) for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect())
