@@ -111,7 +111,7 @@ def rarity(texts: DataFrame, shingle: int) -> np.ndarray:
 
 
 def line_sets(texts: DataFrame, shingle: int, least: float) -> DataFrame:
-    """(late, id, line_no, key, grams, rare): each line's distinct shingles, and the rarest few that a similar line must share.
+    """(late, id, mark, line_no, key, grams, rare): each line's distinct shingles, and the rarest few that a similar line must share.
 
     A number in ``rare`` is the place of the shingle's class by rarity, then 46 bits of its hash: enough to tell the
     shingles of a very large collection apart. ``grams`` keeps 32 of these bits, as it only serves to compare two lines.
@@ -133,17 +133,17 @@ def line_sets(texts: DataFrame, shingle: int, least: float) -> DataFrame:
             short = (number >> REST << LOW_BITS | number & np.uint64((1 << int(LOW_BITS)) - 1)).astype(np.uint32)
             lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(short.view(np.int32))),
                      pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(few)], pa.int32()), pa.array(number[in_few].view(np.int64)))]
-            yield pa.RecordBatch.from_arrays([*[rows.column(c).take(pa.array(text)) for c in ("late", "id")],
+            yield pa.RecordBatch.from_arrays([*[rows.column(c).take(pa.array(text)) for c in ("late", "id", "mark")],
                                               pa.array(line_no, pa.int32()), pa.array(key), *lists],
-                                             ["late", "id", "line_no", "key", "grams", "rare"])
+                                             ["late", "id", "mark", "line_no", "key", "grams", "rare"])
 
-    return texts.mapInArrow(sets, "late boolean, id bigint, line_no int, key bigint, grams array<int>, rare array<bigint>")
+    return texts.mapInArrow(sets, "late boolean, id bigint, mark bigint, line_no int, key bigint, grams array<int>, rare array<bigint>")
 
 
 def repeated_keys(lines: DataFrame, least: float) -> DataFrame:
     """(key,) of lines, given as ``line_sets``, that are similar to an earlier line that is kept."""
     # Read twice below: for the prefixes and for the whole sets of lines that share one.
-    sets = stored(lines.groupBy("key").agg(F.min(F.struct("late", "id", "line_no")).alias("place"),
+    sets = stored(lines.groupBy("key").agg(F.min(F.struct("late", "id", "mark", "line_no")).alias("place"),
                                            F.first("grams").alias("grams"), F.first("rare").alias("rare")), "line-sets")
     marks = sets.select("key", F.posexplode("rare").alias("at", "gram"))
     shared = marks.select("*", F.count("*").over(Window.partitionBy("gram")).alias("n")).where("n > 1")
@@ -202,16 +202,17 @@ def similar(met: DataFrame, lines: DataFrame, least: float) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, shingle: int = SHINGLE, least: float = LEAST) -> DataFrame:
     """``docs`` with ``text`` rid of repeated lines, and ``n_lines`` and ``n_removed`` added.
 
-    The earliest line is kept, by ``doc_id`` (null last) and place in the text. Lines of fewer than ``shingle`` words
-    are removed if their words are the same; lines without words always stay. Every row stays, if with an empty text; a null text stays null. Rows that are equal in id and text are
-    one document. An empty table gives no rows.
+    The earliest line is kept, by ``doc_id`` (null last), the text's hash among equal ids, and place in the text. Lines
+    of fewer than ``shingle`` words are removed if their words are the same; lines without words always stay. Every row
+    stays, if with an empty text; a null text stays null. Rows that are equal in id and text are one document. An empty
+    table gives no rows.
     """
     mark = F.xxhash64("text")
     texts = docs.select(F.col("doc_id").isNull().alias("late"), F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("id"),
                         mark.alias("mark"), F.coalesce("text", F.lit("")).alias("text"))
     near = repeated_keys(line_sets(texts, shingle, least), least).withColumnRenamed("key", "near")
     lines = stored(line_keys(texts, shingle), "lines")
-    place = F.struct("late", "id", "line_no")
+    place = F.struct("late", "id", "mark", "line_no")
     firsts = cut(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                  .join(near, F.col("key") == F.col("near"), "left").where("n > 1 OR near IS NOT NULL")
                  .select(F.col("key").alias("again"), F.when(F.col("near").isNull(), F.col("first")).alias("first")))

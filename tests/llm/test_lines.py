@@ -47,6 +47,13 @@ def test_later_copies_of_short_lines_go(spark):
     assert got == {1: (rows[0][1], 0), 2: ("One two\n\nAll rights", 1), 3: ("All rights reserved. Now", 1)}
 
 
+def test_different_texts_with_equal_or_null_ids(spark):
+    same, near = "a b c d e f g h i j k l m n", "a b c d e f g h i j k l m x"
+    rows = [(own, f"{line}\n{end} {own}", None, None, None) for own in (None, 7) for line, end in ((same, "p"), (same, "q"), (near, "r"))]
+    got = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum(r["n_removed"] for r in got) == 5 and sum(len(r["text"].split("\n")) for r in got) == 7
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(1, "a b c d e f", None, None, None)] * 2 + [(2, "a b c d e f\nx", None, None, None)]
     got = sorted((r["doc_id"], r["text"]) for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect())
