@@ -2,9 +2,10 @@
 
 Patterns find credentials that say what they are: assignments, access keys and
 long hexadecimal runs. Long mixed runs without such a context are candidates. For
-each distinct candidate the corpus is asked how many repositories and owners hold
-it. One that stays with a single owner looks live and is reported too; one that
-many owners hold is a copied example and is left out.
+each distinct value the corpus is asked how many repositories and owners hold it.
+One that many owners or very many repositories hold is a copied example; any other
+is specific to its owner and looks live. Every reported secret carries this class
+and both counts. Candidates are reported unless many owners hold them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ KINDS = (("assign", ASSIGN, 1, 12), ("access", r"AKIA[A-Z0-9]+", 0, 18), ("hex",
 # Twenty or more characters of which at least one is a digit and one a letter.
 MIXED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 SPAN = "array<struct<start:bigint,rank:int,kind:string,end:bigint,value:string>>"
-MOST_OWNERS = 1
+HELD = "array<struct<class:string,owners:bigint,repositories:bigint>>"
+# A value that more owners or more repositories hold is a copied example.
+MOST_OWNERS, MOST_REPOSITORIES = 1, 20
 
 
 def matches(text: Column, pattern: str, group: int, least: int, kind: str, rank: int) -> Column:
@@ -48,11 +51,13 @@ def as_text(spans: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository: str = "doc_id",
-                 owner: str = "source", most_owners: int = MOST_OWNERS) -> DataFrame:
-    """(id_col, base, spans) for every row: pattern spans, and all spans with the owner-specific candidates.
+                 owner: str = "source", most_owners: int = MOST_OWNERS, most_repositories: int = MOST_REPOSITORIES) -> DataFrame:
+    """(id_col, base, spans, held) for every row: pattern spans, all spans with the candidates of few owners, and who holds them.
 
-    Both are arrays of (start, rank, kind, end, value) in order of start, then kind. A null text has none; a null owner
-    or repository is one of its own. Repeated rows have equal results. An empty table gives no rows.
+    The first two are arrays of (start, rank, kind, end, value) in order of start, then kind. ``held`` has (class, owners,
+    repositories) for each of ``spans``; the class is ``copied`` or ``owner``. Repositories of different owners differ,
+    whatever their names. A null text has no spans; a null owner or repository is one of its own. Repeated rows have
+    equal results. An empty table gives no rows.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     base = F.array_sort(F.concat(*[matches(text, p, g, n, kind, i) for i, (kind, p, g, n) in enumerate(KINDS)]))
@@ -63,18 +68,21 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))))
 
     # Values count wherever they stand, with a context or without.
-    held = rows.select("repository", "owner", F.explode(F.transform(
-        F.concat("base", "mixed"), lambda s: s["value"])).alias("value"))
-    per_owner = held.groupBy("value", "owner").agg(F.approx_count_distinct("repository").alias("repositories"))
-    owned = cut(per_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-                .where(F.col("owners") <= most_owners).select(F.col("value").alias("live_value")))
-    loose = rows.where(F.size("mixed") > 0).select("id", "mark", F.explode("mixed").alias("span"))
-    live = (loose.join(owned, F.col("span.value") == F.col("live_value"))
-            .groupBy("id", "mark").agg(F.collect_set("span").alias("live")).toDF("live_id", "live_mark", "live"))
-    live = cut(live)
-    found = rows.join(live, rows["id"].eqNullSafe(live["live_id"]) & (rows["mark"] == live["live_mark"]), "left")
-    return found.select(F.col("id").alias(id_col), "base", F.array_sort(
-        F.concat("base", F.coalesce("live", F.array().cast(SPAN)))).alias("spans"))
+    every = F.concat("base", "mixed")
+    places = rows.select("repository", "owner", F.explode(F.transform(every, lambda s: s["value"])).alias("value")).distinct()
+    per_owner = places.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
+    counts = per_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+    copied = (F.col("owners") > most_owners) | (F.col("repositories") > most_repositories)
+    judged = cut(counts.select(F.col("value").alias("held_value"), "owners", F.struct(
+        F.when(copied, "copied").otherwise("owner").alias("class"), "owners", "repositories").alias("held")))
+    spans = rows.select("id", "mark", F.explode(every).alias("span"))
+    known = cut(spans.join(judged, F.col("span.value") == F.col("held_value"))
+                .where((F.col("span.kind") != "live") | (F.col("owners") <= most_owners))
+                .groupBy("id", "mark").agg(F.array_sort(F.collect_set(F.struct("span", "held"))).alias("known"))
+                .toDF("known_id", "known_mark", "known"))
+    found = rows.join(known, rows["id"].eqNullSafe(known["known_id"]) & (rows["mark"] == known["known_mark"]), "left")
+    return found.select(F.col("id").alias(id_col), "base", F.coalesce("known.span", F.array().cast(SPAN)).alias("spans"),
+                        F.coalesce("known.held", F.array().cast(HELD)).alias("held"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,4 +92,6 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
     return find_secrets(table(spark, folder, "documents")).select(
         "doc_id", *[of(kind) for kind, *_ in KINDS],
-        F.sha2(as_text(F.col("base")).cast("binary"), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"))
+        F.sha2(as_text(F.col("base")).cast("binary"), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"),
+        F.array_join(F.transform("held", lambda h: F.concat_ws(
+            ":", h["class"], h["owners"].cast("string"), h["repositories"].cast("string"))), ",").alias("held"))
