@@ -4,7 +4,8 @@ Every text node has a path of tags from the root. For each path the text length
 and the punctuation per node are summed over the page, smoothed along the page and
 fused by multiplication: prose has long, punctuated nodes, furniture has not. Paths
 above a threshold are content nodes. The smallest container that holds nearly all
-of their text is the article, and gives all its blocks, short ones included. Parts
+of their text is the article, and gives all its blocks, short ones included. Unless
+it is marked up as an article, content nodes outside it and their headings count too. Parts
 that name themselves as furniture (menus, adverts, comments and so on) never count.
 """
 
@@ -28,6 +29,7 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 HIDDEN = {"head", "script", "style", "noscript", "template", "title", "nav", "footer", "aside", "form", "button", "select",
           "textarea", "iframe", "object", "svg", "canvas", "dialog", "menu"}
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Words in a class, id or role that mark furniture.
 FURNITURE = set("""
     ad ads adv advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent
@@ -128,7 +130,16 @@ def main_text(html: str | None) -> str:
     # A part of an article or main element stands for the whole.
     around = next(inside[:inside.index(article) + 1] for _, _, inside in blocks if article in inside)
     article = next((c for c in around if page.kinds[c] in ("article", "main")), article)
-    return "\n".join(text for text, _, inside in blocks if article in inside)
+    if page.kinds[article] in ("article", "main"):
+        return "\n".join(text for text, _, inside in blocks if article in inside)
+    longest, kept, leads = max(r[0] for r in ratios), [], False
+    for (text, path, inside), (length, _) in zip(reversed(blocks), reversed(ratios), strict=True):
+        # A menu beside prose may pass by smoothing alone: its own nodes are short and have no punctuation.
+        prose = by_path[path] >= least and (sums[path][2] > 0 or length >= THRESHOLD * longest)
+        leads = article in inside or prose or leads and path.rpartition("/")[2] in HEADINGS
+        if leads:
+            kept.append(text)
+    return "\n".join(reversed(kept))
 
 
 def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -21,6 +21,13 @@ def test_article_without_semantic_tags():
     assert main_text(html) == "\n".join(["Head", *[PROSE] * 8, "End."])
 
 
+def test_heading_and_lead_outside_the_largest_container():
+    menu = "".join(f"<li><a href='/{i}'>Item {i}</a></li>" for i in range(9))
+    body = f"<p>{PROSE * 3}</p>" * 4
+    html = page(f"<ul>{menu}</ul><div><h1>Head</h1><p>{PROSE}</p><div>{body}</div></div><h2>More</h2><ul>{menu}</ul>")
+    assert main_text(html) == "\n".join(["Head", PROSE, *[PROSE * 3] * 4])
+
+
 def test_odd_pages(spark):
     assert [main_text(h) for h in (None, "", "<p>", "<script>x", "plain  text", "<article>Hi</article>", "<b><p>a</b>b</div>c")] == [
         "", "", "", "", "plain text", "Hi", "ab\nc"] or main_text("<b><p>a</b>b</div>c").replace("\n", "") == "abc"
