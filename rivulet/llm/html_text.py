@@ -6,7 +6,8 @@ fused by multiplication: prose has long, punctuated nodes, furniture has not. Pa
 above a threshold are content nodes. The smallest container that holds nearly all
 of their text is the article, and gives all its blocks, short ones included. Unless
 it is marked up as an article, content nodes outside it and their headings count too. Parts
-that name themselves as furniture (menus, adverts, comments and so on) never count.
+that name themselves as furniture (menus, adverts, comments and so on) do not count,
+but an article or a wrapper around most of the text does, whatever its name.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr", "br"}
-HIDDEN = {"head", "script", "style", "noscript", "template", "title", "nav", "footer", "aside", "form", "button", "select",
+HIDDEN = {"head", "script", "style", "noscript", "template", "title", "nav", "footer", "aside", "button", "select",
           "textarea", "iframe", "object", "svg", "canvas", "dialog", "menu"}
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -45,25 +46,33 @@ THRESHOLD, COVERED = 0.1, 0.9
 class Page(HTMLParser):
     """Reads a page into blocks: (text, path, containers from the root)."""
 
-    def __init__(self):
+    def __init__(self, shown: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, hidden
+        # Tag, number, hidden, and the numbers of the innermost furniture and the outermost article around, or 0.
+        self.open: list[tuple[str, int, bool, int, int]] = []
+        self.shown = shown  # parts that count despite their names
+        self.furniture: dict[int, tuple[int, int]] = {}  # the furniture and the article around each part named so
+        self.articles: dict[int, int] = {}  # the furniture around each article
+        self.sizes: dict[tuple[int, int], int] = defaultdict(int)  # characters by furniture and article
         self.count, self.words, self.blocks, self.kinds = 0, [], [], {0: "html"}
 
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         self.words = []
         if text:
-            self.blocks.append((text, "/".join(t for t, _, _ in self.open if t not in INLINE),
-                                (0, *(n for t, n, _ in self.open if t in CONTAINERS))))
+            self.blocks.append((text, "/".join(o[0] for o in self.open if o[0] not in INLINE),
+                                (0, *(o[1] for o in self.open if o[0] in CONTAINERS))))
 
     def hides(self, tag: str, attrs: list) -> bool:
-        if tag in HIDDEN or tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open):
+        if tag in HIDDEN or tag == "header" and not any(o[0] in ("article", "main") for o in self.open):
             return True
-        if tag in ("html", "body", "main"):
+        return tag not in ("html", "body", "main") and any(k == "hidden" for k, _ in attrs)
+
+    def is_furniture(self, tag: str, attrs: list) -> bool:
+        if tag in ("html", "body", "main", "article"):
             return False
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        return any(k == "hidden" for k, _ in attrs) or not FURNITURE.isdisjoint(
+        return tag == "form" or not FURNITURE.isdisjoint(
             re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower()))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -76,7 +85,15 @@ class Page(HTMLParser):
         if tag not in VOID:
             self.count += 1
             self.kinds[self.count] = tag
-            self.open.append((tag, self.count, bool(self.open and self.open[-1][2]) or self.hides(tag, attrs)))
+            _, _, hidden, furniture, article = self.open[-1] if self.open else ("", 0, False, 0, 0)
+            hidden = hidden or self.hides(tag, attrs)
+            if tag == "article" and not article:
+                article = self.count
+                self.articles[article] = furniture
+            if not hidden and self.count not in self.shown and self.is_furniture(tag, attrs):
+                self.furniture[self.count] = furniture, article
+                furniture = self.count
+            self.open.append((tag, self.count, hidden, furniture, article))
 
     def close_open(self, tag: str, within: set[str]) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -90,19 +107,58 @@ class Page(HTMLParser):
         if tag not in INLINE:
             self.end_block()
         # An inline end tag never closes a block.
-        self.close_open(tag, set() if tag not in INLINE else {t for t, _, _ in self.open if t not in INLINE})
+        self.close_open(tag, set() if tag not in INLINE else {o[0] for o in self.open if o[0] not in INLINE})
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
-            self.words.append(data)
+        _, _, hidden, furniture, article = self.open[-1] if self.open else ("", 0, False, 0, 0)
+        if not hidden:
+            self.sizes[furniture, article] += len(data.strip())
+            if not furniture:
+                self.words.append(data)
+
+    def wrappers(self) -> frozenset[int]:
+        """Parts named as furniture that hold most of the text, so that the name must mean something else.
+
+        Long comments beside an article element are no wrapper.
+        """
+        own = defaultdict(int)
+        for (furniture, _), n in self.sizes.items():
+            own[furniture] += n
+        held = own.copy()
+        for part in sorted(self.furniture, reverse=True):
+            held[self.furniture[part][0]] += held[part]
+        total, seen, shown = held[0], own[0], {0}
+        large = [a for a, around in self.articles.items() if self.sizes.get((around, a), 0) > (1 - COVERED) * total]
+
+        def holds(part: int, article: int) -> bool:
+            around = self.articles[article]
+            while around > part:
+                around = self.furniture[around][0]
+            return around == part
+
+        for part in sorted(self.furniture):
+            around, article = self.furniture[part]
+            # Against what is seen without it; small parts never are wrappers, even where nothing else is seen.
+            if (around in shown and held[part] > seen and 4 * held[part] >= total
+                    and all(a == article or holds(part, a) for a in large)):
+                shown.add(part)
+                seen += own[part]
+        return frozenset(shown - {0})
+
+
+def read(html: str, shown: frozenset[int] = frozenset()) -> Page:
+    page = Page(shown)
+    page.feed(html)
+    page.close()
+    page.end_block()
+    return page
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty for a page without text."""
-    page = Page()
-    page.feed(html or "")
-    page.close()
-    page.end_block()
+    page = read(html or "")
+    if wrappers := page.wrappers():
+        page = read(html, wrappers)
     blocks = page.blocks
     if not blocks:
         return ""

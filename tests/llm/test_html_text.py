@@ -28,6 +28,15 @@ def test_heading_and_lead_outside_the_largest_container():
     assert main_text(html) == "\n".join(["Head", PROSE, *[PROSE * 3] * 4])
 
 
+def test_names_do_not_hide_the_text_itself():
+    text, side = f"<h1>Head</h1><p>{PROSE}</p><p>{PROSE}</p>", f"<div class='sidebar'><p>{PROSE}</p></div>"
+    want = f"Head\n{PROSE}\n{PROSE}"
+    assert main_text(page(f"<article class='post comments-open'>{text}</article>{side}")) == want
+    assert main_text(page(f"<div class='content has-sidebar'>{text}{side}</div>")) == want
+    assert main_text(page(f"<form id='page'><div class='no-sidebar'><div>{text}</div>{side}</div></form>")) == want
+    assert main_text(page(f"<div class='has-sidebar'><article>{text}</article><div id='comments'>{text * 3}</div></div>")) == want
+
+
 def test_odd_pages(spark):
     assert [main_text(h) for h in (None, "", "<p>", "<script>x", "plain  text", "<article>Hi</article>", "<b><p>a</b>b</div>c")] == [
         "", "", "", "", "plain text", "Hi", "ab\nc"] or main_text("<b><p>a</b>b</div>c").replace("\n", "") == "abc"
