@@ -187,7 +187,7 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sh
              max_distance: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the smallest id, among equal ids the smallest text hash.
 
-    Rows that are equal in id and text count as one.
+    Of rows that are equal in id and text any one is kept.
     """
     groups = near_groups(docs.select(id_col, text_col, F.xxhash64(text_col).alias("mark"))
                          .select(F.struct(id_col, "mark").alias("pick"), text_col), "pick", text_col,
@@ -196,7 +196,7 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sh
     kept = cut(kept)
     left = docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"])
                      & (F.xxhash64(docs[text_col]) == kept["kept_mark"]), "left_semi")
-    return left
+    return left.withColumn("_mark", F.xxhash64(text_col)).dropDuplicates([id_col, "_mark"]).drop("_mark")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,6 +75,12 @@ def test_keep_one_per_group(spark):
     assert {r["doc_id"] for r in kept.collect()} == {r["component_id"] for r in near_groups(docs).collect()}
 
 
+def test_keep_one_of_repeated_rows(spark):
+    rows = [(own, text, "x", "y") for own, text in ((1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (None, "q r s t u"), (None, "q r s t u"))]
+    kept = keep_one(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == [("1", "a b c d"), ("None", "q r s t u")]
+
+
 def test_empty_table_and_null_text(spark):
     assert near_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     assert simhash(None, 3) == simhash("  ", 3) == 0
