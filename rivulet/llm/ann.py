@@ -142,7 +142,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec
            recall: float = RECALL) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest other rows found for each row that ``is_query`` marks.
 
-    Rows whose vector is null, zero, not finite throughout or of another length than the longest take no part. Repeated
+    Rows whose vector is null, zero, not finite throughout or of another length than most take no part. Repeated
     rows each count, as candidates and as queries. A null id orders first. An empty table gives no rows.
     """
     spark = vectors.sparkSession
@@ -151,10 +151,10 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec
                     F.coalesce(is_query, F.lit(False)).alias("asks")))
     good = cut(good.groupBy("vec_id", "vector", "asks").agg(F.count("*").alias("copies"))
                .withColumn("key", F.xxhash64("vec_id", "vector")).withColumn("vec_id", F.coalesce("vec_id", F.lit(-2 ** 63))))
-    width = good.agg(F.max(F.size("vector"))).first()[0]
+    width = good.groupBy(F.size("vector").alias("width")).agg(F.sum("copies").alias("n")).orderBy(F.desc("n"), F.desc("width")).first()
     if width is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    good = good.where(F.size("vector") == width)
+    good = good.where(F.size("vector") == width["width"])
     sample = np.array([r["vector"] for r in good.orderBy("key", "vec_id").limit(SAMPLE_ROWS).select("vector").collect()])
     router = spark.sparkContext.broadcast(learn(sample, k, recall))
 

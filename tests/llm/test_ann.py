@@ -44,3 +44,9 @@ def test_odd_vectors_and_few_rows(spark):
     assert sorted((r["query_id"], r["rank"], str(r["vec_id"]), round(r["score"], 6)) for r in got) == sorted(
         [(0, 1, "0", 0.0), (0, 2, "None", 1.0), (0, 3, "1", 1.414214)] * 2)
     assert ann.search(docs.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_one_longer_vector_excludes_no_others(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0]), (3, [1.0, 1.0, 1.0])]
+    got = ann.search(spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA), F.col("vec_id").isin(0, 3)).collect()
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in got) == [(0, 1, 2), (0, 2, 1)]
