@@ -9,36 +9,19 @@ small however many documents there are.
 
 from __future__ import annotations
 
-import json
-import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import tiktoken
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import cut, table
 from rivulet.llm.running import running_total
-
-# The split pattern of the byte-level vocabulary.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END = 2
-
-
-def encoding(vocabulary: str) -> tiktoken.Encoding:
-    """The byte-level BPE encoder of a tokenizer JSON text whose ids are merge ranks."""
-    spec = json.loads(vocabulary)
-    # Bytes that print stand for themselves; the others are shifted past 255, in order.
-    printing = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    octets = {chr(b): b for b in printing} | {
-        chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(printing))}
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(octets[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+from rivulet.llm.tokens import encoder, vocabulary_text
 
 
 def pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, id_col: str = "doc_id",
@@ -50,23 +33,25 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, id_col: str =
     kind = docs.schema[id_col].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def tokenized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = encoding(shared.value)
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = encoder(shared.value)
         for batch in batches:
             rows = []
-            for own, text, mark in zip(batch["id"], batch["text"], batch["mark"], strict=True):
-                ids = np.append(coder.encode_to_numpy(text or "", allowed_special="all"), END).astype("<u4")
+            for at, text in enumerate(batch.column("text").to_pylist()):
+                ids = coder.document(text)
                 first = ids.size % capacity or capacity
                 cuts = [0, *range(first, ids.size + 1, capacity)]
-                rows += [(own, i, a, b - a, zlib.crc32(ids[a:b]), mark)
-                         for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32", "mark"]).astype(
-                {"id": batch["id"].dtype if batch["id"].notna().all() else "Int64"} if kind == "bigint" else {})
+                rows += [(at, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
+            of, piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 5).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(of)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
+                 pa.array(crc), batch.column("mark").take(pa.array(of))],
+                ["id", "piece", "start", "length", "ids_crc32", "mark"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                          F.xxhash64(id_col, text_col).alias("mark"))
     schema = f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, mark bigint"
-    return source.mapInPandas(tokenized, schema).withColumnRenamed("id", id_col)
+    return source.mapInArrow(tokenized, schema).withColumnRenamed("id", id_col)
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> tuple[list[tuple[int, int, int, int, int, int]], int]:
@@ -125,12 +110,6 @@ def pack(parts: DataFrame, capacity: int = 1024) -> DataFrame:
             .drop("rank", "slot_length", "low", "high", "each", "first", "at"))
 
 
-def vocabulary_text(spark: SparkSession, path: str | None = None) -> str:
-    """The tokenizer file's text; by default the byte-level vocabulary in the folder TOKENIZER_DIR names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return file.read()
-
-
 def packed(docs: DataFrame, vocabulary: str, capacity: int = 1024) -> DataFrame:
     """Every piece of every document with its place in a sequence.
 
@@ -143,4 +122,4 @@ def packed(docs: DataFrame, vocabulary: str, capacity: int = 1024) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens."""
-    return packed(table(spark, folder, "documents"), vocabulary_text(spark))
+    return packed(table(spark, folder, "documents"), vocabulary_text())

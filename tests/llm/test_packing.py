@@ -6,7 +6,8 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from rivulet.llm.packing import best_fit, packed, vocabulary_text
+from rivulet.llm.packing import best_fit, packed
+from rivulet.llm.tokens import vocabulary_text
 
 
 def test_plan_fills_sequences_without_gaps_or_overlap():
@@ -38,7 +39,7 @@ def test_pieces_hold_the_tokens_of_each_document(spark):
              for _ in range(60)] + [None, "", "a" * 5000, "same", "same"]
     rows = [(i if i != 7 else None, t, 1, 2) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, length int, piece int").repartition(3)
-    got = packed(docs, vocabulary_text(spark), 128).toPandas()
+    got = packed(docs, vocabulary_text(), 128).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for own, text, *_ in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
@@ -53,5 +54,13 @@ def test_pieces_hold_the_tokens_of_each_document(spark):
     assert got.sequence_id.nunique() <= got.length.sum() / 128 * 1.1 + 1
 
 
+def test_wide_ids_beside_null_ids_and_a_million_blanks(spark):
+    docs = spark.createDataFrame([(2 ** 60 + 1, "a" + " " * 2_000_000 + "b"), (None, "c")], "doc_id bigint, text string").coalesce(1)
+    got = packed(docs, vocabulary_text()).groupBy("doc_id").agg({"length": "sum"}).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    size = len(tokenizer.encode("a" + " " * 2_000_000 + "b", add_special_tokens=False).ids) + 1
+    assert sorted(map(tuple, got), key=str) == [(2 ** 60 + 1, size), (None, 2)]
+
+
 def test_empty_table(spark):
-    assert packed(spark.createDataFrame([], "doc_id bigint, text string"), vocabulary_text(spark)).count() == 0
+    assert packed(spark.createDataFrame([], "doc_id bigint, text string"), vocabulary_text()).count() == 0
