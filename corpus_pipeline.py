@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.llm import lines, mixing, packing, quality, simhash
 from rivulet.llm.common import stored, table
+from rivulet.llm.tokens import vocabulary_text
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces with their places in training sequences."""
-    return packing.packed(docs, packing.vocabulary_text(spark))
+    return packing.packed(docs, vocabulary_text())
 
 
 STAGES = [
