@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import long_text
 from rivulet.jobs.sqlparts import SENSOR_TOPIC_CTE, TRAFFIC_CTE, seconds_ts, tumble_end
 from rivulet.operators import ingest, windows
+from rivulet.operators.udx import SpeedPercentile
 from rivulet.plans.prefix import Scan, running
 from rivulet.sinks import queue as queue_sink
 from rivulet.sinks import upserts
@@ -16,6 +17,7 @@ from rivulet.sinks.files import both_sides
 from rivulet.sources import queue
 from rivulet.sources.tables import read_table
 from rivulet.streaming import keyed
+from rivulet.streaming import traffic as live_traffic
 from rivulet.streaming.io import read_table_stream
 
 
@@ -106,6 +108,18 @@ def traffic_recent_speed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.recent_speeds(stream, run_dir(spark, "traffic_recent_speed_stream"))
 
 
+def car_last_seen_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Where and when each car was last seen, from the traffic topic read as a stream; old records never win."""
+    stream = queue.on_topics(read_table_stream(spark, folder, "frames"), ["traffic"])
+    return live_traffic.last_seen(stream, run_dir(spark, "car_last_seen_stream"))
+
+
+def monitor_v85_stream(spark: SparkSession, folder: str, share: str = "0.85") -> DataFrame:
+    """The speed that ``share`` of each camera's passes of a quarter of an hour don't exceed, from the topic as a stream."""
+    stream = queue.on_topics(read_table_stream(spark, folder, "frames"), ["traffic"])
+    return live_traffic.window_aggregates(stream, run_dir(spark, "monitor_v85_stream"), SpeedPercentile(share))
+
+
 def _latest_speeds(spark: SparkSession, folder: str) -> DataFrame:
     distinct = _distinct_cars(spark, folder)
     return upserts.latest_per_key(distinct, "car_id", "speed", ["timestamp", "partition", "offset"])
@@ -196,6 +210,33 @@ WITH {TRAFFIC_CTE}
 SELECT 'sensor' AS "index", car_id AS id, speed::VARCHAR AS speed, time_str AS ts FROM traffic_valid
 """
 
+_TIMED_PASSES = f"""
+WITH {TRAFFIC_CTE}, {_DISTINCT_TRAFFIC},
+timed AS (
+  SELECT *, try_strptime(time_str, '%Y-%m-%d %H:%M:%S') AS passed_at FROM distinct_traffic
+  WHERE regexp_full_match(time_str, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+)"""
+
+CAR_LAST_SEEN_SQL = f"""
+{_TIMED_PASSES}
+SELECT car_id, monitor_id, passed_at, speed, "partition", "offset" FROM timed
+WHERE passed_at IS NOT NULL AND car_id <> '00000000'
+QUALIFY row_number() OVER (PARTITION BY car_id ORDER BY passed_at DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+MONITOR_V85_SQL = f"""
+{_TIMED_PASSES},
+ranked AS (
+  SELECT monitor_id, time_bucket(INTERVAL 15 MINUTE, passed_at, TIMESTAMP '1970-01-01') AS window_start, speed,
+         count(*) OVER (PARTITION BY monitor_id, window_start) AS cnt,
+         count(*) OVER (PARTITION BY monitor_id, window_start ORDER BY speed) AS slower
+  FROM timed WHERE passed_at IS NOT NULL
+)
+SELECT monitor_id, window_start, count(*) AS cnt, avg(speed) AS avg_speed,
+       min(CASE WHEN slower * 20 >= cnt * 17 THEN speed END) AS v85
+FROM ranked GROUP BY monitor_id, window_start
+"""
+
 CAR_QUARANTINE_SQL = f"""
 WITH {TRAFFIC_CTE}
 SELECT "partition", "offset", value FROM frames f WHERE topic = 'traffic'
@@ -204,6 +245,8 @@ SELECT "partition", "offset", value FROM frames f WHERE topic = 'traffic'
 """
 
 SQL = {
+    "car_last_seen_stream": CAR_LAST_SEEN_SQL,
+    "monitor_v85_stream": MONITOR_V85_SQL,
     "car_line_quarantine": CAR_QUARANTINE_SQL,
     "car_line_ingest": CAR_MESSAGES_SQL,
     "kafka_sensor_csv_table": SENSOR_TOPIC_TABLE_SQL,

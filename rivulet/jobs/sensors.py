@@ -13,7 +13,7 @@ from rivulet.session import run_dir
 from rivulet.sinks.files import both_sides
 from rivulet.sources.queue import on_topics
 from rivulet.sources.tables import read_table
-from rivulet.streaming import carried, keyed
+from rivulet.streaming import carried, keyed, rising
 from rivulet.streaming.io import read_table_stream
 
 
@@ -106,6 +106,11 @@ def sensor_coldest_stream(spark: SparkSession, folder: str) -> DataFrame:
     return carried.coldest_readings(read_table_stream(spark, folder, "readings"), run_dir(spark, "sensor_coldest_stream"))
 
 
+def rising_temperature_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors of a stream whose temperature has not dropped for 10 seconds after a rise, each alert once."""
+    return rising.rising_alerts(read_table_stream(spark, folder, "readings"), run_dir(spark, "rising_temperature_alert_stream"))
+
+
 def sensor_top2_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Changes of each sensor's two highest temperatures over a stream, as retractions and additions."""
     return keyed.top_changelog(read_table_stream(spark, folder, "readings"), run_dir(spark, "sensor_top2_changelog"))

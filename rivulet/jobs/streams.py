@@ -19,7 +19,7 @@ def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over a stream of text lines, updated per batch; the final table."""
     lines = io.read_table_stream(spark, folder, "text_lines")
     base = run_dir(spark, "word_count_stream")
-    io.run_to_end(io.start_update_log(word_counts(lines), f"{base}/out", f"{base}/checkpoint"))
+    io.run_to_end(io.start_update_log(word_counts(lines), f"{base}/out", f"{base}/checkpoint", ["word"]))
     return io.read_update_log(spark, f"{base}/out", ["word"])
 
 
@@ -39,7 +39,7 @@ def watched_word_counts(spark: SparkSession, watch_dir: str, state_dir: str,
     ``state_dir`` resumes from the checkpoint and only reads new files.
     """
     lines = io.watch_text_folder(spark, watch_dir, max_files_per_trigger)
-    io.run_to_end(io.start_update_log(word_counts(lines), f"{state_dir}/out", f"{state_dir}/checkpoint"))
+    io.run_to_end(io.start_update_log(word_counts(lines), f"{state_dir}/out", f"{state_dir}/checkpoint", ["word"]))
     return io.read_update_log(spark, f"{state_dir}/out", ["word"])
 
 
@@ -52,7 +52,7 @@ def resumable_count_avg(spark: SparkSession, source_dir: str, state_dir: str,
     neither loses nor double-counts rows.
     """
     stream = io.read_parquet_stream(spark, source_dir, READINGS, max_files_per_trigger)
-    io.run_to_end(io.start_update_log(sensor_count_avg(stream), f"{state_dir}/out", f"{state_dir}/checkpoint"))
+    io.run_to_end(io.start_update_log(sensor_count_avg(stream), f"{state_dir}/out", f"{state_dir}/checkpoint", ["id"]))
     return io.read_update_log(spark, f"{state_dir}/out", ["id"])
 
 

@@ -90,6 +90,18 @@ def parse_car_messages(records: DataFrame) -> DataFrame:
     ])
 
 
+def parse_timed_passes(records: DataFrame) -> DataFrame:
+    """``parse_car_messages`` whose time is also real and written ``yyyy-MM-dd HH:mm:ss``: ``passed_at``, in UTC."""
+    parsed = parse_car_messages(records)
+    timed = parsed.withColumn("passed_at", real_time(F.col("time_str")))
+    return timed.withColumn("valid", F.col("valid") & F.col("passed_at").isNotNull())
+
+
+def real_time(text: Column) -> Column:
+    """The time that ``text`` states, null unless it is real and written exactly ``yyyy-MM-dd HH:mm:ss``."""
+    return F.when(text.rlike(TIME_TEXT), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+
+
 def parse_sensor_messages(records: DataFrame, allow_nan: bool = False) -> DataFrame:
     """Queue records whose value is a CSV reading ``id,ts,temperature`` in UTF-8.
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from fractions import Fraction
+from itertools import accumulate as accumulate_counts
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -154,39 +156,54 @@ class SpeedStats(MergeableAggregate):
         return out
 
 
-def aggregate_mergeable(df: DataFrame, keys: list[str], agg: MergeableAggregate,
-                        flush_rows: int = 200_000) -> DataFrame:
-    """Run a ``MergeableAggregate`` per group in two phases, vectorized over Arrow batches.
+class SpeedPercentile(MergeableAggregate):
+    """Count, mean and a percentile of ``speed``: the lowest speed that at least ``share`` of the rows don't exceed.
 
-    Phase 1 (``mapInPandas``): each task folds its batches with ``add`` and
-    keeps merging them, emitting partial accumulators whenever more than
-    ``flush_rows`` groups are held. Phase 2: Spark shuffles the partials by
-    group and sorts them within each partition; each batch's complete groups
-    are merged with one vectorized ``merge`` and finished with ``result``,
-    and only the batch's last (possibly unfinished) group is carried into
-    the next batch. No group's rows are ever gathered in one place, and a
-    hot group only has as many partials as there were map tasks.
+    The accumulator counts the rows of each speed, so the percentile is exact.
     """
-    key_fields = [df.schema[k] for k in keys]
-    key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
-    partial_schema = f"{key_ddl}, {agg.accumulator_schema}"
-    out_schema = f"{key_ddl}, {agg.result_schema}"
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            accs = agg.add(batch, keys)
-            held = accs if held is None else agg.merge(pd.concat([held, accs], ignore_index=True), keys)
-            if len(held) > flush_rows:
-                yield held
-                held = None
-        if held is not None and not held.empty:
-            yield held
+    accumulator_schema = "speeds array<int>, counts array<bigint>"
+
+    def __init__(self, share: str = "0.85", name: str = "v85"):
+        self.share, self.name = Fraction(share), name
+        self.result_schema = f"cnt long, avg_speed double, {name} int"
+
+    def create(self) -> dict:
+        return {"speeds": [], "counts": []}
+
+    def add(self, rows, keys):
+        return self._listed(rows.assign(counts=1).rename(columns={"speed": "speeds"}), keys)
+
+    def merge(self, accs, keys):
+        return self._listed(accs.explode(["speeds", "counts"]), keys)
+
+    def _listed(self, counted: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+        sums = counted.groupby([*keys, "speeds"], dropna=False)["counts"].sum().reset_index()
+        return sums.groupby(keys, sort=False, dropna=False)[["speeds", "counts"]].agg(list).reset_index()
+
+    def result(self, merged):
+        out = []
+        for speeds, counts in zip(merged["speeds"], merged["counts"], strict=True):
+            total, passed = sum(counts), accumulate_counts(counts)
+            least = next(s for s, n in zip(speeds, passed, strict=True) if n >= self.share * total)
+            out.append((total, sum(s * n for s, n in zip(speeds, counts, strict=True)) / total, least))
+        return pd.DataFrame(out, columns=["cnt", "avg_speed", self.name])
+
+
+def _schema(df: DataFrame, keys: list[str], columns: str) -> str:
+    return ", ".join([*(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys), columns])
+
+
+def _merged(accs: DataFrame, keys: list[str], agg: MergeableAggregate, finished: bool) -> DataFrame:
+    """Merge the accumulators of each group; ``finished`` turns them into results.
 
-    def finish(accs: pd.DataFrame) -> pd.DataFrame:
-        merged = agg.merge(accs, keys)
+    Spark shuffles them by group and sorts them within each partition. Each batch's complete groups are merged with one
+    vectorized ``merge``, and only the batch's last (possibly unfinished) group is carried into the next batch.
+    """
+    def finish(part: pd.DataFrame) -> pd.DataFrame:
+        merged = agg.merge(part, keys)
+        if not finished:
+            return merged
         return pd.concat([merged[keys].reset_index(drop=True), agg.result(merged).reset_index(drop=True)], axis=1)
 
     def same_as_last(batch: pd.DataFrame) -> pd.Series:
@@ -206,14 +223,59 @@ def aggregate_mergeable(df: DataFrame, keys: list[str], agg: MergeableAggregate,
                 batch = pd.concat([carry, batch], ignore_index=True)
             tail = same_as_last(batch)
             carry = batch[tail]
+            if len(carry) > 1:
+                carry = agg.merge(carry, keys)
             done = batch[~tail]
             if not done.empty:
                 yield finish(done)
         if carry is not None and not carry.empty:
             yield finish(carry)
 
-    partials = df.mapInPandas(partial, partial_schema)
-    return partials.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(final, out_schema)
+    return (accs.repartition(*keys).sortWithinPartitions(*keys)
+            .mapInPandas(final, _schema(accs, keys, agg.result_schema if finished else agg.accumulator_schema)))
+
+
+def partial_accumulators(df: DataFrame, keys: list[str], agg: MergeableAggregate, flush_rows: int = 200_000) -> DataFrame:
+    """Each task folds its batches with ``add`` and keeps merging them; a group has at most a few rows from each task."""
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            accs = agg.add(batch, keys)
+            held = accs if held is None else agg.merge(pd.concat([held, accs], ignore_index=True), keys)
+            if len(held) > flush_rows:
+                yield held
+                held = None
+        if held is not None and not held.empty:
+            yield held
+
+    return df.mapInPandas(partial, _schema(df, keys, agg.accumulator_schema))
+
+
+def accumulate(df: DataFrame, keys: list[str], agg: MergeableAggregate) -> DataFrame:
+    """One accumulator row per group, to be stored and merged with later ones."""
+    return merge_accumulators(partial_accumulators(df, keys, agg), keys, agg)
+
+
+def merge_accumulators(accs: DataFrame, keys: list[str], agg: MergeableAggregate) -> DataFrame:
+    """One accumulator row per group from several."""
+    return _merged(accs, keys, agg, finished=False)
+
+
+def finish_accumulators(accs: DataFrame, keys: list[str], agg: MergeableAggregate) -> DataFrame:
+    """The results of all groups from any number of accumulator rows each."""
+    return _merged(accs, keys, agg, finished=True)
+
+
+def aggregate_mergeable(df: DataFrame, keys: list[str], agg: MergeableAggregate,
+                        flush_rows: int = 200_000) -> DataFrame:
+    """Run a ``MergeableAggregate`` per group in two phases, vectorized over Arrow batches.
+
+    Partial accumulators are made in each task, then merged after a shuffle by group. No group's rows are ever gathered
+    in one place, and a hot group only has as many partials as there were map tasks.
+    """
+    return finish_accumulators(partial_accumulators(df, keys, agg, flush_rows), keys, agg)
 
 
 def rich_map(df: DataFrame, fn: Callable[[pd.DataFrame, int, object], pd.DataFrame], schema: str,

@@ -125,6 +125,11 @@ def _sql_of_ordinal(df: DataFrame, name: str) -> str:
     return f"CAST(`{name}` AS BIGINT)"
 
 
+def range_number(df: DataFrame, name: str, plan: BucketPlan) -> Column:
+    """The number of the range that a row's value of column ``name`` lies in."""
+    return F.expr(f"CAST(({_sql_of_ordinal(df, name)} - {plan.low}L) DIV {plan.width}L AS BIGINT)")
+
+
 def _within(scan: Scan, spec) -> Column:
     frame = spec.rowsBetween(Window.unboundedPreceding, 0 if scan.inclusive else -1)
     if scan.kind == "count":
@@ -203,7 +208,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
         spec = Window.partitionBy(*keys).orderBy(*sort) if keys else Window.orderBy(*sort)
         return df.select("*", *[_within(s, spec).alias(s.name) for s in scans])
 
-    bucket = F.expr(f"CAST(({_sql_of_ordinal(df, order[0])} - {plan.low}L) DIV {plan.width}L AS BIGINT)")
+    bucket = range_number(df, order[0], plan)
     if keys:
         # Only keys with more rows than one bucket holds are split; every other
         # key stays whole in bucket -1 and needs no carry. Each hot key has more

@@ -3,9 +3,9 @@
 Sinks here are idempotent per micro-batch, so a query restarted from its
 checkpoint neither loses nor double-counts a batch:
 
-* the update log writes each batch's changed rows to ``<out>/batch_id=<n>``
-  with overwrite, so a replayed batch replaces its own output, and readers
-  take each key's row from the latest batch;
+* the update log keeps each batch's changed rows in ``streaming.levels``: a
+  replayed batch replaces its own output, and readers take each key's row
+  from the latest batch;
 * the append sink is Spark's file sink, which commits files through its own
   metadata log.
 """
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rivulet.schemas import LINES, TABLES
+from rivulet.streaming.levels import Merge, add_batch, read_levels
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
@@ -58,11 +59,11 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
-def start_update_log(updates: DataFrame, out: str, checkpoint: str, trigger: str | None = "availableNow",
+def start_update_log(updates: DataFrame, out: str, checkpoint: str, keys: list[str], trigger: str | None = "availableNow",
                      name: str | None = None) -> StreamingQuery:
-    """Run an ``update``-mode query whose batches land in ``<out>/batch_id=<n>``."""
+    """Run an ``update``-mode query whose batches change the table below ``out``, one row for each value of ``keys``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        add_batch(batch.withColumn("_batch", F.lit(batch_id)), out, batch_id, latest_rows(keys))
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     if name:
@@ -70,12 +71,19 @@ def start_update_log(updates: DataFrame, out: str, checkpoint: str, trigger: str
     return _trigger(writer.foreachBatch(write_batch), trigger).start()
 
 
+def latest_rows(keys: list[str]) -> Merge:
+    """Each key's row from its latest batch."""
+    def merge(log: DataFrame) -> DataFrame:
+        values = [c for c in log.columns if c not in (*keys, "_batch")]
+        row = F.max_by(F.struct(*values), "_batch").alias("_row")
+        return log.groupBy(*keys).agg(row, F.max("_batch").alias("_batch")).select(*keys, *[f"_row.{c}" for c in values], "_batch")
+
+    return merge
+
+
 def read_update_log(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The current table of an update log: each key's row from its latest batch."""
-    log = spark.read.parquet(out)
-    cols = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id"))
-    return log.groupBy(*keys).agg(latest.alias("_row")).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
+    """The current table of an update log."""
+    return read_levels(spark, out, latest_rows(keys)).drop("_batch")
 
 
 def start_append(rows: DataFrame, out: str, checkpoint: str, trigger: str | None = "availableNow",
