@@ -63,8 +63,14 @@ def trim_spaces(text: Column) -> Column:
 
 
 def decode_utf8(data: Column) -> Column:
-    """Bytes to text; every invalid UTF-8 sequence becomes U+FFFD; null stays null."""
-    return F.make_valid_utf8(data.cast("string"))
+    """Bytes to text; null stays null.
+
+    U+FFFD stands for each sequence that breaks off early, for each encoded surrogate, whole or broken off, and for every
+    other invalid byte. That is how Java decodes, and Spark's regular expressions work on Java strings: replacing the
+    empty match at the start changes nothing else.
+    """
+    text = data.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.regexp_replace(text, r"\A", ""))
 
 
 def is_valid_utf8(data: Column) -> Column:

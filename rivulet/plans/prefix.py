@@ -17,8 +17,8 @@ When one key holds a large share of the rows this does not scale.
 4. The carry is joined back on (key, bucket) and combined with the
    in-bucket value.
 
-Buckets are sized from the order column's range and the row count (one small
-aggregate), aiming at ``rowsPerBucket`` rows each. When a keyed input fits in
+Buckets are cut at quantiles of the order column, aiming at ``rowsPerBucket``
+rows each. When a keyed input fits in
 one bucket, step 1 alone is the answer and nothing else is planned. Otherwise
 only hot keys (more rows than one bucket holds, found with one partially
 aggregated count per key) are cut into ranges; all other keys stay whole and
@@ -38,7 +38,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
@@ -47,6 +47,8 @@ DEFAULT_ROWS_PER_BUCKET = 4_000_000
 # Hot keys are broadcast while their count bound (rows / target) stays below this.
 HOT_KEYS_BROADCAST_LIMIT = 2_000_000
 
+MOST_SEGMENTS, SKETCH_SIZE = 512, 4096
+
 KINDS = ("count", "sum", "max", "min", "first", "last")
 
 
@@ -79,6 +81,9 @@ class BucketPlan:
     rows: int
     high: int = 0
     target: int = DEFAULT_ROWS_PER_BUCKET
+    # Where segments of about equal row counts start, and how many buckets each is cut into. Without, one segment.
+    edges: tuple[int, ...] = ()
+    cells: int = 1
 
     def at_least(self, buckets: int) -> "BucketPlan":
         """The same range cut into at least ``buckets`` buckets."""
@@ -103,16 +108,28 @@ def ordinal(df: DataFrame, name: str) -> Column:
 
 
 def plan_buckets(df: DataFrame, order_col: str, target_rows: int | None = None) -> BucketPlan:
-    """Size buckets over ``order_col`` from one small aggregate (min, max, count)."""
-    target = target_rows or rows_per_bucket(df.sparkSession)
+    """Size buckets over ``order_col`` from one small aggregate (min, max, count).
+
+    An input of more than one bucket is cut at quantiles, from a sketch of the column, so that a few values far off or
+    a busy hour don't make one bucket much larger than the others.
+    """
+    spark = df.sparkSession
+    target = target_rows or rows_per_bucket(spark)
     pos = ordinal(df, order_col)
     low, high, rows = df.agg(F.min(pos), F.max(pos), F.count(F.lit(1))).first()
     if rows == 0 or low is None:
         return BucketPlan(0, 1, 1, rows, 0, target)
-    buckets = max(1, math.ceil(rows / target))
-    width = max(1, math.ceil((high - low + 1) / buckets))
-    buckets = (high - low) // width + 1
-    return BucketPlan(int(low), int(width), int(buckets), int(rows), int(high), int(target))
+    buckets = math.ceil(rows / target)
+    if buckets <= 1:
+        return BucketPlan(int(low), int(high - low + 1), 1, int(rows), int(high), int(target))
+    buckets = max(buckets, spark.sparkContext.defaultParallelism)
+    segments = min(buckets, MOST_SEGMENTS)
+    sketch = df.select(pos.alias("_pos")).agg(F.kll_sketch_agg_bigint("_pos", F.lit(SKETCH_SIZE)).alias("_sketch"))
+    ranks = F.array(*[F.lit(i / segments) for i in range(1, segments)])
+    starts = sketch.select(F.kll_sketch_get_quantile_bigint("_sketch", ranks)).first()[0]
+    edges = tuple(sorted({int(low), *(int(s) for s in starts)}))
+    cells = math.ceil(buckets / segments)
+    return BucketPlan(int(low), int(high - low + 1), len(edges) * cells, int(rows), int(high), int(target), edges, cells)
 
 
 def _sql_of_ordinal(df: DataFrame, name: str) -> str:
@@ -127,7 +144,15 @@ def _sql_of_ordinal(df: DataFrame, name: str) -> str:
 
 def range_number(df: DataFrame, name: str, plan: BucketPlan) -> Column:
     """The number of the range that a row's value of column ``name`` lies in."""
-    return F.expr(f"CAST(({_sql_of_ordinal(df, name)} - {plan.low}L) DIV {plan.width}L AS BIGINT)")
+    value = _sql_of_ordinal(df, name)
+    if not plan.edges:
+        return F.expr(f"CAST(({value} - {plan.low}L) DIV {plan.width}L AS BIGINT)")
+    # A binary search for the segment; values outside the planned range belong to the first or last bucket.
+    value = f"least(greatest({value}, {plan.low}L), {plan.high}L)"
+    edges = f"array({', '.join(f'{e}L' for e in (*plan.edges, plan.high + 1))})"
+    steps = ", ".join(str(1 << i) for i in reversed(range(len(plan.edges).bit_length())))
+    return F.expr(f"""aggregate(array({steps}), 0, (at, step) -> IF(get({edges}, at + step) <= {value}, at + step, at),
+        at -> CAST(at * {plan.cells}L + ({value} - get({edges}, at)) * {plan.cells}L DIV (get({edges}, at + 1) - get({edges}, at)) AS BIGINT))""")
 
 
 def _within(scan: Scan, spec) -> Column:
@@ -272,38 +297,34 @@ def trailing(df: DataFrame, keys: list[str], order: list[str], size: int,
     """Aggregates over each row's frame of itself and up to ``size - 1`` rows before it.
 
     Keys small enough for one task use one native window per key. Rows of
-    hot keys are ranked with ``running`` (skew-safe), copied to the ``size``
-    frames they belong to, and grouped by (key, rank): every group has at
-    most ``size`` rows, so no key can make a task large. ``carry_cols`` are
+    hot keys are ranked with ``running`` (skew-safe) and cut into blocks of
+    consecutive ranks. Only the last ``size - 1`` rows of a block are copied, to
+    the next block, where they complete the first frames. ``carry_cols`` are
     columns of the frame's own (last) row to keep. ``emit`` maps the frame's
     1-based rank column to a condition selecting which frames to output.
     """
     carry_cols = carry_cols or []
     plan = plan or plan_buckets(df, order[0], target_rows)
 
+    def framed(part: DataFrame, spec: WindowSpec, rank: Column, own: Column) -> DataFrame:
+        frame = spec.rowsBetween(-(size - 1), 0)
+        out = part.select(*keys, *carry_cols, rank.alias("_rank"), own.alias("_own"),
+                          *[agg.over(frame).alias(name) for name, agg in aggregates.items()]).where("_own")
+        return (out if emit is None else out.where(emit(F.col("_rank")))).drop("_rank", "_own")
+
     def windowed(part: DataFrame) -> DataFrame:
         spec = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
-        frame = spec.rowsBetween(-(size - 1), 0)
-        out = part.select(*keys, *carry_cols, F.row_number().over(spec).alias("_rank"),
-                          *[agg.over(frame).alias(name) for name, agg in aggregates.items()])
-        if emit is not None:
-            out = out.where(emit(F.col("_rank")))
-        return out.drop("_rank")
+        return framed(part, spec, F.row_number().over(spec), F.lit(True))
 
     if plan.buckets <= 1:
         return windowed(df)
 
     tagged = _tag_hot(df, keys, plan)
     cold = windowed(tagged.where(F.col("_hot").isNull()).drop("_hot"))
-    hot = tagged.where(F.col("_hot")).drop("_hot")
-    ranked = running(hot, keys, order, [Scan("_rank", "count")], plan=plan)
-    spread = ranked.select("*", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("_off"))
-    spread = spread.withColumn("_target", F.col("_rank") + F.col("_off"))
-    if emit is not None:
-        spread = spread.where(emit(F.col("_target")))
-    own = F.max(F.when(F.col("_off") == 0, F.struct(*[F.col(c) for c in carry_cols] or [F.lit(True)])))
-    grouped = spread.groupBy(*keys, "_target").agg(own.alias("_own"),
-                                                   *[agg.alias(name) for name, agg in aggregates.items()])
-    grouped = grouped.where(F.col("_own").isNotNull())
-    hot_out = grouped.select(*keys, *[F.col(f"_own.{c}").alias(c) for c in carry_cols], *aggregates.keys())
-    return cold.unionByName(hot_out)
+    ranked = running(tagged.where(F.col("_hot")).drop("_hot"), keys, order, [Scan("_rank", "count")], plan=plan)
+    block_rows = max(plan.target, size)
+    block, place = F.floor((F.col("_rank") - 1) / block_rows), (F.col("_rank") - 1) % block_rows
+    blocks = F.when(place > block_rows - size, F.array(block, block + 1)).otherwise(F.array(block))
+    shared = ranked.select("*", F.explode(blocks).alias("_block"))
+    spec = Window.partitionBy(*keys, "_block").orderBy("_rank")
+    return cold.unionByName(framed(shared, spec, F.col("_rank"), F.col("_block") == block))

@@ -1,3 +1,6 @@
+import itertools
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +98,28 @@ def test_decode_utf8_replaces_invalid_bytes(spark):
     df = spark.createDataFrame([(s,) for s in samples], "v binary")
     got = [r.d for r in df.select(decode_utf8(F.col("v")).alias("d")).collect()]
     assert got == [None if s is None else s.decode("utf-8", "replace") for s in samples]
+
+
+def decoded(data: bytes) -> str:
+    """The same rule, byte by byte."""
+    out, at = [], 0
+    while at < len(data):
+        lead = data[at]
+        size = 1 if lead < 0x80 else 2 if 0xC2 <= lead <= 0xDF else 3 if 0xE0 <= lead <= 0xEF else 4 if 0xF0 <= lead <= 0xF4 else 0
+        low, high = {0xE0: (0xA0, 0xBF), 0xF0: (0x90, 0xBF), 0xF4: (0x80, 0x8F)}.get(lead, (0x80, 0xBF))
+        end = at + 1
+        while end < min(at + size, len(data)) and low <= data[end] <= high:
+            end, low, high = end + 1, 0x80, 0xBF
+        surrogate = lead == 0xED and end - at > 1 and data[at + 1] >= 0xA0
+        out.append(data[at:end].decode() if size == end - at and not surrogate else "\ufffd")
+        at = end
+    return "".join(out)
+
+
+def test_invalid_bytes_are_replaced_one_by_one(spark):
+    octets = [0x41, 0x80, 0x8F, 0x90, 0xA0, 0xBF, 0xC0, 0xC2, 0xE0, 0xE4, 0xED, 0xEF, 0xF0, 0xF4, 0xF5]
+    cases = [bytes(case) for size in range(4) for case in itertools.product(octets, repeat=size)]
+    cases += [bytes(random.Random(i).choices(octets, k=7)) for i in range(5000)] + ["é漢😀".encode()]
+    got = spark.createDataFrame([(case,) for case in cases], "data binary").select("data", decode_utf8(F.col("data")).alias("text")).collect()
+    assert [r["text"] for r in got] == [decoded(bytes(r["data"])) for r in got]
+    assert decoded(b"\xe4\xbaA") == "\ufffdA" and decoded(b"\xed\xa0\x80") == "\ufffd"

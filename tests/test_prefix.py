@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.plans.prefix import Scan, _tag_hot, hot_keys, plan_buckets, running, trailing
+from rivulet.plans.prefix import Scan, _tag_hot, hot_keys, plan_buckets, range_number, running, trailing
 from rivulet.plans.watermark import first_arrival_reaching, with_watermark_before
 
 
@@ -117,3 +117,16 @@ def test_watermark_and_first_arrival(spark, bucket_rows):
     marks = spark.createDataFrame([(1007,), (1067,), (1112,), (1049,)], "m bigint")
     got = {r.m: r.first_seq for r in first_arrival_reaching(df, marks, "m", "seq", "ts").collect()}
     assert got == {1007: 2, 1067: 5, 1112: None, 1049: 2}
+
+
+def test_ranges_stay_even_when_a_clock_is_far_off(spark):
+    df = spark.range(20_000).selectExpr("CASE WHEN id < 15000 THEN id DIV 3 ELSE id * id END AS seq").union(
+        spark.createDataFrame([(10 ** 15,), (-10 ** 15,)], "seq bigint"))
+    plan = plan_buckets(df, "seq", target_rows=500)
+    number = range_number(df, "seq", plan)
+    sizes = df.groupBy(number.alias("range")).agg(F.count("*").alias("n"), F.min("seq").alias("low"), F.max("seq").alias("high")).collect()
+    assert max(r["n"] for r in sizes) <= 2 * 20_002 / plan.buckets and len(sizes) <= plan.buckets
+    ordered = sorted(sizes, key=lambda r: r["range"])
+    assert all(a["high"] < b["low"] for a, b in zip(ordered, ordered[1:]))
+    outside = spark.createDataFrame([(-2 ** 62,), (2 ** 62,)], "seq bigint").select(range_number(df, "seq", plan).alias("r")).collect()
+    assert [r["r"] for r in outside] == [0, plan.buckets - 1]
