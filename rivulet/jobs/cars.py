@@ -75,7 +75,8 @@ def car_count_window_avg(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def car_rich_map_subtask(spark: SparkSession, folder: str) -> DataFrame:
-    return udx.with_subtask(cars(spark, folder))
+    """Which parallel task handled each record; every task logs when it starts and how many records it has mapped."""
+    return udx.with_subtask(cars(spark, folder), setup=udx.open_count, teardown=udx.log_count)
 
 
 def window_custom_aggregate(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,11 +90,13 @@ def window_custom_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_console_print(spark: SparkSession, folder: str) -> DataFrame:
-    """Car records rendered as labelled console lines (``high> ...`` / ``low> ...``)."""
+    """Print car records as labelled lines (``high> ...`` / ``low> ...``) where their tasks run; returns the lines."""
     tagged = routing.tag_routes(cars(spark, folder), F.col("speed") > 60, "high", "low")
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("null"))
               for c in ("seq", "monitor_id", "car_id", "time_str", "speed")]
-    return tagged.select("route", F.concat(F.col("route"), F.lit("> "), F.concat_ws(",", *fields)).alias("line"))
+    lines = tagged.select("route", F.concat(F.col("route"), F.lit("> "), F.concat_ws(",", *fields)).alias("line"))
+    routing.print_rows(lines)
+    return lines
 
 
 def monitor_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:

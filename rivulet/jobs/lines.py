@@ -70,21 +70,24 @@ def sensor_csv_filter_export(spark: SparkSession, folder: str, out: str | None =
     """sensor_6's valid readings appended as headerless CSV to the folder ``out``, read back; all lines are kept by side."""
     rows = files.both_sides(sensor_lines(spark, folder), run_dir(spark, "sensor_csv_export_lines"))
     picked = ingest.accepted(rows, ["id", "temperature"]).where(F.col("id") == "sensor_6")
-    out = out or run_dir(spark, "sensor_csv_export")
-    files.append_csv(picked, out)
-    return spark.read.schema("id string, temperature double").csv(out)
+    own = files.append_csv(picked, out or run_dir(spark, "sensor_csv_export"))
+    return spark.read.schema("id string, temperature double").csv(own)
 
 
 def sensor_log_jump_alert(spark: SparkSession, folder: str) -> DataFrame:
-    """Jumps of at least 10 degrees between consecutive valid lines of a sensor, in line order."""
-    parsed = ingest.parse_sensor_lines(read_lines(spark, folder, "sensor_log"))
+    """Jumps of at least 10 degrees between consecutive valid lines of a sensor, in line order; rejected lines are kept."""
+    parsed = files.both_sides(ingest.parse_sensor_lines(read_lines(spark, folder, "sensor_log")), run_dir(spark, "sensor_log_jumps"))
     valid = ingest.accepted(parsed, ["line_no", "id", "temperature"])
     return alerts.jump_alerts(valid, 10.0, order="line_no").select("id", "temperature", "prev_temperature")
 
 
 def sensor_log_tumble_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines to 10 s tumbling count/mean with a 2 s watermark, as insert-only changes."""
-    parsed = ingest.parse_sensor_lines(read_lines(spark, folder, "sensor_log"))
+    """Raw lines to 10 s tumbling count/mean with a 2 s watermark, as insert-only changes.
+
+    Lines whose time has more than ten digits are no readings: they are kept aside and don't move the watermark.
+    """
+    lines = ingest.parse_epoch_lines(read_lines(spark, folder, "sensor_log"), negative=True)
+    parsed = files.both_sides(lines, run_dir(spark, "sensor_log_windows"))
     valid = ingest.accepted(parsed, ["line_no", "id", "ts", "temperature"])
     counted = lateness.tumble_dropping_late(valid, size=10, bound=2, order="line_no")
     return counted.select(F.lit(True).alias("is_add"), "id", "cnt", "avg_temp", "window_end")
@@ -106,7 +109,7 @@ def raw_traffic_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def raw_export_speed_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The speed board after merging each car's latest speed from the camera export."""
     parsed = ingest.parse_camera_speeds(read_table(spark, folder, "camera_export"))
-    good = parsed.where("valid")
+    good = files.both_sides(parsed, run_dir(spark, "camera_speeds")).where("valid")
     latest = upserts.latest_per_key(good, "car_id", "speed", ["pass_time", "speed"])
     return upserts.merge_into(read_table(spark, folder, "speed_board"), latest, "car_id", "speed")
 

@@ -45,6 +45,11 @@ def traffic(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.parse_car_messages(queue.on_topics(records(spark, folder), ["traffic"]))
 
 
+def traffic_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid records of the traffic topic; all, accepted and rejected, stay in the shared folder, each by themselves."""
+    return both_sides(traffic(spark, folder), run_dir(spark, "traffic_messages")).where("valid")
+
+
 def sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed records of the sensor topic; accepted and rejected ones stay in the shared folder, each by themselves."""
     parsed = ingest.parse_sensor_messages(queue.on_topics(records(spark, folder), ["sensor"]))
@@ -80,13 +85,12 @@ def kafka_sensor_tumble(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def traffic_frames_window_count(spark: SparkSession, folder: str) -> DataFrame:
-    valid = ingest.accepted(traffic(spark, folder), ["car_id", "timestamp"])
+    valid = traffic_messages(spark, folder)
     return windows.window_count(valid, ["car_id"], "timestamp", 3.0)
 
 
 def _distinct_cars(spark: SparkSession, folder: str) -> DataFrame:
-    valid = traffic(spark, folder).where("valid")
-    return queue.distinct_records(valid)
+    return queue.distinct_records(traffic_messages(spark, folder))
 
 
 def traffic_frames_rolling_max(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +142,7 @@ def car_speed_hash_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def car_speed_search_index(spark: SparkSession, folder: str) -> DataFrame:
     """One all-string document per valid traffic record delivered, for index ``sensor``."""
-    valid = traffic(spark, folder).where("valid").withColumn("speed", long_text(F.col("speed")))
+    valid = traffic_messages(spark, folder).withColumn("speed", long_text(F.col("speed")))
     return upserts.search_documents(valid, "sensor", {"id": "car_id", "speed": "speed", "ts": "time_str"})
 
 

@@ -13,7 +13,7 @@ from rivulet.session import run_dir
 from rivulet.sinks.files import both_sides
 from rivulet.sources.queue import on_topics
 from rivulet.sources.tables import read_table
-from rivulet.streaming import carried, keyed, rising
+from rivulet.streaming import carried, keyed, rising, silence
 from rivulet.streaming.io import read_table_stream
 
 
@@ -73,7 +73,7 @@ def sensor_named_view_query(spark: SparkSession, folder: str) -> DataFrame:
 def temperature_side_output(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Readings tagged ``main`` (above 30) or ``lowTemp`` (the rest), each written to its own folder below ``out``."""
     tagged = routing.side_output(readings(spark, folder).select("seq", "id", "ts", "temperature"), 30.0)
-    return both_sides(tagged, out or run_dir(spark, "temperature_side_output"), "output").select(tagged.columns)
+    return both_sides(tagged, out or run_dir(spark, "temperature_side_output"), "output")
 
 
 def sensor_event_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,8 +87,9 @@ def sensor_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_window_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """Coldest reading per sensor and 15 s window with firings, refirings and late rows."""
-    return lateness.window_min_with_lateness(readings(spark, folder), size=15, bound=2, lateness=60)
+    """Coldest reading per sensor and 15 s window with firings, refirings and late rows, each kind in a folder of its own."""
+    found = lateness.window_min_with_lateness(readings(spark, folder), size=15, bound=2, lateness=60)
+    return both_sides(found, run_dir(spark, "sensor_window_lateness"), "kind")
 
 
 def sensor_tumble_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,6 +112,11 @@ def rising_temperature_alert_stream(spark: SparkSession, folder: str) -> DataFra
     return rising.rising_alerts(read_table_stream(spark, folder, "readings"), run_dir(spark, "rising_temperature_alert_stream"))
 
 
+def sensor_silence_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors of a stream that have sent nothing for a minute, and when they are back."""
+    return silence.silences(read_table_stream(spark, folder, "readings"), run_dir(spark, "sensor_silence_stream"))
+
+
 def sensor_top2_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Changes of each sensor's two highest temperatures over a stream, as retractions and additions."""
     return keyed.top_changelog(read_table_stream(spark, folder, "readings"), run_dir(spark, "sensor_top2_changelog"))
@@ -307,7 +313,18 @@ SELECT DISTINCT 'timer' AS kind, NULL::BIGINT AS seq, id, NULL::INTEGER AS len,
 FROM readings
 """
 
+SENSOR_SILENCES_SQL = """
+WITH followed AS (
+  SELECT *, lead(arrived_at) OVER (PARTITION BY id ORDER BY seq) AS next_at, max(arrived_at) OVER () AS latest FROM readings
+),
+quiet AS (SELECT * FROM followed WHERE coalesce(next_at, latest) - arrived_at >= INTERVAL 1 MINUTE)
+SELECT 'silent' AS kind, seq, id, arrived_at AS since, arrived_at + INTERVAL 1 MINUTE AS at FROM quiet
+UNION ALL
+SELECT 'back', seq, id, arrived_at, next_at FROM quiet WHERE next_at IS NOT NULL
+"""
+
 SQL = {
+    "sensor_silence_stream": SENSOR_SILENCES_SQL,
     "sensor_count_avg": SENSOR_COUNT_AVG_SQL,
     "sensor_udaf_avg": SENSOR_MEAN_TEMPERATURE_SQL,
     "sensor_count_avg_changelog": SENSOR_COUNT_AVG_CHANGELOG_SQL,

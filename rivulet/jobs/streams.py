@@ -24,11 +24,11 @@ def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_append_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """sensor_1's readings from a stream of raw lines, appended once each; the output rows."""
+    """sensor_1's readings from a stream of raw lines, appended once each; lines that are no readings are kept aside."""
     lines = io.read_table_stream(spark, folder, "sensor_log")
     base = run_dir(spark, "sensor_append_stream")
-    io.run_to_end(io.start_append(sensor_lines_of(lines, "sensor_1"), f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out")
+    io.run_to_end(io.start_append(sensor_lines_of(lines, "sensor_1"), f"{base}/out", f"{base}/checkpoint", split_by=("valid",)))
+    return spark.read.parquet(f"{base}/out").where("valid = 'true'").select("id", "temperature")
 
 
 def watched_word_counts(spark: SparkSession, watch_dir: str, state_dir: str,

@@ -62,10 +62,13 @@ def parse_sensor_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
     ])
 
 
-def parse_epoch_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
-    """``parse_sensor_lines`` whose ts is also one to ten digits: epoch seconds, not milliseconds or a negative number."""
+def parse_epoch_lines(lines: DataFrame, text_col: str = "value", negative: bool = False) -> DataFrame:
+    """``parse_sensor_lines`` whose ts also has one to ten digits: epoch seconds, not milliseconds.
+
+    A minus before them is valid only where ``negative`` times are.
+    """
     parsed = parse_sensor_lines(lines, text_col)
-    in_seconds = F.coalesce(F.split(text_col, ",")[1].rlike(r"\A[0-9]{1,10}\z"), F.lit(False))
+    in_seconds = F.coalesce(F.split(text_col, ",")[1].rlike(rf"\A{'-?' if negative else ''}[0-9]{{1,10}}\z"), F.lit(False))
     return parsed.withColumn("valid", F.col("valid") & in_seconds)
 
 

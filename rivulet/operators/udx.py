@@ -6,6 +6,7 @@ SQL callers need it, a registered form.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -302,9 +303,24 @@ def rich_map(df: DataFrame, fn: Callable[[pd.DataFrame, int, object], pd.DataFra
     return df.mapInPandas(run, schema)
 
 
-def with_subtask(cars: DataFrame, key: str = "car_id") -> DataFrame:
-    """(car_id, subtask): the index of the parallel task that handled each record."""
-    def tag(batch: pd.DataFrame, index: int, _resource) -> pd.DataFrame:
+def open_count(index: int) -> dict[str, int]:
+    logging.getLogger(__name__).info("task %d starts", index)
+    return {"rows": 0}
+
+
+def log_count(index: int, count: dict[str, int]) -> None:
+    logging.getLogger(__name__).info("task %d has mapped %d records", index, count["rows"])
+
+
+def with_subtask(cars: DataFrame, key: str = "car_id", setup: Callable[[int], dict[str, int]] = open_count,
+                 teardown: Callable[[int, dict[str, int]], None] = log_count) -> DataFrame:
+    """(car_id, subtask): the index of the parallel task that handled each record.
+
+    ``setup`` runs once in each task before its first record and makes its count of ``rows``; ``teardown`` gets the count
+    after the last one, also if the task fails.
+    """
+    def tag(batch: pd.DataFrame, index: int, count: dict[str, int]) -> pd.DataFrame:
+        count["rows"] += len(batch)
         return pd.DataFrame({key: batch[key], "subtask": pd.Series([index] * len(batch), dtype="int32")})
 
-    return rich_map(cars.select(key), tag, f"{key} string, subtask int")
+    return rich_map(cars.select(key), tag, f"{key} string, subtask int", setup, teardown)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from rivulet.schemas import TABLES
 
+# Tables of more files are joined with their line offsets by a shuffle.
+MOST_FILES_SENT = 100_000
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -50,5 +53,6 @@ def number_lines(raw: DataFrame) -> DataFrame:
         (F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
     offsets = offsets.fillna(0, subset=["_offset"])
-    return (raw.join(F.broadcast(offsets), "_file")
+    few = len(raw.inputFiles()) <= MOST_FILES_SENT
+    return (raw.join(F.broadcast(offsets) if few else offsets, "_file")
             .select("value", (F.col("_offset") + F.col("_row")).alias("line_no")))

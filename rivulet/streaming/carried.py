@@ -26,10 +26,11 @@ Step = Callable[[DataFrame, DataFrame | None, int | None], tuple[DataFrame, Data
 
 
 def run_carried(stream: DataFrame, base: str, step: Step, bound: int | None = 2, order: str = "seq",
-                event_time: str = "ts") -> tuple[DataFrame, DataFrame]:
+                event_time: str = "ts", split_by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Run ``step`` over every micro-batch until the input is consumed; all output, and the rows still carried.
 
-    Without a ``bound`` rows get no watermark of their own, and ``step`` gets the largest ``event_time`` so far.
+    Without a ``bound`` rows get no watermark of their own, and ``step`` gets the largest ``event_time`` so far. Output
+    that differs in ``split_by`` lies in folders of its own.
     """
     spark = stream.sparkSession
 
@@ -45,7 +46,7 @@ def run_carried(stream: DataFrame, base: str, step: Step, bound: int | None = 2,
         if seen is not None and bound is not None:
             rows = rows.withColumn("wm_s", F.greatest("wm_s", F.lit(seen - bound)))
         out, carry = step(rows, before(batch_id, "state"), None if latest is None else latest - (bound or 0))
-        out.write.mode("overwrite").parquet(f"{base}/out/batch_id={batch_id}")
+        out.write.mode("overwrite").partitionBy(*split_by).parquet(f"{base}/out/batch_id={batch_id}")
         carry.write.mode("overwrite").parquet(f"{base}/state/batch_id={batch_id}")
         spark.createDataFrame([(latest,)], "latest bigint").write.mode("overwrite").parquet(f"{base}/clock/batch_id={batch_id}")
 
@@ -107,7 +108,8 @@ def moving_rows(readings: DataFrame, base: str, preceding: int = 2, bound: int =
 def coldest_readings(readings: DataFrame, base: str, size: int = 15, bound: int = 2, lateness: int = 60) -> DataFrame:
     """Coldest reading per sensor and window, corrected by late readings; too late ones as rows of kind ``late``.
 
-    Each batch publishes the coldest of its own readings. The current table takes the coldest of what was published.
+    Each batch publishes the coldest of its own readings. The current table takes the coldest of what was published. Late
+    readings and windows lie in folders of their own.
     """
     columns = ["kind", "id", "window_end", "seq", "ts", "temperature"]
 
@@ -122,5 +124,5 @@ def coldest_readings(readings: DataFrame, base: str, size: int = 15, bound: int
         best = real.groupBy("kind", "id", "window_end").agg(F.min(F.struct("temperature", "seq", "ts")).alias("_best"))
         return rows.where(F.col("kind") == "late").unionByName(best.select("kind", "id", "window_end", "_best.*"))
 
-    out, _ = run_carried(readings, base, step, bound)
-    return coldest(out)
+    out, _ = run_carried(readings, base, step, bound, split_by=("kind",))
+    return coldest(out.select(*columns))

@@ -12,6 +12,8 @@ checkpoint neither loses nor double-counts a batch:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -87,9 +89,9 @@ def read_update_log(spark: SparkSession, out: str, keys: list[str]) -> DataFrame
 
 
 def start_append(rows: DataFrame, out: str, checkpoint: str, trigger: str | None = "availableNow",
-                 fmt: str = "parquet") -> StreamingQuery:
-    """Append-only output: each row is written once and never updated."""
-    writer = rows.writeStream.outputMode("append").format(fmt).option("checkpointLocation", checkpoint)
+                 fmt: str = "parquet", split_by: tuple[str, ...] = ()) -> StreamingQuery:
+    """Append-only output: each row is written once and never updated, in a folder for each value of ``split_by``."""
+    writer = rows.writeStream.outputMode("append").format(fmt).option("checkpointLocation", checkpoint).partitionBy(*split_by)
     return _trigger(writer, trigger).start(out)
 
 
@@ -116,3 +118,10 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
     if not ended:
         raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+
+
+def run_batches(stream: DataFrame, base: str, on_batch: Callable[[DataFrame, int], None]) -> SparkSession:
+    """Run ``on_batch`` over the micro-batches of the input present, from where the last run stopped."""
+    run_to_end(stream.writeStream.option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True)
+               .foreachBatch(on_batch).start())
+    return stream.sparkSession

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.aggregates import count_avg, word_count
-from rivulet.operators.ingest import accepted, parse_sensor_lines
+from rivulet.operators.ingest import parse_sensor_lines
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
@@ -20,9 +20,10 @@ def sensor_count_avg(readings: DataFrame) -> DataFrame:
 
 
 def sensor_lines_of(lines: DataFrame, sensor: str) -> DataFrame:
-    """Valid readings of one sensor from a stream of raw lines, as (id, temperature)."""
-    parsed = accepted(parse_sensor_lines(lines), ["id", "ts", "temperature"])
-    return parsed.where(F.col("id") == sensor).select("id", "temperature")
+    """Valid readings of one sensor from a stream of raw lines, and lines that are no readings: (id, temperature, value, valid)."""
+    rejected = ~F.col("valid")
+    return (parse_sensor_lines(lines).where(rejected | (F.col("id") == sensor))
+            .select("id", "temperature", F.when(rejected, F.col("value")).alias("value"), "valid"))
 
 
 def tumble_stream(readings: DataFrame, size: int = 10, bound: int = 2) -> DataFrame:

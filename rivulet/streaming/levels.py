@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 FAN = 8
@@ -63,9 +63,15 @@ def whole_blocks(spark: SparkSession, base: str, fan: int = FAN) -> list[str]:
     return []
 
 
-def read_levels(spark: SparkSession, base: str, merge: Merge, schema: StructType | str | None = None, fan: int = FAN) -> DataFrame:
-    """The current table. Without any batch it is empty and needs a ``schema``."""
+def read_levels(spark: SparkSession, base: str, merge: Merge, schema: StructType | str | None = None, fan: int = FAN,
+                where: Column | None = None) -> DataFrame:
+    """The current table. Without any batch it is empty and needs a ``schema``.
+
+    ``where`` is applied to the blocks' rows before they are merged, so it must hold for a key's newest row if it holds
+    for an older one.
+    """
     paths = whole_blocks(spark, base, fan)
     if not paths:
         return spark.createDataFrame([], schema)
-    return merge(spark.read.parquet(*paths))
+    rows = spark.read.parquet(*paths)
+    return merge(rows if where is None else rows.where(where))

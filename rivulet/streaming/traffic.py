@@ -6,28 +6,19 @@ stream's folder keeps the records that are no car passes, with their raw value.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.ingest import parse_timed_passes
 from rivulet.operators.udx import MergeableAggregate, accumulate, finish_accumulators, merge_accumulators
 from rivulet.sources.offsets import RANGES, add_offsets, first_deliveries
-from rivulet.streaming.io import run_to_end
+from rivulet.streaming.io import run_batches
 from rivulet.streaming.keyed import UNREAD_PLATE
 from rivulet.streaming.levels import add_batch, read_levels
 
 MONITOR_WINDOW = ["monitor_id", "window_start"]
 
 
-def run_batches(stream: DataFrame, base: str, on_batch: Callable[[DataFrame, int], None]) -> SparkSession:
-    """Run ``on_batch`` over the micro-batches of the input present, from where the last run stopped."""
-    run_to_end(stream.writeStream.option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True)
-               .foreachBatch(on_batch).start())
-    return stream.sparkSession
-
-
 def keep_rejected(parsed: DataFrame, base: str, batch_id: int) -> None:
     (parsed.where("NOT valid").select("topic", "partition", "offset", "value")
      .write.mode("overwrite").parquet(f"{base}/rejected/batch_id={batch_id}"))

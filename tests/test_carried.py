@@ -7,13 +7,14 @@ from rivulet.jobs.sensors import SQL
 from rivulet.operators import alerts
 from rivulet.schemas import READINGS
 from rivulet.sources.tables import read_table
-from rivulet.streaming import carried
+from rivulet.streaming import carried, silence
 from rivulet.streaming.io import read_parquet_stream
 
 STREAMS = {
     "sensor_tumble_stream": carried.closed_windows,
     "sensor_over_rows_stream": carried.moving_rows,
     "sensor_coldest_stream": carried.coldest_readings,
+    "sensor_silence_stream": silence.silences,
 }
 
 

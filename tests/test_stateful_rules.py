@@ -131,6 +131,8 @@ def test_log_tumble_job_in_line_order(spark, folder, small_buckets):
         if parsed is None:
             continue
         sid, ts, temp = parsed
+        if len(str(abs(ts))) > 10:  # no epoch seconds: the line is set aside
+            continue
         end = (ts // 10) * 10 + 10
         if top is None or end > top - 2:
             kept[(sid, end)].append(temp)
