@@ -7,7 +7,9 @@ above a threshold are content nodes. The smallest container that holds nearly al
 of their text is the article, and gives all its blocks, short ones included. Unless
 it is marked up as an article, content nodes outside it and their headings count too. Parts
 that name themselves as furniture (menus, adverts, comments and so on) do not count,
-but an article or a wrapper around most of the text does, whatever its name.
+but an article or a wrapper around most of the text does, whatever its name. An article
+inside an article is a comment or a teaser. Paragraphs have the tag path of prose, so a
+name that only contains such a word ("share-price") does not hide them.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ HIDDEN = {"head", "script", "style", "noscript", "template", "title", "nav", "fo
           "textarea", "iframe", "object", "svg", "canvas", "dialog", "menu"}
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PROSE = {"p", "blockquote", "pre", "li", "dd", "dt", "td", "th", "tr", "figcaption", *HEADINGS}
+# A class or id of an article that is one reader's comment.
+COMMENT = re.compile(r"(comment|reply)([-_].*)?", re.IGNORECASE)
 # Words in a class, id or role that mark furniture.
 FURNITURE = set("""
     ad ads adv advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent
@@ -69,9 +74,13 @@ class Page(HTMLParser):
         return tag not in ("html", "body", "main") and any(k == "hidden" for k, _ in attrs)
 
     def is_furniture(self, tag: str, attrs: list) -> bool:
-        if tag in ("html", "body", "main", "article"):
+        if tag in ("html", "body", "main"):
             return False
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        if tag == "article":
+            return any(o[0] == "article" for o in self.open) or any(map(COMMENT.fullmatch, named.split()))
+        if tag in PROSE:
+            return not FURNITURE.isdisjoint(named.lower().split())
         return tag == "form" or not FURNITURE.isdisjoint(
             re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower()))
 
@@ -87,10 +96,11 @@ class Page(HTMLParser):
             self.kinds[self.count] = tag
             _, _, hidden, furniture, article = self.open[-1] if self.open else ("", 0, False, 0, 0)
             hidden = hidden or self.hides(tag, attrs)
-            if tag == "article" and not article:
+            named = not hidden and self.count not in self.shown and self.is_furniture(tag, attrs)
+            if tag == "article" and not article and not named:
                 article = self.count
                 self.articles[article] = furniture
-            if not hidden and self.count not in self.shown and self.is_furniture(tag, attrs):
+            if named:
                 self.furniture[self.count] = furniture, article
                 furniture = self.count
             self.open.append((tag, self.count, hidden, furniture, article))

@@ -37,6 +37,20 @@ def test_names_do_not_hide_the_text_itself():
     assert main_text(page(f"<div class='has-sidebar'><article>{text}</article><div id='comments'>{text * 3}</div></div>")) == want
 
 
+def test_comments_marked_up_as_articles():
+    text = f"<h1>Head</h1><p>{PROSE}</p><p>{PROSE}</p>"
+    want = f"Head\n{PROSE}\n{PROSE}"
+    comments = "".join(f"<article{name}><p>I agree, {PROSE}</p></article>" for name in ("", " class='comment'", " id='comment-7'"))
+    assert main_text(page(f"<article>{text}<section><h2></h2>{comments}</section></article>")) == want
+    assert main_text(page(f"<main><article class='post'>{text}</article></main><div>{comments.replace('<article>', '<article class=reply>')}</div>")) == want
+
+
+def test_paragraphs_whose_names_contain_a_word_of_furniture():
+    html = page(f"""<article><p>{PROSE}</p><p class="share-price">It fell, to 3.</p><h2 id="social-policy">Policy</h2>
+        <p class="social-policy">{PROSE}</p><p class="ad">Buy this, now.</p></article>""")
+    assert main_text(html) == f"{PROSE}\nIt fell, to 3.\nPolicy\n{PROSE}"
+
+
 def test_odd_pages(spark):
     assert [main_text(h) for h in (None, "", "<p>", "<script>x", "plain  text", "<article>Hi</article>", "<b><p>a</b>b</div>c")] == [
         "", "", "", "", "plain text", "Hi", "ab\nc"] or main_text("<b><p>a</b>b</div>c").replace("\n", "") == "abc"
