@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import cut, table
+from rivulet.llm.common import cut, smallest_hashes, table
 
 SAMPLE_ROWS, MOST_PARTS, LEAST_PART = 8192, 32, 128
 GRAPH_DEGREE = 10
@@ -155,7 +155,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec
     if width is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     good = good.where(F.size("vector") == width["width"])
-    sample = np.array([r["vector"] for r in good.orderBy("key", "vec_id").limit(SAMPLE_ROWS).select("vector").collect()])
+    sample = np.array([r["vector"] for r in smallest_hashes(good, "key", SAMPLE_ROWS).select("vector").collect()])
     router = spark.sparkContext.broadcast(learn(sample, k, recall))
 
     @F.pandas_udf("array<int>")

@@ -5,7 +5,8 @@ long hexadecimal runs. Long mixed runs without such a context are candidates. Fo
 each distinct value the corpus is asked how many repositories and owners hold it.
 One that many owners or very many repositories hold is a copied example; any other
 is specific to its owner and looks live. Every reported secret carries this class
-and both counts. Candidates are reported unless many owners hold them.
+and both counts. Candidates are reported unless many owners hold them. Values are
+hashed where they are found, so that no secret is written anywhere.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def matches(text: Column, pattern: str, group: int, least: int, kind: str, rank:
         begin = state["at"] + F.char_length(part["gap"])
         end = begin + F.coalesce(F.char_length(part["whole"]), F.lit(0))
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"),
-                        part["value"].alias("value"))
+                        F.sha2(part["value"].cast("binary"), 256).alias("value"))
         found = F.when(F.char_length(part["value"]) >= least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.cast("bigint").alias("at"), found.cast(SPAN).alias("found"))
 
@@ -54,7 +55,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  owner: str = "source", most_owners: int = MOST_OWNERS, most_repositories: int = MOST_REPOSITORIES) -> DataFrame:
     """(id_col, base, spans, held) for every row: pattern spans, all spans with the candidates of few owners, and who holds them.
 
-    The first two are arrays of (start, rank, kind, end, value) in order of start, then kind. ``held`` has (class, owners,
+    The first two are arrays of (start, rank, kind, end, value) in order of start, then kind; ``value`` is the secret's
+    SHA-256. ``held`` has (class, owners,
     repositories) for each of ``spans``; the class is ``copied`` or ``owner``. Repositories of different owners differ,
     whatever their names. A null text has no spans; a null owner or repository is one of its own. Repeated rows have
     equal results. An empty table gives no rows.

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import cut, table
+from rivulet.llm.common import cut, smallest_hashes, table
 from rivulet.llm.components import components
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -127,7 +127,7 @@ def near_links(points: DataFrame, max_distance: int = 3, shard_rows: int = 4096,
     """(a, b) links that connect every two distinct fingerprints ``fp`` within ``max_distance`` bits."""
     spark = points.sparkSession
     count = points.count()
-    sample = np.array([r[0] for r in points.orderBy(F.xxhash64("fp")).limit(sample_rows).collect()], np.int64)
+    sample = np.array([r[0] for r in smallest_hashes(points.select("fp", F.xxhash64("fp").alias("hash")), "hash", sample_rows).collect()], np.int64)
     depth = min(max(0, math.ceil(math.log2(max(1, count) / shard_rows))), int(math.log2(sample_rows)) - 4)
     halves = np.ascontiguousarray(sample).view(np.uint32).reshape(-1, 2)
     trees = spark.sparkContext.broadcast([grow_tree(halves[:, i].copy(), depth) for i in (0, 1)])
