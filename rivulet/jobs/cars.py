@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.jobs.sqlparts import TRAFFIC_CTE, is_int, is_long
 from rivulet.operators import aggregates, journeys, rolling, routing, udx, windows
 from rivulet.session import run_dir
+from rivulet.sinks.files import both_sides, run_folder
+from rivulet.sources.queue import on_topics
 from rivulet.sources.tables import read_table
 from rivulet.streaming import keyed
 from rivulet.streaming.io import read_table_stream
@@ -104,6 +107,19 @@ def monitor_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.monitor_hourly_traffic(cars(spark, folder))
 
 
+def car_pass_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Camera passes of the typed table, the raw export and the queue as one table below ``out``, each pass once.
+
+    ``out`` also keeps the rows, lines and records that are no passes.
+    """
+    out = out or run_dir(spark, "car_pass_history")
+    feeds = journeys.passes_of_feeds(cars(spark, folder), read_table(spark, folder, "camera_export"),
+                                     on_topics(read_table(spark, folder, "frames"), ["traffic"]))
+    history = run_folder(f"{out}/history")
+    journeys.pass_history(both_sides(feeds, f"{out}/feeds")).write.parquet(history)
+    return spark.read.parquet(history)
+
+
 def cloned_plate_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Plates seen at two cameras within 10 seconds, which one car cannot do."""
     return journeys.cloned_plates(cars(spark, folder), 10)
@@ -241,7 +257,27 @@ SELECT a AS from_monitor, b AS to_monitor, count(*) AS moves, count(DISTINCT car
 FROM moves GROUP BY a, b
 """
 
+_REAL_TIME = "regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')"
+
+CAR_PASS_HISTORY_SQL = f"""
+WITH {TRAFFIC_CTE},
+export_fields AS (SELECT string_split(replace(value, chr(39), ''), ',') AS f FROM camera_export),
+feeds AS (
+  SELECT 'table' AS feed, monitor_id, car_id, time_str, speed FROM car_passes
+  UNION ALL
+  SELECT 'export', TRY_CAST(f[1] AS BIGINT), f[3], f[5], TRY_CAST(f[7] AS INTEGER) FROM export_fields
+  WHERE len(f) >= 7 AND {is_long('f[1]')} AND {is_int('f[7]')}
+  UNION ALL
+  SELECT 'queue', monitor_id, car_id, time_str, speed FROM traffic_valid
+)
+SELECT monitor_id, car_id, try_strptime(time_str, '%Y-%m-%d %H:%M:%S') AS passed_at, speed, bool_or(feed = 'table') AS in_table,
+       bool_or(feed = 'export') AS in_export, bool_or(feed = 'queue') AS in_queue
+FROM feeds WHERE {_REAL_TIME.format('time_str')} AND try_strptime(time_str, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY ALL
+"""
+
 SQL = {
+    "car_pass_history": CAR_PASS_HISTORY_SQL,
     "cloned_plate_alert": CLONED_PLATES_SQL,
     "monitor_flow": MONITOR_FLOW_SQL,
     "car_rolling_max": CAR_ROLLING_MAX_SQL,

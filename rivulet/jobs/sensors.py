@@ -132,6 +132,11 @@ def sensor_hourly_report(spark: SparkSession, folder: str, out: str | None = Non
     return aggregates.hourly_temperatures(readings(spark, folder).select(columns).unionByName(ingest.accepted(parsed, columns)))
 
 
+def sensor_minute_series(spark: SparkSession, folder: str) -> DataFrame:
+    """One temperature per sensor and minute, gaps of up to ten minutes filled in."""
+    return aggregates.minute_series(readings(spark, folder))
+
+
 def sensor_tumble_count_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and 10 s event-time window: count, mean and window end (all rows count)."""
     return windows.tumble_count_avg(readings(spark, folder), 10)
@@ -323,7 +328,19 @@ UNION ALL
 SELECT 'back', seq, id, arrived_at, next_at FROM quiet WHERE next_at IS NOT NULL
 """
 
+SENSOR_MINUTES_SQL = """
+WITH real AS (SELECT DISTINCT id, ts, temperature FROM readings WHERE temperature IS NOT NULL AND NOT isnan(temperature)),
+means AS (SELECT id, (floor(ts / 60))::BIGINT AS m, avg(temperature) AS mean, count(*) AS n FROM real GROUP BY id, m),
+ahead AS (SELECT *, lead(m) OVER w - m AS gap, lead(mean) OVER w AS next_mean FROM means WINDOW w AS (PARTITION BY id ORDER BY m)),
+steps AS (SELECT *, unnest(generate_series(0, CASE WHEN gap <= 10 THEN gap - 1 ELSE 0 END)) AS step FROM ahead)
+SELECT id, make_timestamp((m + step) * 60000000) AS minute_start,
+       CASE WHEN step = 0 THEN mean ELSE mean + (next_mean - mean) * step / gap END AS temperature,
+       CASE WHEN step = 0 THEN n ELSE 0 END AS cnt
+FROM steps
+"""
+
 SQL = {
+    "sensor_minute_series": SENSOR_MINUTES_SQL,
     "sensor_silence_stream": SENSOR_SILENCES_SQL,
     "sensor_count_avg": SENSOR_COUNT_AVG_SQL,
     "sensor_udaf_avg": SENSOR_MEAN_TEMPERATURE_SQL,

@@ -70,6 +70,27 @@ def hourly_temperatures(readings: DataFrame) -> DataFrame:
                  F.max("temperature").alias("max_temp")))
 
 
+def minute_series(readings: DataFrame, max_gap: int = 10) -> DataFrame:
+    """(id, minute_start, temperature, cnt): one temperature per sensor and minute, re-sent copies counted once.
+
+    A minute with readings has their mean. Between two such minutes at most ``max_gap`` minutes apart, the others lie on
+    the straight line between them, with ``cnt`` 0. The window runs over one row per sensor and minute, so a busy sensor
+    is no larger than others.
+    """
+    real = readings.where(F.col("temperature").isNotNull() & ~F.isnan("temperature") & F.col("ts").isNotNull())
+    minute = F.floor(F.col("ts") / 60).alias("minute")
+    means = (real.select("id", "ts", "temperature").distinct().groupBy("id", minute)
+             .agg(F.avg("temperature").alias("mean"), F.count("*").alias("n")))
+    following = F.lead(F.struct("minute", "mean")).over(Window.partitionBy("id").orderBy("minute"))
+    gap = F.col("next.minute") - F.col("minute")
+    steps = F.when(gap <= max_gap, F.sequence(F.lit(0).cast("bigint"), gap - 1)).otherwise(F.array(F.lit(0).cast("bigint")))
+    rows = means.withColumn("next", following).select("*", F.explode(steps).alias("step"))
+    between = F.col("mean") + (F.col("next.mean") - F.col("mean")) * F.col("step") / gap
+    return rows.select("id", F.timestamp_seconds((F.col("minute") + F.col("step")) * 60).alias("minute_start"),
+                       F.when(F.col("step") == 0, F.col("mean")).otherwise(between).alias("temperature"),
+                       F.when(F.col("step") == 0, F.col("n")).otherwise(0).alias("cnt"))
+
+
 # Plate text a camera records when it could not read the plate.
 UNREAD_PLATE = "00000000"
 # Pass-time text once '/' date separators and a trailing '.0' are normalized away.

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.aggregates import UNREAD_PLATE
-from rivulet.operators.ingest import TIME_TEXT
+from rivulet.operators.ingest import parse_camera_speeds, parse_timed_passes, real_time
 from rivulet.plans.prefix import Scan, plan_buckets, running
 
 
 def dated_passes(records: DataFrame, unread: str = UNREAD_PLATE) -> DataFrame:
     """(car_id, monitor_id, t) of passes with a read plate and a real time, in epoch seconds; copies stay."""
-    time = F.when(F.col("time_str").rlike(TIME_TEXT), F.try_to_timestamp("time_str", F.lit("yyyy-MM-dd HH:mm:ss")))
+    time = real_time(F.col("time_str"))
     return (records.where(F.col("car_id") != unread)
             .select("car_id", "monitor_id", F.unix_timestamp(time).alias("t")).where(F.col("t").isNotNull()))
 
@@ -53,3 +53,28 @@ def monitor_flow(records: DataFrame) -> DataFrame:
     leaving = pairs.groupBy("from_monitor").agg(F.sum("moves").alias("_all"))
     return pairs.join(leaving, "from_monitor").select(
         "from_monitor", "to_monitor", "moves", "cars", "avg_seconds", (F.col("moves") / F.col("_all")).alias("share"))
+
+
+FEEDS = ("table", "export", "queue")
+PASS = ["monitor_id", "car_id", "passed_at", "speed"]
+
+
+def passes_of_feeds(table: DataFrame, export: DataFrame, records: DataFrame) -> DataFrame:
+    """Passes of the typed table, raw export lines and queue records alike: ``feed``, ``valid``, the pass, and its ``raw`` text.
+
+    Valid passes have whole numbers as monitor and speed and a real time written ``yyyy-MM-dd HH:mm:ss``.
+    """
+    typed = table.withColumn("passed_at", real_time(F.col("time_str")))
+    known = F.col("monitor_id").isNotNull() & F.col("speed").isNotNull() & F.col("passed_at").isNotNull()
+    parts = (typed.withColumn("valid", known).withColumn("value", F.to_json(F.struct("monitor_id", "car_id", "time_str", "speed")).cast("binary")),
+             parse_camera_speeds(export).withColumnRenamed("pass_time", "passed_at").withColumn("value", F.col("value").cast("binary")),
+             parse_timed_passes(records))
+    columns = [part.select(F.lit(feed).alias("feed"), "valid", *PASS, F.when(~F.col("valid"), F.col("value")).alias("raw"))
+               for feed, part in zip(FEEDS, parts, strict=True)]
+    return columns[0].unionByName(columns[1]).unionByName(columns[2])
+
+
+def pass_history(passes: DataFrame) -> DataFrame:
+    """Each valid pass of ``passes_of_feeds`` once, with the feeds that hold it."""
+    held = [F.bool_or(F.col("feed") == feed).alias(f"in_{feed}") for feed in FEEDS]
+    return passes.where("valid").groupBy(*PASS).agg(*held)
