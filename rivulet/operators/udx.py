@@ -10,8 +10,8 @@ import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate as accumulate_counts
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,7 +160,7 @@ class SpeedStats(MergeableAggregate):
 class SpeedPercentile(MergeableAggregate):
     """Count, mean and a percentile of ``speed``: the lowest speed that at least ``share`` of the rows don't exceed.
 
-    The accumulator counts the rows of each speed, so the percentile is exact.
+    The accumulator counts the rows of each speed, so the percentile is exact. Null speeds don't count.
     """
 
     accumulator_schema = "speeds array<int>, counts array<bigint>"
@@ -173,21 +173,28 @@ class SpeedPercentile(MergeableAggregate):
         return {"speeds": [], "counts": []}
 
     def add(self, rows, keys):
-        return self._listed(rows.assign(counts=1).rename(columns={"speed": "speeds"}), keys)
+        real = rows[rows["speed"].notna()]
+        return self._listed(real[keys], real["speed"].to_numpy(np.int32), np.ones(len(real), np.int64), keys)
 
     def merge(self, accs, keys):
-        return self._listed(accs.explode(["speeds", "counts"]), keys)
-
-    def _listed(self, counted: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-        sums = counted.groupby([*keys, "speeds"], dropna=False)["counts"].sum().reset_index()
-        return sums.groupby(keys, sort=False, dropna=False)[["speeds", "counts"]].agg(list).reset_index()
+        size = accs["speeds"].map(len)
+        return self._listed(accs[keys].loc[accs.index.repeat(size)], np.concatenate(accs["speeds"].to_list()),
+                            np.concatenate(accs["counts"].to_list()), keys)
+
+    def _listed(self, groups: pd.DataFrame, speeds: np.ndarray, counts: np.ndarray, keys: list[str]) -> pd.DataFrame:
+        """One row per group with its speeds in order and how many rows have each."""
+        sums = groups.assign(speeds=speeds, counts=counts).groupby([*keys, "speeds"], dropna=False)["counts"].sum().reset_index()
+        first = ~sums.duplicated(keys)
+        cuts = np.flatnonzero(first)[1:]
+        return sums.loc[first, keys].reset_index(drop=True).assign(
+            **{c: pd.Series(np.split(sums[c].to_numpy(), cuts) if len(sums) else [], dtype=object) for c in ("speeds", "counts")})
 
     def result(self, merged):
         out = []
         for speeds, counts in zip(merged["speeds"], merged["counts"], strict=True):
-            total, passed = sum(counts), accumulate_counts(counts)
-            least = next(s for s, n in zip(speeds, passed, strict=True) if n >= self.share * total)
-            out.append((total, sum(s * n for s, n in zip(speeds, counts, strict=True)) / total, least))
+            passed = np.cumsum(counts)
+            least = np.searchsorted(passed * self.share.denominator, passed[-1] * self.share.numerator)
+            out.append((passed[-1], np.dot(speeds.astype(np.int64), counts) / passed[-1], speeds[least]))
         return pd.DataFrame(out, columns=["cnt", "avg_speed", self.name])
 
 
