@@ -1,223 +1,143 @@
 """Removal of lines that repeat, or nearly repeat, an earlier line of the collection.
 
-Lines are sets of word shingles, compared by an exact set-similarity join. Each
-line's shingles are ordered from rare to common. Two lines with a Jaccard similarity
-of ``least`` or more share one of the rarest few (the prefix filter), have like sizes
-(the length filter) and meet early enough in the order (the positional filter). Only
-pairs that pass are verified on their whole sets.
-
-Lines are settled from the earliest on. A line that no undecided earlier line shares
-a prefix shingle with is kept; those that match it are removed and compared no more.
-So a group of near copies costs one comparison for each, not one for each pair. What
-two such rounds leave is compared in pairs.
+Lines are sets of words, compared by an exact set-similarity join. Lines of the same
+words are found by a hash first, and only one of each takes part. Its words are
+ordered from rare to common. Two lines with a Jaccard similarity of ``least`` or more
+share one of the rarest few (the prefix filter), have like sizes (the length filter)
+and meet early enough in the order (the positional filter). A small sketch of each
+set, whose bits bound from below how many words differ, spares most other pairs.
+Whole sets are only gathered for lines of pairs that pass, to verify them.
+
+Every line that is similar to an earlier one goes. Where very many lines share a rare
+word, they are compared with the earliest of them first. As one match is enough, only
+the lines that are unlike it go on to meet all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import cut, stored, table
-from rivulet.llm.repeats import powers
+from rivulet.llm.common import BLANKS, cut, stored, table
 
-SHINGLE, LEAST = 5, 0.8
-# Shingles are classed by the upper 18 bits of their hashes; the other 46, or 14 of them, tell those of one class apart.
-CLASSES = 1 << 18
-REST, LOW_BITS = np.uint64(46), np.uint64(14)
-HEAD_ROUNDS = 2
-CHUNK = 1 << 18
+LEAST = 0.8
+# Words are classed by the lower 16 bits of their hashes; a class has its place in the order from rare to common.
+CLASSES = 1 << 16
+# Lines that share a rare word with more others than this are first compared with the earliest of them.
+MANY = 64
 
 
-def hashed(sums: np.ndarray, low: np.ndarray, high: np.ndarray, back: np.ndarray) -> np.ndarray:
-    """Hashes of the stretches from ``low`` to ``high``, from running sums: a long stretch costs no more than a short one."""
-    value = (sums[high] - sums[low]) * back[low]
-    value ^= value >> np.uint64(29)
-    value *= np.uint64(0xBF58476D1CE4E5B9)
-    return value ^ value >> np.uint64(32)
+def split_lines(texts: DataFrame) -> DataFrame:
+    """(late, id, mark, line_no, words) of the lines that have words."""
+    lines = texts.select("late", "id", "mark", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
+        "late", "id", "mark", "line_no", F.array_remove(F.split("line", BLANKS), "").alias("words"))
 
 
-def shingled(texts: list[bytes], shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, line_no, key) of each line with words, and (line, hash) of each of its shingles.
+def rarity(lines: DataFrame) -> str:
+    """The place of each class of words in the order from rare to common, comma-joined."""
+    sizes = dict(lines.select(F.explode("words").alias("word"))
+                 .groupBy(F.xxhash64("word").bitwiseAND(CLASSES - 1).alias("class")).count().collect())  # at most ``CLASSES`` rows
+    places = [0] * CLASSES
+    for place, own in enumerate(sorted(range(CLASSES), key=lambda c: sizes.get(c, 0))):
+        places[own] = place
+    return ",".join(map(str, places))
 
-    ``key`` stands for the line's words in order; ``line`` counts the lines returned. A line of fewer than ``shingle``
-    words has one shingle, made of them all.
-    """
-    octets = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    blank = (octets == 32) | ((octets >= 9) & (octets <= 13))
-    edges = np.flatnonzero(np.diff(blank, prepend=True))
-    starts, ends = edges[::2], edges[1::2]
-    breaks = np.flatnonzero(octets == 10)
-    line = np.searchsorted(breaks, starts)
-    power, back = powers(octets.size)
-    sums = np.zeros(octets.size + 1, np.uint64)
-    np.cumsum((octets + np.uint64(1)) * power[:octets.size], out=sums[1:])
-    words = np.zeros(starts.size + 1, np.uint64)
-    np.cumsum(hashed(sums, starts, ends, back) * power[:starts.size], out=words[1:])
-
-    new = np.diff(line, prepend=-1) != 0
-    first = np.flatnonzero(new)
-    stop = np.r_[first[1:], line.size][:first.size]
-    owner = np.cumsum(new) - 1
-    begin = np.flatnonzero(new | (np.arange(line.size) + shingle <= stop[owner]))
-    owner = owner[begin]
-    begins = np.cumsum([0] + [len(t) + 1 for t in texts])
-    text = np.searchsorted(begins, starts[first], side="right") - 1
-    line_no = line[first] - np.searchsorted(breaks, begins[text])
-    return text, line_no, hashed(words, first, stop, back).view(np.int64), owner, hashed(words, begin, np.minimum(begin + shingle, stop[owner]), back)
-
-
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Rows and their texts, about ``CHUNK`` bytes at a time; a longer text comes alone or last."""
-    for batch in batches:
-        texts, at, size = batch.column("text").cast(pa.binary()).to_pylist(), 0, 0
-        for i, text in enumerate(texts):
-            size += len(text) + 1
-            if size >= CHUNK or i == len(texts) - 1:
-                yield batch.slice(at, i + 1 - at), texts[at:i + 1]
-                at, size = i + 1, 0
-
-
-def line_keys(texts: DataFrame, shingle: int) -> DataFrame:
-    """(late, id, mark, line_no, key) of the lines that take part; ``key`` stands for a line's words in order."""
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, own in chunks(batches):
-            text, line_no, key, _, _ = shingled(own, shingle)
-            yield pa.RecordBatch.from_arrays([*[rows.column(c).take(pa.array(text)) for c in ("late", "id", "mark")],
-                                              pa.array(line_no, pa.int32()), pa.array(key)], ["late", "id", "mark", "line_no", "key"])
-
-    return texts.mapInArrow(keyed, "late boolean, id bigint, mark bigint, line_no int, key bigint")
-
-
-def rarity(texts: DataFrame, shingle: int) -> np.ndarray:
-    """The place of each of ``CLASSES`` hash classes of shingles in the order from rare to common."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES, np.int64)
-        for _, own in chunks(batches):
-            total += np.bincount((shingled(own, shingle)[4] >> REST).astype(np.int64), minlength=CLASSES)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["class", "n"])
-
-    sums = (texts.select("text").mapInArrow(counted, "class int, n bigint").groupBy("class").agg(F.sum("n").alias("n"))
-            .toArrow())  # at most ``CLASSES`` rows
-    counts = np.zeros(CLASSES, np.int64)
-    counts[sums["class"].to_numpy()] = sums["n"].to_numpy()
-    place = np.empty(CLASSES, np.uint64)
-    place[np.argsort(counts, kind="stable")] = np.arange(CLASSES, dtype=np.uint64)
-    return place
-
-
-def line_sets(texts: DataFrame, shingle: int, least: float) -> DataFrame:
-    """(late, id, mark, line_no, key, grams, rare): each line's distinct shingles, and the rarest few that a similar line must share.
-
-    A number in ``rare`` is the place of the shingle's class by rarity, then 46 bits of its hash: enough to tell the
-    shingles of a very large collection apart. ``grams`` keeps 32 of these bits, as it only serves to compare two lines.
+
+def numbered(lines: DataFrame, places: str) -> DataFrame:
+    """``lines`` with ``grams``, their distinct words as numbers from rare to common, and ``key``, which stands for these."""
+    place = F.split(F.lit(places), ",").cast("array<bigint>")
+
+    def number(word: Column) -> Column:
+        own = F.coalesce(place[word.bitwiseAND(CLASSES - 1).cast("int")], F.lit(0))
+        return F.shiftleft(own, 47).bitwiseOR(F.shiftrightunsigned(word, 17))
+
+    hashes = F.transform("words", lambda word: F.xxhash64(word))
+    return (lines.withColumn("grams", F.sort_array(F.array_distinct(F.transform(hashes, number)))).drop("words")
+            .withColumn("key", F.xxhash64("grams")))
+
+
+def prefixes(lines: DataFrame, least: float) -> DataFrame:
+    """``lines`` with the size of each set, its sketch, and the rarest few words, one of which a similar line must share.
+
+    A bit of the sketch tells whether an odd number of words falls on it, so two sketches differ in no more bits than
+    the sets do in words.
     """
-    place = texts.sparkSession.sparkContext.broadcast(rarity(texts, shingle))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, own in chunks(batches):
-            text, line_no, key, owner, grams = shingled(own, shingle)
-            number = place.value[(grams >> REST).astype(np.int64)] << REST | grams & np.uint64((1 << int(REST)) - 1)
-            order = np.lexsort((number, owner))
-            number, owner = number[order], owner[order]
-            new = (np.diff(number, prepend=~number[:1]) != 0) | (np.diff(owner, prepend=-1) != 0)
-            number, owner = number[new], owner[new]
-            size = np.bincount(owner, minlength=key.size)
-            ends = np.r_[0, np.cumsum(size)]
-            few = size - np.ceil(size * least - 1e-9).astype(np.int64) + 1
-            in_few = np.arange(number.size) - ends[owner] < few[owner]
-            short = (number >> REST << LOW_BITS | number & np.uint64((1 << int(LOW_BITS)) - 1)).astype(np.uint32)
-            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(short.view(np.int32))),
-                     pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(few)], pa.int32()), pa.array(number[in_few].view(np.int64)))]
-            yield pa.RecordBatch.from_arrays([*[rows.column(c).take(pa.array(text)) for c in ("late", "id", "mark")],
-                                              pa.array(line_no, pa.int32()), pa.array(key), *lists],
-                                             ["late", "id", "mark", "line_no", "key", "grams", "rare"])
-
-    return texts.mapInArrow(sets, "late boolean, id bigint, mark bigint, line_no int, key bigint, grams array<int>, rare array<bigint>")
-
-
-def repeated_keys(lines: DataFrame, least: float) -> DataFrame:
-    """(key,) of lines, given as ``line_sets``, that are similar to an earlier line that is kept."""
-    # Read twice below: for the prefixes and for the whole sets of lines that share one.
-    sets = stored(lines.groupBy("key").agg(F.min(F.struct("late", "id", "mark", "line_no")).alias("place"),
-                                           F.first("grams").alias("grams"), F.first("rare").alias("rare")), "line-sets")
-    marks = sets.select("key", F.posexplode("rare").alias("at", "gram"))
-    shared = marks.select("*", F.count("*").over(Window.partitionBy("gram")).alias("n")).where("n > 1")
-    shared = shared.groupBy("key").agg(F.collect_list(F.struct("gram", "at")).alias("marks")).withColumnRenamed("key", "of")
-    open_lines = cut(sets.join(shared, F.col("key") == F.col("of")).drop("of", "rare"))
-    removed = []
-    for _ in range(HEAD_ROUNDS):
-        # The earliest line of each shingle is its head. One that heads all its shingles is kept, whatever the others are.
-        marks = open_lines.select("key", "place", F.explode("marks").alias("mark")).select("key", "place", "mark.*")
-        heads = (marks.groupBy("gram").agg(F.min(F.struct("place", "key", "at")).alias("head"))
-                 .select(F.col("gram").alias("head_gram"), F.col("head.key").alias("head"), F.col("head.at").alias("head_at")))
-        met = cut(marks.join(heads, F.col("gram") == F.col("head_gram")).select("key", "head", "at", "head_at"))
-        kept = cut(met.groupBy("key").agg(F.min((F.col("key") == F.col("head")).cast("int")).alias("first")).where("first = 1")
-                   .select(F.col("key").alias("kept")))
-        gone = similar(met.where("key <> head").join(kept, F.col("head") == F.col("kept")), open_lines, least)
-        gone = cut(gone.select("key").distinct())
-        removed.append(gone)
-        done = gone.union(kept.toDF("key")).withColumnRenamed("key", "done")
-        open_lines = cut(open_lines.join(done, F.col("key") == F.col("done"), "left_anti"))
-
-    # What is left shares few shingles, as common ones stand last: all pairs that pass the filters are verified.
-    marks = open_lines.select("key", "place", F.size("grams").alias("n"), F.explode("marks").alias("mark")).select("key", "place", "n", "mark.*")
-    early = marks.select(*[F.col(c).alias(f"head_{c}") for c in marks.columns])
-    met = marks.join(early, (F.col("gram") == F.col("head_gram")) & (F.col("head_place") < F.col("place"))
-                     & may_match(F.col("n"), F.col("head_n"), F.col("at"), F.col("head_at"), least))
-    pairs = cut(similar(met.select("key", F.col("head_key").alias("head"), "at", "head_at"), open_lines, least))
-    while pairs.take(1):
-        later = pairs.select(F.col("key").alias("later")).distinct()
-        firm = pairs.join(later, F.col("head") == F.col("later"), "left_anti")
-        gone = cut(firm.select("key").distinct())
-        removed.append(gone)
-        out = gone.withColumnRenamed("key", "out")
-        pairs = cut(pairs.join(out, F.col("key") == F.col("out"), "left_anti").join(out, F.col("head") == F.col("out"), "left_anti"))
-    every = removed[0]
-    for part in removed[1:]:
-        every = every.union(part)
-    return cut(every.distinct())
-
-
-def may_match(a: Column, b: Column, at_a: Column, at_b: Column, least: float) -> Column:
-    """Length and positional filter for sets of ``a`` and ``b`` shingles that meet at these places of their orders."""
-    return (F.least(a, b) >= F.greatest(a, b) * least - 1e-9) & (F.least(a - at_a, b - at_b) >= least / (1 + least) * (a + b) - 1e-9)
-
-
-def similar(met: DataFrame, lines: DataFrame, least: float) -> DataFrame:
-    """(key, head) pairs of ``met`` whose whole sets have a Jaccard similarity of ``least`` or more."""
-    pairs = met.groupBy("key", "head").agg(F.min(F.struct("at", "head_at")).alias("at"))
-    ours = lines.select(F.col("key").alias("our_key"), F.col("grams").alias("ours"))
-    theirs = lines.select(F.col("key").alias("their_key"), F.col("grams").alias("theirs"))
-    both = pairs.join(ours, F.col("key") == F.col("our_key")).join(theirs, F.col("head") == F.col("their_key"))
-    a, b = F.size("ours"), F.size("theirs")
-    return both.where(may_match(a, b, F.col("at.at"), F.col("at.head_at"), least)
-                      & (F.size(F.array_intersect("ours", "theirs")) >= least / (1 + least) * (a + b) - 1e-9)).select("key", "head")
-
-
-def drop_repeated_lines(docs: DataFrame, shingle: int = SHINGLE, least: float = LEAST) -> DataFrame:
+    sketch = F.expr("aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, CAST(gram & 63 AS INT)))")
+    few = F.col("n") - F.ceil(F.col("n") * least - 1e-9).cast("int") + 1
+    return (lines.withColumn("n", F.size("grams")).withColumn("sketch", sketch)
+            .withColumn("rare", F.slice("grams", 1, few)).drop("grams"))
+
+
+def may_match(a: str, b: str, least: float) -> Column:
+    """Length filter, positional filter and sketches, for two lines that meet at a word."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    shared = least / (1 + least) * (n + m) - 1e-9
+    differ = F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch")))
+    return ((F.least(n, m) >= F.greatest(n, m) * least - 1e-9)
+            & (F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at")) >= shared) & (differ <= n + m - 2 * shared))
+
+
+def similar(pairs: DataFrame, lines: DataFrame, least: float) -> DataFrame:
+    """The (one, other) keys of ``pairs`` whose whole sets, from ``lines``, have a Jaccard similarity of ``least`` or more."""
+    pairs = stored(pairs.distinct(), "line-pairs")
+    asked = stored(pairs.select(F.explode(F.array("one", "other")).alias("asked")).distinct(), "line-keys")
+    sets = cut(lines.join(asked, F.col("key") == F.col("asked"), "left_semi").select("key", "grams").dropDuplicates(["key"]))
+    both = (pairs.join(sets.toDF("one", "ours"), "one").join(sets.toDF("other", "theirs"), "other"))
+    shared = F.size(F.array_intersect("ours", "theirs"))
+    return both.where(shared >= least / (1 + least) * (F.size("ours") + F.size("theirs")) - 1e-9).select("one", "other")
+
+
+def later_of(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(near,): of each pair of keys the one whose first line comes later."""
+    place = firsts.select("key", F.struct("first.late", "first.id", "first.line_no", "key").alias("place"))
+    return (pairs.join(place.toDF("one", "here"), "one").join(place.toDF("other", "there"), "other")
+            .select(F.when(F.col("here") > F.col("there"), F.col("one")).otherwise(F.col("other")).alias("near")).distinct())
+
+
+def similar_keys(sets: DataFrame, lines: DataFrame, least: float, many_lines: int) -> DataFrame:
+    """(near,) keys of ``sets`` that are similar to one with an earlier first line."""
+    marks = sets.select("key", "n", "sketch", F.posexplode("rare").alias("at", "gram"))
+    busy = stored(marks.groupBy("gram").count().where(F.col("count") > many_lines).select(F.col("gram").alias("busy")), "busy-words")
+
+    # Up to ``many_lines`` lines meet at each of these words, so the pairs grow with the lines.
+    few = marks.join(busy, F.col("gram") == F.col("busy"), "left_anti")
+    pairs = few.alias("a").join(few.alias("b"), (F.col("a.gram") == F.col("b.gram")) & (F.col("a.key") < F.col("b.key"))
+                                & may_match("a", "b", least)).select(F.col("a.key").alias("one"), F.col("b.key").alias("other"))
+    place = F.struct("first.late", "first.id", "first.line_no", "key")
+    many = stored(sets.select("key", "n", "sketch", place.alias("place"), F.posexplode("rare").alias("at", "gram"))
+                  .join(busy, F.col("gram") == F.col("busy"), "left_semi"), "busy-lines")
+    heads = many.groupBy("gram").agg(F.min(F.struct("place", "key", "n", "sketch", "at")).alias("head")).select("gram", "head.*")
+    met = (many.alias("a").join(heads.alias("b"), (F.col("a.gram") == F.col("b.gram")) & (F.col("a.key") != F.col("b.key"))
+                                & may_match("a", "b", least)).select(F.col("a.key").alias("one"), F.col("b.key").alias("other")))
+    gone = stored(similar(met, lines, least).select(F.col("one").alias("near")).distinct(), "near-heads")
+    left = many.join(gone, F.col("key") == F.col("near"), "left_anti")
+    rest = (left.alias("a").join(many.alias("b"), (F.col("a.gram") == F.col("b.gram")) & (F.col("a.place") > F.col("b.place"))
+                                 & may_match("a", "b", least)).select(F.col("a.key").alias("one"), F.col("b.key").alias("other")))
+    return cut(later_of(similar(pairs.union(rest), lines, least), sets).union(gone).distinct())
+
+
+def drop_repeated_lines(docs: DataFrame, least: float = LEAST, many_lines: int = MANY) -> DataFrame:
     """``docs`` with ``text`` rid of repeated lines, and ``n_lines`` and ``n_removed`` added.
 
-    The earliest line is kept, by ``doc_id`` (null last), the text's hash among equal ids, and place in the text. Lines
-    of fewer than ``shingle`` words are removed if their words are the same; lines without words always stay. Every row
-    stays, if with an empty text; a null text stays null. Rows that are equal in id and text are one document. An empty
-    table gives no rows.
+    A line goes if the distinct words of an earlier line are the same, or have a Jaccard similarity of ``least`` or more
+    with its own. Lines are ordered by ``doc_id`` (null last), place in the text, and a hash among equal ids. Lines
+    without words always stay. Every row stays, if with an empty text; a null text stays null. Rows that are equal in id
+    and text are one document. An empty table gives no rows.
     """
-    mark = F.xxhash64("text")
     texts = docs.select(F.col("doc_id").isNull().alias("late"), F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("id"),
-                        mark.alias("mark"), F.coalesce("text", F.lit("")).alias("text"))
-    near = repeated_keys(line_sets(texts, shingle, least), least).withColumnRenamed("key", "near")
-    lines = stored(line_keys(texts, shingle), "lines")
-    place = F.struct("late", "id", "mark", "line_no")
-    firsts = cut(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                 .join(near, F.col("key") == F.col("near"), "left").where("n > 1 OR near IS NOT NULL")
-                 .select(F.col("key").alias("again"), F.when(F.col("near").isNull(), F.col("first")).alias("first")))
-    gone = (lines.join(firsts, F.col("key") == F.col("again")).where(F.col("first").isNull() | (place != F.col("first")))
-            .groupBy("late", "id", "mark").agg(F.collect_set("line_no").alias("_gone")).toDF("_late", "_id", "_mark", "_gone"))
+                        F.xxhash64("text").alias("mark"), F.coalesce("text", F.lit("")).alias("text"))
+    words = split_lines(texts)
+    whole = numbered(words, rarity(words))
+    lines = stored(prefixes(whole, least), "lines")
+    place = F.struct("late", "id", "line_no", "mark")
+    sets = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.first("n").alias("n"),
+                                           F.first("sketch").alias("sketch"), F.first("rare").alias("rare")), "line-sets")
+    near = similar_keys(sets, whole, least, many_lines)
+    firsts = stored(sets.join(near, F.col("key") == F.col("near"), "left").where("first <> last OR near IS NOT NULL")
+                    .select(F.col("key").alias("again"), F.when(F.col("near").isNull(), F.col("first")).alias("first")), "repeated-lines")
+    gone = stored(lines.join(firsts, F.col("key") == F.col("again")).where(F.col("first").isNull() | (place != F.col("first")))
+                  .groupBy("late", "id", "mark").agg(F.collect_set("line_no").alias("_gone")).toDF("_late", "_id", "_mark", "_gone"), "removed-lines")
     joined = docs.join(gone, (docs["doc_id"].isNull() == gone["_late"])
                        & (F.coalesce(docs["doc_id"], F.lit(0)) == gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_mark"]), "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")

@@ -1,45 +1,60 @@
 import random
 
+import pytest
+
 from rivulet.llm.lines import drop_repeated_lines
 
 SCHEMA = "doc_id bigint, text string, n_lines string, key int, id int"
 
 
 def plain(docs):
-    """Lines in order; each compared with every kept one."""
-    kept, out = [], []
+    """Lines in order; each compared with every earlier one."""
+    earlier, out = [], []
     for own, text in sorted(docs, key=lambda d: (d[0] is None, d[0])):
         left = []
         for line in (text or "").split("\n"):
-            words = line.split()
-            grams = {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
-            if grams and any(len(grams & k) >= 0.8 * len(grams | k) - 1e-9 for k in kept):
-                continue
-            if grams:
-                kept.append(grams)
-            left.append(line)
+            words = set(line.split())
+            if not words or not any(len(words & e) >= 0.8 * len(words | e) - 1e-9 for e in earlier):
+                left.append(line)
+            if words:
+                earlier.append(words)
         out.append((str(own), None if text is None else "\n".join(left)))
     return sorted(out, key=str)
 
 
-def test_matches_comparing_every_line(spark):
+@pytest.mark.parametrize("many_lines", [0, 3, 64])
+def test_matches_comparing_every_line(spark, many_lines):
     rng = random.Random(6)
-    words = [f"w{i}" for i in range(60)]
-    base = [rng.choices(words, k=rng.choice([3, 5, 6, 12, 40, 80])) for _ in range(25)]
+    words = [f"w{i}" for i in range(300)]
+    base = [rng.choices(words, k=rng.choice([1, 3, 5, 6, 12, 40, 80, 200])) for _ in range(60)]
 
     def line():
         own = list(rng.choice(base))
-        for _ in range(rng.choice([0, 0, 1, 1, 2, 4])):
+        for _ in range(rng.choice([0, 0, 1, 1, 2, 4, 9])):
             own[rng.randrange(len(own))] = rng.choice(words)
         return (" " if rng.random() < 0.8 else "  ").join(own)
 
     docs = [(i, "\n".join(line() for _ in range(rng.randint(0, 6)))) for i in range(120)] + [(None, line()), (500, None), (501, "\n\n")]
     frame = spark.createDataFrame([(*d, "clash", 1, 2) for d in docs], SCHEMA).repartition(4)
-    got = drop_repeated_lines(frame).collect()
+    got = drop_repeated_lines(frame, many_lines=many_lines).collect()
     assert sorted(((str(r["doc_id"]), r["text"]) for r in got), key=str) == plain(docs)
     assert sum(r["n_removed"] for r in got) > 50
 
 
+def test_one_changed_word_in_twenty(spark):
+    line = [f"word{i}" for i in range(20)]
+    rows = [(1, " ".join(line), None, None, None), (2, " ".join([*line[:9], "other", *line[10:]]), None, None, None)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in got) == [(1, 0), (2, 1)]
+
+
+def test_very_long_line(spark):
+    line = [f"w{i}" for i in range(300_000)]
+    rows = [(1, " ".join(line), None, None, None), (2, "short\n" + " ".join([*line[1000:], "end"]), None, None, None)]
+    got = {r["doc_id"]: r["text"] for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: rows[0][1], 2: "short"}
+
+
 def test_later_copies_of_short_lines_go(spark):
     rows = [(1, "All rights reserved.\n\nEnd", None, None, None), (2, "One two\nAll  rights reserved.\n\nAll rights", None, None, None),
             (3, "End\nAll rights reserved. Now", None, None, None)]
