@@ -18,13 +18,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import BLANKS, cut, stored, table
+from rivulet.llm.common import BLANKS, stored, table
 
 LEAST = 0.8
 # Words are classed by the lower 16 bits of their hashes; a class has its place in the order from rare to common.
 CLASSES = 1 << 16
 # Lines that share a rare word with more others than this are first compared with the earliest of them.
 MANY = 64
+# Tables of up to so many rows go to every executor; longer ones are joined by shuffling both sides.
+SMALL = 1 << 20
+
+
+def small(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a stored table, to be broadcast if it has no more than ``SMALL`` of them."""
+    rows = stored(rows, name)
+    return F.broadcast(rows) if rows.count() <= SMALL else rows
+
+
+def place() -> Column:
+    """A line's place in the collection."""
+    return F.struct("late", "id", "line_no", "mark")
 
 
 def split_lines(texts: DataFrame) -> DataFrame:
@@ -34,13 +47,13 @@ def split_lines(texts: DataFrame) -> DataFrame:
         "late", "id", "mark", "line_no", F.array_remove(F.split("line", BLANKS), "").alias("words"))
 
 
-def rarity(lines: DataFrame) -> str:
-    """The place of each class of words in the order from rare to common, comma-joined."""
-    sizes = dict(lines.select(F.explode("words").alias("word"))
+def rarity(texts: DataFrame) -> str:
+    """The place of each class of words in the order from rare to common, comma-joined, as the upper bits of a number."""
+    sizes = dict(texts.select(F.explode(F.split("text", BLANKS)).alias("word"))
                  .groupBy(F.xxhash64("word").bitwiseAND(CLASSES - 1).alias("class")).count().collect())  # at most ``CLASSES`` rows
     places = [0] * CLASSES
     for place, own in enumerate(sorted(range(CLASSES), key=lambda c: sizes.get(c, 0))):
-        places[own] = place
+        places[own] = place << 47
     return ",".join(map(str, places))
 
 
@@ -50,7 +63,7 @@ def numbered(lines: DataFrame, places: str) -> DataFrame:
 
     def number(word: Column) -> Column:
         own = F.coalesce(place[word.bitwiseAND(CLASSES - 1).cast("int")], F.lit(0))
-        return F.shiftleft(own, 47).bitwiseOR(F.shiftrightunsigned(word, 17))
+        return own.bitwiseOR(F.shiftrightunsigned(word, 17))
 
     hashes = F.transform("words", lambda word: F.xxhash64(word))
     return (lines.withColumn("grams", F.sort_array(F.array_distinct(F.transform(hashes, number)))).drop("words")
@@ -78,43 +91,45 @@ def may_match(a: str, b: str, least: float) -> Column:
             & (F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at")) >= shared) & (differ <= n + m - 2 * shared))
 
 
-def similar(pairs: DataFrame, lines: DataFrame, least: float) -> DataFrame:
-    """The (one, other) keys of ``pairs`` whose whole sets, from ``lines``, have a Jaccard similarity of ``least`` or more."""
+def similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, places: str, least: float) -> DataFrame:
+    """(near,): of each of ``pairs`` (one, other) whose whole sets have a Jaccard similarity of ``least`` or more, the later key.
+
+    Whole sets are made again, from those texts that hold the lines.
+    """
     pairs = stored(pairs.distinct(), "line-pairs")
-    asked = stored(pairs.select(F.explode(F.array("one", "other")).alias("asked")).distinct(), "line-keys")
-    sets = cut(lines.join(asked, F.col("key") == F.col("asked"), "left_semi").select("key", "grams").dropDuplicates(["key"]))
-    both = (pairs.join(sets.toDF("one", "ours"), "one").join(sets.toDF("other", "theirs"), "other"))
+    keys = small(pairs.select(F.explode(F.array("one", "other")).alias("asked")).distinct(), "line-keys")
+    asked = small(sets.join(keys, F.col("key") == F.col("asked"), "left_semi")
+                  .select(F.col("key").alias("asked"), F.col("mark").alias("asked_mark")), "asked-lines")
+    some = texts.join(asked, F.col("mark") == F.col("asked_mark"), "left_semi")
+    lines = numbered(split_lines(some), places).join(asked, F.col("key") == F.col("asked"), "left_semi")
+    whole = stored(lines.groupBy("key").agg(F.min(place()).alias("place"), F.first("grams").alias("grams")), "whole-lines")
+    both = whole.toDF("one", "here", "ours").join(pairs, "one").join(whole.toDF("other", "there", "theirs"), "other")
     shared = F.size(F.array_intersect("ours", "theirs"))
-    return both.where(shared >= least / (1 + least) * (F.size("ours") + F.size("theirs")) - 1e-9).select("one", "other")
+    return (both.where(shared >= least / (1 + least) * (F.size("ours") + F.size("theirs")) - 1e-9)
+            .select(F.when(F.col("here") > F.col("there"), F.col("one")).otherwise(F.col("other")).alias("near")).distinct())
 
 
-def later_of(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(near,): of each pair of keys the one whose first line comes later."""
-    place = firsts.select("key", F.struct("first.late", "first.id", "first.line_no", "key").alias("place"))
-    return (pairs.join(place.toDF("one", "here"), "one").join(place.toDF("other", "there"), "other")
-            .select(F.when(F.col("here") > F.col("there"), F.col("one")).otherwise(F.col("other")).alias("near")).distinct())
+def meet(a: DataFrame, b: DataFrame, order: Column, least: float) -> DataFrame:
+    """(one, other) keys of lines that share one of their rarest words and pass the filters."""
+    return (a.alias("a").join(b.alias("b"), (F.col("a.gram") == F.col("b.gram")) & order & may_match("a", "b", least))
+            .select(F.col("a.key").alias("one"), F.col("b.key").alias("other")))
 
 
-def similar_keys(sets: DataFrame, lines: DataFrame, least: float, many_lines: int) -> DataFrame:
-    """(near,) keys of ``sets`` that are similar to one with an earlier first line."""
+def similar_keys(sets: DataFrame, texts: DataFrame, places: str, least: float, many_lines: int) -> DataFrame:
+    """(near,) keys of ``sets`` that are similar to one with an earlier line."""
     marks = sets.select("key", "n", "sketch", F.posexplode("rare").alias("at", "gram"))
-    busy = stored(marks.groupBy("gram").count().where(F.col("count") > many_lines).select(F.col("gram").alias("busy")), "busy-words")
-
+    busy = small(marks.groupBy("gram").count().where(F.col("count") > many_lines).select(F.col("gram").alias("busy")), "busy-words")
     # Up to ``many_lines`` lines meet at each of these words, so the pairs grow with the lines.
     few = marks.join(busy, F.col("gram") == F.col("busy"), "left_anti")
-    pairs = few.alias("a").join(few.alias("b"), (F.col("a.gram") == F.col("b.gram")) & (F.col("a.key") < F.col("b.key"))
-                                & may_match("a", "b", least)).select(F.col("a.key").alias("one"), F.col("b.key").alias("other"))
-    place = F.struct("first.late", "first.id", "first.line_no", "key")
-    many = stored(sets.select("key", "n", "sketch", place.alias("place"), F.posexplode("rare").alias("at", "gram"))
+    pairs = meet(few, few, F.col("a.key") < F.col("b.key"), least)
+
+    many = stored(sets.select("key", "n", "sketch", place().alias("place"), F.posexplode("rare").alias("at", "gram"))
                   .join(busy, F.col("gram") == F.col("busy"), "left_semi"), "busy-lines")
     heads = many.groupBy("gram").agg(F.min(F.struct("place", "key", "n", "sketch", "at")).alias("head")).select("gram", "head.*")
-    met = (many.alias("a").join(heads.alias("b"), (F.col("a.gram") == F.col("b.gram")) & (F.col("a.key") != F.col("b.key"))
-                                & may_match("a", "b", least)).select(F.col("a.key").alias("one"), F.col("b.key").alias("other")))
-    gone = stored(similar(met, lines, least).select(F.col("one").alias("near")).distinct(), "near-heads")
+    gone = small(similar(meet(many, heads, F.col("a.key") != F.col("b.key"), least), sets, texts, places, least), "near-first")
     left = many.join(gone, F.col("key") == F.col("near"), "left_anti")
-    rest = (left.alias("a").join(many.alias("b"), (F.col("a.gram") == F.col("b.gram")) & (F.col("a.place") > F.col("b.place"))
-                                 & may_match("a", "b", least)).select(F.col("a.key").alias("one"), F.col("b.key").alias("other")))
-    return cut(later_of(similar(pairs.union(rest), lines, least), sets).union(gone).distinct())
+    rest = meet(left, many, F.col("a.place") > F.col("b.place"), least)
+    return small(similar(pairs.union(rest), sets, texts, places, least).union(gone).distinct(), "near-lines")
 
 
 def drop_repeated_lines(docs: DataFrame, least: float = LEAST, many_lines: int = MANY) -> DataFrame:
@@ -127,17 +142,15 @@ def drop_repeated_lines(docs: DataFrame, least: float = LEAST, many_lines: int =
     """
     texts = docs.select(F.col("doc_id").isNull().alias("late"), F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("id"),
                         F.xxhash64("text").alias("mark"), F.coalesce("text", F.lit("")).alias("text"))
-    words = split_lines(texts)
-    whole = numbered(words, rarity(words))
-    lines = stored(prefixes(whole, least), "lines")
-    place = F.struct("late", "id", "line_no", "mark")
-    sets = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.first("n").alias("n"),
-                                           F.first("sketch").alias("sketch"), F.first("rare").alias("rare")), "line-sets")
-    near = similar_keys(sets, whole, least, many_lines)
-    firsts = stored(sets.join(near, F.col("key") == F.col("near"), "left").where("first <> last OR near IS NOT NULL")
-                    .select(F.col("key").alias("again"), F.when(F.col("near").isNull(), F.col("first")).alias("first")), "repeated-lines")
-    gone = stored(lines.join(firsts, F.col("key") == F.col("again")).where(F.col("first").isNull() | (place != F.col("first")))
-                  .groupBy("late", "id", "mark").agg(F.collect_set("line_no").alias("_gone")).toDF("_late", "_id", "_mark", "_gone"), "removed-lines")
+    places = rarity(texts)
+    lines = stored(prefixes(numbered(split_lines(texts), places), least), "lines")
+    again = small(lines.groupBy("key").agg(F.min(place()).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+                  .select(F.col("key").alias("again"), "first"), "repeated-lines")
+    marked = lines.join(again, F.col("key") == F.col("again"), "left")
+    later = F.col("first").isNotNull() & (place() != F.col("first"))
+    near = similar_keys(marked.where(~later), texts, places, least, many_lines)
+    gone = small(marked.join(near, F.col("key") == F.col("near"), "left").where(F.col("near").isNotNull() | later)
+                 .groupBy("late", "id", "mark").agg(F.collect_set("line_no").alias("_gone")).toDF("_late", "_id", "_mark", "_gone"), "removed-lines")
     joined = docs.join(gone, (docs["doc_id"].isNull() == gone["_late"])
                        & (F.coalesce(docs["doc_id"], F.lit(0)) == gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_mark"]), "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
