@@ -24,7 +24,7 @@ LEAST = 0.8
 # Words are classed by the lower 16 bits of their hashes; a class has its place in the order from rare to common.
 CLASSES = 1 << 16
 # Lines that share a rare word with more others than this are first compared with the earliest of them.
-MANY = 64
+MANY = 1024
 # Tables of up to so many rows go to every executor; longer ones are joined by shuffling both sides.
 SMALL = 1 << 20
 

@@ -22,7 +22,7 @@ def plain(docs):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("many_lines", [0, 3, 64])
+@pytest.mark.parametrize("many_lines", [0, 3, 1024])
 def test_matches_comparing_every_line(spark, many_lines):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(300)]
