@@ -25,11 +25,8 @@ from rivulet.streaming.levels import Merge, add_batch, read_levels
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (``<name>.parquet`` or ``<name>*.parquet``) in ``folder``."""
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    """Stream table ``name`` of ``folder``: Parquet files, or folders of them, named ``<name>.parquet`` or ``<name>*.parquet``."""
+    return read_parquet_stream(spark, f"{folder.rstrip('/')}/{name}*.parquet", TABLES[name], max_files_per_trigger)
 
 
 def read_parquet_stream(spark: SparkSession, folder: str, schema: StructType,
