@@ -7,11 +7,12 @@ import shutil
 
 import pytest
 
-from rivulet.jobs import cars
+from rivulet.jobs import cars, streams
 from rivulet.schemas import TABLES
 
 JOBS = [
     (cars.car_trip_stream, "car_passes"),
+    (streams.sensor_append_stream, "sensor_log"),
 ]
 
 
