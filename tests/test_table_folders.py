@@ -7,12 +7,13 @@ import shutil
 
 import pytest
 
-from rivulet.jobs import cars, streams
+from rivulet.jobs import cars, sensors, streams
 from rivulet.schemas import TABLES
 
 JOBS = [
     (cars.car_trip_stream, "car_passes"),
     (streams.sensor_append_stream, "sensor_log"),
+    (sensors.rising_temperature_alert_stream, "readings"),
 ]
 
 
