@@ -14,6 +14,7 @@ JOBS = [
     (cars.car_trip_stream, "car_passes"),
     (streams.sensor_append_stream, "sensor_log"),
     (sensors.rising_temperature_alert_stream, "readings"),
+    (sensors.sensor_coldest_stream, "readings"),
 ]
 
 
