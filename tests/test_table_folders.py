@@ -15,6 +15,7 @@ JOBS = [
     (streams.sensor_append_stream, "sensor_log"),
     (sensors.rising_temperature_alert_stream, "readings"),
     (sensors.sensor_coldest_stream, "readings"),
+    (sensors.sensor_over_rows_stream, "readings"),
 ]
 
 
