@@ -16,6 +16,7 @@ JOBS = [
     (sensors.rising_temperature_alert_stream, "readings"),
     (sensors.sensor_coldest_stream, "readings"),
     (sensors.sensor_over_rows_stream, "readings"),
+    (sensors.sensor_silence_stream, "readings"),
 ]
 
 
