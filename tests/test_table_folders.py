@@ -17,6 +17,7 @@ JOBS = [
     (sensors.sensor_coldest_stream, "readings"),
     (sensors.sensor_over_rows_stream, "readings"),
     (sensors.sensor_silence_stream, "readings"),
+    (sensors.sensor_top2_changelog, "readings"),
 ]
 
 
