@@ -18,6 +18,7 @@ JOBS = [
     (sensors.sensor_over_rows_stream, "readings"),
     (sensors.sensor_silence_stream, "readings"),
     (sensors.sensor_top2_changelog, "readings"),
+    (sensors.sensor_tumble_stream, "readings"),
 ]
 
 
