@@ -19,6 +19,7 @@ JOBS = [
     (sensors.sensor_silence_stream, "readings"),
     (sensors.sensor_top2_changelog, "readings"),
     (sensors.sensor_tumble_stream, "readings"),
+    (streams.word_count_stream, "text_lines"),
 ]
 
 
