@@ -7,7 +7,7 @@ import shutil
 
 import pytest
 
-from rivulet.jobs import cars, sensors, streams
+from rivulet.jobs import cars, queue, sensors, streams
 from rivulet.schemas import TABLES
 
 JOBS = [
@@ -20,6 +20,7 @@ JOBS = [
     (sensors.sensor_top2_changelog, "readings"),
     (sensors.sensor_tumble_stream, "readings"),
     (streams.word_count_stream, "text_lines"),
+    (queue.traffic_recent_speed_stream, "frames"),
 ]
 
 
