@@ -5,8 +5,9 @@ words are found by a hash first, and only one of each takes part. Its words are
 ordered from rare to common. Two lines with a Jaccard similarity of ``least`` or more
 share one of the rarest few (the prefix filter), have like sizes (the length filter)
 and meet early enough in the order (the positional filter). A small sketch of each
-set, whose bits bound from below how many words differ, spares most other pairs.
-Whole sets are only gathered for lines of pairs that pass, to verify them.
+set, whose bits bound from below how many words differ, spares most other pairs. Long
+lines have a second one, as many words fill one sketch. Whole sets are only gathered for
+lines of pairs that pass, to verify them.
 
 Every line that is similar to an earlier one goes. Where very many lines share a rare
 word, they are compared with the earliest of them first. As one match is enough, only
@@ -21,10 +22,13 @@ from pyspark.sql import functions as F
 from rivulet.llm.common import BLANKS, stored, table
 
 LEAST = 0.8
-# Words are classed by the lower 16 bits of their hashes; a class has its place in the order from rare to common.
+# Words are classed by the lower 16 bits of their hashes; classes are ordered from rare to common.
 CLASSES = 1 << 16
 # Lines that share a rare word with more others than this are first compared with the earliest of them.
 MANY = 1024
+LOWER = (1 << 32) - 1
+# Lines of so many different words have a second sketch.
+LONG = 64
 # Tables of up to so many rows go to every executor; longer ones are joined by shuffling both sides.
 SMALL = 1 << 20
 
@@ -40,30 +44,33 @@ def place() -> Column:
     return F.struct("late", "id", "line_no", "mark")
 
 
-def split_lines(texts: DataFrame) -> DataFrame:
-    """(late, id, mark, line_no, words) of the lines that have words."""
-    lines = texts.select("late", "id", "mark", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def split_lines(texts: DataFrame, asked: str | None = None) -> DataFrame:
+    """(late, id, mark, line_no, words) of the lines that have words; only those listed in the column ``asked``, if given."""
+    lines = texts.select("late", "id", "mark", *([asked] if asked else []), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    if asked:
+        lines = lines.where(F.array_contains(asked, F.col("line_no")))
     return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
         "late", "id", "mark", "line_no", F.array_remove(F.split("line", BLANKS), "").alias("words"))
 
 
 def rarity(texts: DataFrame) -> str:
-    """The place of each class of words in the order from rare to common, comma-joined, as the upper bits of a number."""
+    """How common each class of words is, as one character from ``@`` (rare) to ``~``: short, as every plan holds it."""
     sizes = dict(texts.select(F.explode(F.split("text", BLANKS)).alias("word"))
                  .groupBy(F.xxhash64("word").bitwiseAND(CLASSES - 1).alias("class")).count().collect())  # at most ``CLASSES`` rows
-    places = [0] * CLASSES
+    levels = [""] * CLASSES
     for place, own in enumerate(sorted(range(CLASSES), key=lambda c: sizes.get(c, 0))):
-        places[own] = place << 47
-    return ",".join(map(str, places))
+        levels[own] = chr(64 + place * 63 // CLASSES)
+    return "".join(levels)
 
 
-def numbered(lines: DataFrame, places: str) -> DataFrame:
+def numbered(lines: DataFrame, levels: str) -> DataFrame:
     """``lines`` with ``grams``, their distinct words as numbers from rare to common, and ``key``, which stands for these."""
-    place = F.split(F.lit(places), ",").cast("array<bigint>")
+    every = F.lit(levels).cast("binary")  # whose parts are found without counting characters
 
     def number(word: Column) -> Column:
-        own = F.coalesce(place[word.bitwiseAND(CLASSES - 1).cast("int")], F.lit(0))
-        return own.bitwiseOR(F.shiftrightunsigned(word, 17))
+        own = F.substring(every, word.bitwiseAND(CLASSES - 1).cast("int") + 1, F.lit(1))
+        level = F.ascii(own.cast("string")).cast("bigint").bitwiseAND(63)
+        return F.shiftleft(level, 57).bitwiseOR(F.shiftrightunsigned(word, 7))
 
     hashes = F.transform("words", lambda word: F.xxhash64(word))
     return (lines.withColumn("grams", F.sort_array(F.array_distinct(F.transform(hashes, number)))).drop("words")
@@ -71,37 +78,42 @@ def numbered(lines: DataFrame, places: str) -> DataFrame:
 
 
 def prefixes(lines: DataFrame, least: float) -> DataFrame:
-    """``lines`` with the size of each set, its sketch, and the rarest few words, one of which a similar line must share.
+    """``lines`` with the size of each set, its sketches, and the rarest few words, one of which a similar line must share.
 
-    A bit of the sketch tells whether an odd number of words falls on it, so two sketches differ in no more bits than
-    the sets do in words.
+    A bit of a sketch tells whether an odd number of words falls on it, so two sketches differ in no more bits than
+    the sets do in words. ``sketch`` covers all words, ``half`` about every other word of a long line. Rare words are
+    known by the lower 32 bits of their numbers. Where different words share these, there are more pairs to verify.
     """
     sketch = F.expr("aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, CAST(gram & 63 AS INT)))")
+    half = F.expr("aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft((gram >> 6) & 1L, CAST(gram & 63 AS INT)))")
     few = F.col("n") - F.ceil(F.col("n") * least - 1e-9).cast("int") + 1
     return (lines.withColumn("n", F.size("grams")).withColumn("sketch", sketch)
-            .withColumn("rare", F.slice("grams", 1, few)).drop("grams"))
+            .withColumn("half", F.when(F.col("n") >= LONG, half).otherwise(F.lit(0).cast("bigint")))
+            .withColumn("rare", F.transform(F.slice("grams", 1, few), lambda gram: gram.bitwiseAND(LOWER))).drop("grams"))
 
 
 def may_match(a: str, b: str, least: float) -> Column:
     """Length filter, positional filter and sketches, for two lines that meet at a word."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     shared = least / (1 + least) * (n + m) - 1e-9
-    differ = F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch")))
+    every = F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch"))
+    half = F.col(f"{a}.half").bitwiseXOR(F.col(f"{b}.half"))
+    differ = F.when(F.least(n, m) >= LONG, F.bit_count(half) + F.bit_count(every.bitwiseXOR(half))).otherwise(F.bit_count(every))
     return ((F.least(n, m) >= F.greatest(n, m) * least - 1e-9)
             & (F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at")) >= shared) & (differ <= n + m - 2 * shared))
 
 
-def similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, places: str, least: float) -> DataFrame:
+def similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, levels: str, least: float) -> DataFrame:
     """(near,): of each of ``pairs`` (one, other) whose whole sets have a Jaccard similarity of ``least`` or more, the later key.
 
-    Whole sets are made again, from those texts that hold the lines.
+    Whole sets are made again, for these lines only.
     """
     pairs = stored(pairs.distinct(), "line-pairs")
     keys = small(pairs.select(F.explode(F.array("one", "other")).alias("asked")).distinct(), "line-keys")
-    asked = small(sets.join(keys, F.col("key") == F.col("asked"), "left_semi")
-                  .select(F.col("key").alias("asked"), F.col("mark").alias("asked_mark")), "asked-lines")
-    some = texts.join(asked, F.col("mark") == F.col("asked_mark"), "left_semi")
-    lines = numbered(split_lines(some), places).join(asked, F.col("key") == F.col("asked"), "left_semi")
+    asked = small(sets.join(keys, F.col("key") == F.col("asked"), "left_semi").groupBy("late", "id", "mark")
+                  .agg(F.collect_set("line_no")).toDF("_late", "_id", "_mark", "_asked"), "asked-lines")
+    some = texts.join(asked, (F.col("late") == F.col("_late")) & (F.col("id") == F.col("_id")) & (F.col("mark") == F.col("_mark")))
+    lines = numbered(split_lines(some, "_asked"), levels)
     whole = stored(lines.groupBy("key").agg(F.min(place()).alias("place"), F.first("grams").alias("grams")), "whole-lines")
     both = whole.toDF("one", "here", "ours").join(pairs, "one").join(whole.toDF("other", "there", "theirs"), "other")
     shared = F.size(F.array_intersect("ours", "theirs"))
@@ -115,21 +127,21 @@ def meet(a: DataFrame, b: DataFrame, order: Column, least: float) -> DataFrame:
             .select(F.col("a.key").alias("one"), F.col("b.key").alias("other")))
 
 
-def similar_keys(sets: DataFrame, texts: DataFrame, places: str, least: float, many_lines: int) -> DataFrame:
+def similar_keys(sets: DataFrame, texts: DataFrame, levels: str, least: float, many_lines: int) -> DataFrame:
     """(near,) keys of ``sets`` that are similar to one with an earlier line."""
-    marks = sets.select("key", "n", "sketch", F.posexplode("rare").alias("at", "gram"))
+    marks = sets.select("key", "n", "sketch", "half", F.posexplode("rare").alias("at", "gram"))
     busy = small(marks.groupBy("gram").count().where(F.col("count") > many_lines).select(F.col("gram").alias("busy")), "busy-words")
     # Up to ``many_lines`` lines meet at each of these words, so the pairs grow with the lines.
     few = marks.join(busy, F.col("gram") == F.col("busy"), "left_anti")
     pairs = meet(few, few, F.col("a.key") < F.col("b.key"), least)
 
-    many = stored(sets.select("key", "n", "sketch", place().alias("place"), F.posexplode("rare").alias("at", "gram"))
+    many = stored(sets.select("key", "n", "sketch", "half", place().alias("place"), F.posexplode("rare").alias("at", "gram"))
                   .join(busy, F.col("gram") == F.col("busy"), "left_semi"), "busy-lines")
-    heads = many.groupBy("gram").agg(F.min(F.struct("place", "key", "n", "sketch", "at")).alias("head")).select("gram", "head.*")
-    gone = small(similar(meet(many, heads, F.col("a.key") != F.col("b.key"), least), sets, texts, places, least), "near-first")
+    heads = many.groupBy("gram").agg(F.min(F.struct("place", "key", "n", "sketch", "half", "at")).alias("head")).select("gram", "head.*")
+    gone = small(similar(meet(many, heads, F.col("a.key") != F.col("b.key"), least), sets, texts, levels, least), "near-first")
     left = many.join(gone, F.col("key") == F.col("near"), "left_anti")
     rest = meet(left, many, F.col("a.place") > F.col("b.place"), least)
-    return small(similar(pairs.union(rest), sets, texts, places, least).union(gone).distinct(), "near-lines")
+    return small(similar(pairs.union(rest), sets, texts, levels, least).union(gone).distinct(), "near-lines")
 
 
 def drop_repeated_lines(docs: DataFrame, least: float = LEAST, many_lines: int = MANY) -> DataFrame:
@@ -142,13 +154,13 @@ def drop_repeated_lines(docs: DataFrame, least: float = LEAST, many_lines: int =
     """
     texts = docs.select(F.col("doc_id").isNull().alias("late"), F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("id"),
                         F.xxhash64("text").alias("mark"), F.coalesce("text", F.lit("")).alias("text"))
-    places = rarity(texts)
-    lines = stored(prefixes(numbered(split_lines(texts), places), least), "lines")
+    levels = rarity(texts)
+    lines = stored(prefixes(numbered(split_lines(texts), levels), least), "lines")
     again = small(lines.groupBy("key").agg(F.min(place()).alias("first"), F.count("*").alias("copies")).where("copies > 1")
                   .select(F.col("key").alias("again"), "first"), "repeated-lines")
     marked = lines.join(again, F.col("key") == F.col("again"), "left")
     later = F.col("first").isNotNull() & (place() != F.col("first"))
-    near = similar_keys(marked.where(~later), texts, places, least, many_lines)
+    near = similar_keys(marked.where(~later), texts, levels, least, many_lines)
     gone = small(marked.join(near, F.col("key") == F.col("near"), "left").where(F.col("near").isNotNull() | later)
                  .groupBy("late", "id", "mark").agg(F.collect_set("line_no").alias("_gone")).toDF("_late", "_id", "_mark", "_gone"), "removed-lines")
     joined = docs.join(gone, (docs["doc_id"].isNull() == gone["_late"])

@@ -1,8 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from rivulet.llm.lines import drop_repeated_lines
+from rivulet.llm.lines import CLASSES, drop_repeated_lines, meet, numbered, prefixes, split_lines
 
 SCHEMA = "doc_id bigint, text string, n_lines string, key int, id int"
 
@@ -74,3 +75,12 @@ def test_repeated_rows_and_empty_table(spark):
     got = sorted((r["doc_id"], r["text"]) for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == [(1, "a b c d e f")] * 2 + [(2, "x")]
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_lines_that_share_a_rare_word_are_told_apart_by_sketches(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(["rare", *(f"w{rng.randrange(10 ** 6)}" for _ in range(159))])) for i in range(60)]
+    texts = spark.createDataFrame(rows, "id bigint, text string").select(
+        F.lit(False).alias("late"), "id", F.xxhash64("text").alias("mark"), "text")
+    lines = prefixes(numbered(split_lines(texts), "@" * CLASSES), 0.8).select("key", "n", "sketch", "half", F.lit(0).alias("at"), F.lit(1).alias("gram"))
+    assert meet(lines, lines, F.col("a.key") < F.col("b.key"), 0.8).count() == 0
