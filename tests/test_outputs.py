@@ -10,7 +10,7 @@ from rivulet.session import shared_dir
 
 
 def written(spark, name, part):
-    """Rows in the given part of the newest folder of a job."""
+    """Rows in the given part of all folders of a job."""
     folders = sorted(glob.glob(f"{shared_dir(spark)}/{name}-*/**/{part}", recursive=True), key=lambda f: f.count("/"))
     return sum(spark.read.parquet(folder).count() for folder in folders)
 
@@ -27,8 +27,9 @@ def test_rejected_rows_are_kept(spark, sf0001, job, name, rejected):
 
 def test_late_rows_have_their_own_folder(spark, sf0001):
     for job, name in ((sensors.sensor_window_lateness, "sensor_window_lateness"), (sensors.sensor_coldest_stream, "sensor_coldest_stream")):
+        before = written(spark, name, "kind=late")
         late = job(spark, sf0001).where("kind = 'late'").count()
-        assert written(spark, name, "kind=late") == late > 0
+        assert written(spark, name, "kind=late") - before == late > 0
 
 
 def test_runs_share_a_folder_but_not_their_results(spark, sf0001, tmp_path):
