@@ -7,7 +7,8 @@ share one of the rarest few (the prefix filter), have like sizes (the length fil
 and meet early enough in the order (the positional filter). A small sketch of each
 set, whose bits bound from below how many words differ, spares most other pairs. Long
 lines have a second one, as many words fill one sketch. Whole sets are only gathered for
-lines of pairs that pass, to verify them.
+lines of pairs that pass, to verify them: first each line's pair with the earliest other
+line, then the other pairs of lines that are unlike that one.
 
 Every line that is similar to an earlier one goes. Where very many lines share a rare
 word, they are compared with the earliest of them first. As one match is enough, only
@@ -103,10 +104,19 @@ def may_match(a: str, b: str, least: float) -> Column:
             & (F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at")) >= shared) & (differ <= n + m - 2 * shared))
 
 
+def alike(pairs: DataFrame, whole: DataFrame, least: float) -> DataFrame:
+    """(near,): ``later`` of those ``pairs`` (later, earlier) whose whole sets have a Jaccard similarity of ``least`` or more."""
+    sets = whole.select("key", "grams")
+    both = sets.toDF("later", "ours").join(pairs, "later").join(sets.toDF("earlier", "theirs"), "earlier")
+    shared = F.size(F.array_intersect("ours", "theirs"))
+    return both.where(shared >= least / (1 + least) * (F.size("ours") + F.size("theirs")) - 1e-9).select(F.col("later").alias("near")).distinct()
+
+
 def similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, levels: str, least: float) -> DataFrame:
     """(near,): of each of ``pairs`` (one, other) whose whole sets have a Jaccard similarity of ``least`` or more, the later key.
 
-    Whole sets are made again, for these lines only.
+    Whole sets are made again, for these lines only. Each line is first compared with the earliest it is paired with.
+    Only lines unlike that one are compared with the others, so a group of near copies doesn't have all its pairs compared.
     """
     pairs = stored(pairs.distinct(), "line-pairs")
     keys = small(pairs.select(F.explode(F.array("one", "other")).alias("asked")).distinct(), "line-keys")
@@ -115,10 +125,15 @@ def similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, levels: str, le
     some = texts.join(asked, (F.col("late") == F.col("_late")) & (F.col("id") == F.col("_id")) & (F.col("mark") == F.col("_mark")))
     lines = numbered(split_lines(some, "_asked"), levels)
     whole = stored(lines.groupBy("key").agg(F.min(place()).alias("place"), F.first("grams").alias("grams")), "whole-lines")
-    both = whole.toDF("one", "here", "ours").join(pairs, "one").join(whole.toDF("other", "there", "theirs"), "other")
-    shared = F.size(F.array_intersect("ours", "theirs"))
-    return (both.where(shared >= least / (1 + least) * (F.size("ours") + F.size("theirs")) - 1e-9)
-            .select(F.when(F.col("here") > F.col("there"), F.col("one")).otherwise(F.col("other")).alias("near")).distinct())
+    places = small(whole.select("key", "place"), "line-places")
+    swap = F.col("here") > F.col("there")
+    ordered = stored(pairs.join(places.toDF("one", "here"), "one").join(places.toDF("other", "there"), "other").select(
+        F.when(swap, F.col("one")).otherwise(F.col("other")).alias("later"), F.when(swap, F.col("other")).otherwise(F.col("one")).alias("earlier"),
+        F.least("here", "there").dropFields("mark").alias("since")), "ordered-pairs")
+    first = ordered.groupBy("later").agg(F.min(F.struct("since", "earlier")).alias("first")).select("later", "first.earlier")
+    near = small(alike(first, whole, least), "near-earliest")
+    rest = ordered.join(near, F.col("later") == F.col("near"), "left_anti").join(first, ["later", "earlier"], "left_anti")
+    return near.union(alike(rest.select("later", "earlier"), whole, least))
 
 
 def meet(a: DataFrame, b: DataFrame, order: Column, least: float) -> DataFrame:
@@ -135,12 +150,13 @@ def similar_keys(sets: DataFrame, texts: DataFrame, levels: str, least: float, m
     few = marks.join(busy, F.col("gram") == F.col("busy"), "left_anti")
     pairs = meet(few, few, F.col("a.key") < F.col("b.key"), least)
 
-    many = stored(sets.select("key", "n", "sketch", "half", place().alias("place"), F.posexplode("rare").alias("at", "gram"))
+    # Without ``mark``, lines of equal ids may tie here. These meet both ways.
+    many = stored(sets.select("key", "n", "sketch", "half", F.struct("late", "id", "line_no").alias("since"), F.posexplode("rare").alias("at", "gram"))
                   .join(busy, F.col("gram") == F.col("busy"), "left_semi"), "busy-lines")
-    heads = many.groupBy("gram").agg(F.min(F.struct("place", "key", "n", "sketch", "half", "at")).alias("head")).select("gram", "head.*")
+    heads = many.groupBy("gram").agg(F.min(F.struct("since", "key", "n", "sketch", "half", "at")).alias("head")).select("gram", "head.*")
     gone = small(similar(meet(many, heads, F.col("a.key") != F.col("b.key"), least), sets, texts, levels, least), "near-first")
     left = many.join(gone, F.col("key") == F.col("near"), "left_anti")
-    rest = meet(left, many, F.col("a.place") > F.col("b.place"), least)
+    rest = meet(left, many, (F.col("a.since") >= F.col("b.since")) & (F.col("a.key") != F.col("b.key")), least)
     return small(similar(pairs.union(rest), sets, texts, levels, least).union(gone).distinct(), "near-lines")
 
 

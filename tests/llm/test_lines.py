@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.llm import lines as lines_module
 from rivulet.llm.lines import CLASSES, drop_repeated_lines, meet, numbered, prefixes, split_lines
 
 SCHEMA = "doc_id bigint, text string, n_lines string, key int, id int"
@@ -84,3 +85,13 @@ def test_long_lines_that_share_a_rare_word_are_told_apart_by_sketches(spark):
         F.lit(False).alias("late"), "id", F.xxhash64("text").alias("mark"), "text")
     lines = prefixes(numbered(split_lines(texts), "@" * CLASSES), 0.8).select("key", "n", "sketch", "half", F.lit(0).alias("at"), F.lit(1).alias("gram"))
     assert meet(lines, lines, F.col("a.key") < F.col("b.key"), 0.8).count() == 0
+
+
+def test_near_copies_are_not_all_compared_with_each_other(spark, monkeypatch):
+    compared, alike = [], lines_module.alike
+    monkeypatch.setattr(lines_module, "alike", lambda pairs, *rest: compared.append(pairs.count()) or alike(pairs, *rest))
+    line = [f"word{i}" for i in range(40)]
+    rows = [(i, " ".join([*line[:i], f"other{i}", *line[i + 1:]]), None, None, None) for i in range(40)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    assert sorted(r["doc_id"] for r in got if r["n_removed"]) == list(range(1, 40))
+    assert 0 < sum(compared) < 2 * len(rows)
