@@ -10,14 +10,15 @@ lines have a second one, as many words fill one sketch. Whole sets are only gath
 lines of pairs that pass, to verify them: first each line's pair with the earliest other
 line, then the other pairs of lines that are unlike that one.
 
-Every line that is similar to an earlier one goes. Where very many lines share a rare
-word, they are compared with the earliest of them first. As one match is enough, only
-the lines that are unlike it go on to meet all others.
+Every line that is similar to an earlier one goes. As one match is enough, lines that
+share one of their very rarest words are compared with the earliest of them first, and
+only those unlike it go on to meet all others. So most of a group of near copies is
+settled by about as many pairs as it has lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import BLANKS, stored, table
@@ -25,8 +26,12 @@ from rivulet.llm.common import BLANKS, stored, table
 LEAST = 0.8
 # Words are classed by the lower 16 bits of their hashes; classes are ordered from rare to common.
 CLASSES = 1 << 16
-# Lines that share a rare word with more others than this are first compared with the earliest of them.
+# So many of a line's rarest words lead to the earlier lines that it is compared with first.
+FIRST = 4
+# A rare word that more lines than this share is a busy one. Its lines are joined apart from the others.
 MANY = 1024
+# Where lines of texts without an id stand.
+LAST = (1 << 63) - 1
 LOWER = (1 << 32) - 1
 # Lines of so many different words have a second sketch.
 LONG = 64
@@ -144,19 +149,31 @@ def meet(a: DataFrame, b: DataFrame, order: Column, least: float) -> DataFrame:
 
 def similar_keys(sets: DataFrame, texts: DataFrame, levels: str, least: float, many_lines: int) -> DataFrame:
     """(near,) keys of ``sets`` that are similar to one with an earlier line."""
-    marks = sets.select("key", "n", "sketch", "half", F.posexplode("rare").alias("at", "gram"))
-    busy = small(marks.groupBy("gram").count().where(F.col("count") > many_lines).select(F.col("gram").alias("busy")), "busy-words")
-    # Up to ``many_lines`` lines meet at each of these words, so the pairs grow with the lines.
-    few = marks.join(busy, F.col("gram") == F.col("busy"), "left_anti")
-    pairs = meet(few, few, F.col("a.key") < F.col("b.key"), least)
-
-    # Without ``mark``, lines of equal ids may tie here. These meet both ways.
-    many = stored(sets.select("key", "n", "sketch", "half", F.struct("late", "id", "line_no").alias("since"), F.posexplode("rare").alias("at", "gram"))
-                  .join(busy, F.col("gram") == F.col("busy"), "left_semi"), "busy-lines")
+    def marks(rare: Column) -> DataFrame:
+        # Lines of one text, or of equal ids, tie in ``since``. These meet both ways.
+        since = F.when(F.col("late"), F.lit(LAST)).otherwise(F.col("id"))
+        return sets.select("key", "n", "sketch", "half", since.alias("since"), F.posexplode(rare).alias("at", "gram"))
+
+    every = marks(F.col("rare"))
+    busy = small(every.groupBy("gram").count().where(F.col("count") > many_lines).select(F.col("gram").alias("busy")), "busy-words")
+    many = stored(every.join(busy, F.col("gram") == F.col("busy"), "left_semi"), "busy-lines")
+
+    # First, a line only meets the earliest one at each of its very rarest words, and at busy ones.
+    mark = F.struct("key", "n", "sketch", "half", "at")
+    firsts = (marks(F.slice("rare", 1, FIRST)).join(busy, F.col("gram") == F.col("busy"), "left_anti")
+              .select(mark.alias("a"), F.first(mark).over(Window.partitionBy("gram").orderBy("since")).alias("b"))
+              .where((F.col("a.key") != F.col("b.key")) & may_match("a", "b", least))
+              .select(F.col("a.key").alias("one"), F.col("b.key").alias("other")))
     heads = many.groupBy("gram").agg(F.min(F.struct("since", "key", "n", "sketch", "half", "at")).alias("head")).select("gram", "head.*")
-    gone = small(similar(meet(many, heads, F.col("a.key") != F.col("b.key"), least), sets, texts, levels, least), "near-first")
-    left = many.join(gone, F.col("key") == F.col("near"), "left_anti")
-    rest = meet(left, many, (F.col("a.since") >= F.col("b.since")) & (F.col("a.key") != F.col("b.key")), least)
+    met = firsts.union(meet(many, heads, F.col("a.key") != F.col("b.key"), least))
+    gone = small(similar(met, sets, texts, levels, least), "near-first")
+
+    # Only lines unlike these go on to meet all earlier ones. Both sides of the first join share one shuffle,
+    # so lines are left out after it.
+    earlier = (F.col("a.since") >= F.col("b.since")) & (F.col("a.key") != F.col("b.key"))
+    few = every.join(busy, F.col("gram") == F.col("busy"), "left_anti").repartition("gram")
+    pairs = meet(few.join(gone, F.col("key") == F.col("near"), "left").where(F.col("near").isNull()), few, earlier, least)
+    rest = meet(many.join(gone, F.col("key") == F.col("near"), "left_anti"), many, earlier, least)
     return small(similar(pairs.union(rest), sets, texts, levels, least).union(gone).distinct(), "near-lines")
 
 

@@ -95,3 +95,13 @@ def test_near_copies_are_not_all_compared_with_each_other(spark, monkeypatch):
     got = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
     assert sorted(r["doc_id"] for r in got if r["n_removed"]) == list(range(1, 40))
     assert 0 < sum(compared) < 2 * len(rows)
+
+
+def test_most_near_copies_meet_only_the_first_of_their_group(spark, monkeypatch):
+    met, similar = [], lines_module.similar
+    monkeypatch.setattr(lines_module, "similar", lambda pairs, *rest: met.append(pairs.distinct().count()) or similar(pairs, *rest))
+    line = [f"word{i}" for i in range(40)]
+    rows = [(i, " ".join([*line[:i % 40], f"other{i}", *line[i % 40 + 1:]]), None, None, None) for i in range(120)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    assert sorted(r["doc_id"] for r in got if r["n_removed"]) == list(range(1, 120))
+    assert 0 < sum(met) < 5 * len(rows)
