@@ -55,8 +55,10 @@ def split_lines(texts: DataFrame, asked: str | None = None) -> DataFrame:
     lines = texts.select("late", "id", "mark", *([asked] if asked else []), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     if asked:
         lines = lines.where(F.array_contains(asked, F.col("line_no")))
+    # Most lines have no other blanks than spaces. These are split without a regular expression.
+    words = F.when(F.col("line").rlike(r"[\x09-\x0D]"), F.split("line", BLANKS)).otherwise(F.split("line", " "))
     return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
-        "late", "id", "mark", "line_no", F.array_remove(F.split("line", BLANKS), "").alias("words"))
+        "late", "id", "mark", "line_no", F.array_remove(words, "").alias("words"))
 
 
 def rarity(texts: DataFrame) -> str:
@@ -71,15 +73,13 @@ def rarity(texts: DataFrame) -> str:
 
 def numbered(lines: DataFrame, levels: str) -> DataFrame:
     """``lines`` with ``grams``, their distinct words as numbers from rare to common, and ``key``, which stands for these."""
-    every = F.lit(levels).cast("binary")  # whose parts are found without counting characters
+    every = F.split(F.lit(",".join(str(ord(level) & 63) for level in levels)), ",").cast("array<bigint>")  # made once, as it is constant
 
     def number(word: Column) -> Column:
-        own = F.substring(every, word.bitwiseAND(CLASSES - 1).cast("int") + 1, F.lit(1))
-        level = F.ascii(own.cast("string")).cast("bigint").bitwiseAND(63)
-        return F.shiftleft(level, 57).bitwiseOR(F.shiftrightunsigned(word, 7))
+        return F.shiftleft(every[word.bitwiseAND(CLASSES - 1).cast("int")], 57).bitwiseOR(F.shiftrightunsigned(word, 7))
 
-    hashes = F.transform("words", lambda word: F.xxhash64(word))
-    return (lines.withColumn("grams", F.sort_array(F.array_distinct(F.transform(hashes, number)))).drop("words")
+    hashes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
+    return (lines.withColumn("grams", F.sort_array(F.transform(hashes, number))).drop("words")
             .withColumn("key", F.xxhash64("grams")))
 
 

@@ -105,3 +105,10 @@ def test_most_near_copies_meet_only_the_first_of_their_group(spark, monkeypatch)
     got = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
     assert sorted(r["doc_id"] for r in got if r["n_removed"]) == list(range(1, 120))
     assert 0 < sum(met) < 5 * len(rows)
+
+
+def test_words_stand_between_ascii_blanks_of_any_kind(spark):
+    texts = spark.createDataFrame([(1, " a  b c \na\tb\x0b\x0c c\r\n \t\n\na\u00a0b c")], "id bigint, text string").select(
+        F.lit(False).alias("late"), "id", F.xxhash64("text").alias("mark"), "text")
+    got = [(r["line_no"], r["words"]) for r in split_lines(texts).orderBy("line_no").collect()]
+    assert got == [(0, ["a", "b", "c"]), (1, ["a", "b", "c"]), (4, ["a\u00a0b", "c"])]
