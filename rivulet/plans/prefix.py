sensor_over_rows_stream: read each micro-batch three times instead of eight

Symptom: sensor_over_rows_stream read its input about eight times and ordered it anew for its size, its output and what it carries on.
Evidence: over 3.4 million readings it read 30.2 million rows and had 20 exchanges. It shuffled 227 MB, and one task held 352 MB.
Fix: sequence and event time are measured in one pass, and carried rows come from the written output. Frames are cut into blocks only if a key is too large for one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1006 -> 410 s, shuffle 3.13 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 2.53 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 5530 -> 3408 s, shuffle 19.35 -> 11.37 GB, spill 5.63 -> 5.83 GB, read 29.57 -> 17.43 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 1510 -> 973 MB; with hot keys, at 1 GB of input CPU 1033 -> 687 s, shuffle 3.23 -> 1.90 GB, spill 0.02 -> 0.02 GB, read 4.88 -> 2.87 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 570 -> 503 MB.

@@ -84,6 +84,8 @@ class BucketPlan:
     # Where segments of about equal row counts start, and how many buckets each is cut into. Without, one segment.
     edges: tuple[int, ...] = ()
     cells: int = 1
+    # No row has a value in the column.
+    empty: bool = False
 
     def at_least(self, buckets: int) -> "BucketPlan":
         """The same range cut into at least ``buckets`` buckets."""
@@ -113,23 +115,37 @@ def plan_buckets(df: DataFrame, order_col: str, target_rows: int | None = None)
     An input of more than one bucket is cut at quantiles, from a sketch of the column, so that a few values far off or
     a busy hour don't make one bucket much larger than the others.
     """
+    return plan_each(df, [order_col], target_rows)[0]
+
+
+def plan_each(df: DataFrame, order_cols: list[str], target_rows: int | None = None) -> list[BucketPlan]:
+    """``plan_buckets`` over each of several columns, which are read together."""
     spark = df.sparkSession
     target = target_rows or rows_per_bucket(spark)
-    pos = ordinal(df, order_col)
-    low, high, rows = df.agg(F.min(pos), F.max(pos), F.count(F.lit(1))).first()
-    if rows == 0 or low is None:
-        return BucketPlan(0, 1, 1, rows, 0, target)
+    places = df.select(*[ordinal(df, c).alias(f"_pos{i}") for i, c in enumerate(order_cols)])
+    rows, *ends = places.agg(F.count(F.lit(1)), *[end(c) for c in places.columns for end in (F.min, F.max)]).first()
+    spans = {c: (low, high) for c, low, high in zip(places.columns, ends[::2], ends[1::2], strict=True)}
     buckets = math.ceil(rows / target)
-    if buckets <= 1:
-        return BucketPlan(int(low), int(high - low + 1), 1, int(rows), int(high), int(target))
-    buckets = max(buckets, spark.sparkContext.defaultParallelism)
+    if buckets > 1:
+        buckets = max(buckets, spark.sparkContext.defaultParallelism)
     segments = min(buckets, MOST_SEGMENTS)
-    sketch = df.select(pos.alias("_pos")).agg(F.kll_sketch_agg_bigint("_pos", F.lit(SKETCH_SIZE)).alias("_sketch"))
-    ranks = F.array(*[F.lit(i / segments) for i in range(1, segments)])
-    starts = sketch.select(F.kll_sketch_get_quantile_bigint("_sketch", ranks)).first()[0]
-    edges = tuple(sorted({int(low), *(int(s) for s in starts)}))
-    cells = math.ceil(buckets / segments)
-    return BucketPlan(int(low), int(high - low + 1), len(edges) * cells, int(rows), int(high), int(target), edges, cells)
+    filled = [c for c, (low, _) in spans.items() if low is not None]
+    starts = {}
+    if buckets > 1 and filled:
+        sketches = places.agg(*[F.kll_sketch_agg_bigint(c, F.lit(SKETCH_SIZE)).alias(c) for c in filled])
+        ranks = F.array(*[F.lit(i / segments) for i in range(1, segments)])
+        starts = sketches.select(*[F.kll_sketch_get_quantile_bigint(c, ranks).alias(c) for c in filled]).first().asDict()
+
+    def plan(column: str) -> BucketPlan:
+        low, high = spans[column]
+        if low is None:
+            return BucketPlan(0, 1, 1, rows, 0, target, empty=True)
+        if column not in starts:
+            return BucketPlan(low, high - low + 1, 1, rows, high, target)
+        edges, cells = tuple(sorted({low, *starts[column]})), math.ceil(buckets / segments)
+        return BucketPlan(low, high - low + 1, len(edges) * cells, rows, high, target, edges, cells)
+
+    return [plan(c) for c in places.columns]
 
 
 def _sql_of_ordinal(df: DataFrame, name: str) -> str:
@@ -293,10 +309,11 @@ def _tag_hot(df: DataFrame, keys: list[str], plan: BucketPlan) -> DataFrame:
 def trailing(df: DataFrame, keys: list[str], order: list[str], size: int,
              aggregates: dict[str, Column], emit: Callable[[Column], Column] | None = None,
              carry_cols: list[str] | None = None, plan: BucketPlan | None = None,
-             target_rows: int | None = None) -> DataFrame:
+             target_rows: int | None = None, counted: DataFrame | None = None) -> DataFrame:
     """Aggregates over each row's frame of itself and up to ``size - 1`` rows before it.
 
-    Keys small enough for one task use one native window per key. Rows of
+    Keys small enough for one task use one native window per key, and if all are, the input is read for that alone.
+    ``counted`` has about the same rows and is cheaper to count by key than ``df``. Rows of
     hot keys are ranked with ``running`` (skew-safe) and cut into blocks of
     consecutive ranks. Only the last ``size - 1`` rows of a block are copied, to
     the next block, where they complete the first frames. ``carry_cols`` are
@@ -316,7 +333,7 @@ def trailing(df: DataFrame, keys: list[str], order: list[str], size: int,
         spec = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
         return framed(part, spec, F.row_number().over(spec), F.lit(True))
 
-    if plan.buckets <= 1:
+    if plan.buckets <= 1 or hot_keys(df if counted is None else counted, keys, plan).isEmpty():
         return windowed(df)
 
     tagged = _tag_hot(df, keys, plan)

@@ -12,17 +12,29 @@ the end of input releases is added when the result is read, so a later run can g
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.windows import tumble_end_seconds
-from rivulet.plans.prefix import trailing
+from rivulet.plans.prefix import BucketPlan, plan_each, trailing
 from rivulet.plans.watermark import with_watermark_before
 from rivulet.streaming.io import run_to_end
 
-# (rows of the batch with ``wm_s``, carried rows, watermark after the batch) -> (output, rows to carry)
-Step = Callable[[DataFrame, DataFrame | None, int | None], tuple[DataFrame, DataFrame]]
+
+class Batch(NamedTuple):
+    """A micro-batch as it came, which is cheaper to read than its rows with their watermarks."""
+
+    rows: DataFrame
+    # Ranges of event time; None for streams without a ``bound``.
+    times: BucketPlan | None
+
+
+# What to carry may be made from the output as it was written, instead of reading the batch again.
+Carry = DataFrame | Callable[[DataFrame], DataFrame]
+# (rows of the batch with ``wm_s``, carried rows, watermark after the batch, the batch) -> (output, rows to carry)
+Step = Callable[[DataFrame, DataFrame | None, int | None, Batch], tuple[DataFrame, Carry]]
 
 
 def run_carried(stream: DataFrame, base: str, step: Step, bound: int | None = 2, order: str = "seq",
@@ -40,13 +52,20 @@ def run_carried(stream: DataFrame, base: str, step: Step, bound: int | None = 2,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         clock = before(batch_id, "clock")
         seen = clock.first()["latest"] if clock is not None else None
-        newest = batch.agg(F.max(event_time)).first()[0]
+        if bound is None:
+            rows, times, newest = batch, None, batch.agg(F.max(event_time)).first()[0]
+        else:
+            places, times = plan_each(batch, [order, event_time])
+            rows = with_watermark_before(batch, order, event_time, bound, plan=places)
+            newest = None if times.empty else times.high
         latest = max((t for t in (seen, newest) if t is not None), default=None)
-        rows = batch if bound is None else with_watermark_before(batch, order, event_time, bound)
         if seen is not None and bound is not None:
             rows = rows.withColumn("wm_s", F.greatest("wm_s", F.lit(seen - bound)))
-        out, carry = step(rows, before(batch_id, "state"), None if latest is None else latest - (bound or 0))
-        out.write.mode("overwrite").partitionBy(*split_by).parquet(f"{base}/out/batch_id={batch_id}")
+        out, carry = step(rows, before(batch_id, "state"), None if latest is None else latest - (bound or 0), Batch(batch, times))
+        written = f"{base}/out/batch_id={batch_id}"
+        out.write.mode("overwrite").partitionBy(*split_by).parquet(written)
+        if callable(carry):
+            carry = carry(spark.read.schema(out.schema).parquet(written))
         carry.write.mode("overwrite").parquet(f"{base}/state/batch_id={batch_id}")
         spark.createDataFrame([(latest,)], "latest bigint").write.mode("overwrite").parquet(f"{base}/clock/batch_id={batch_id}")
 
@@ -62,7 +81,7 @@ def closed_windows(readings: DataFrame, base: str, size: int = 10, bound: int =
         return windows.select("id", "cnt", F.try_divide("total", "n").alias("avg_temp"),
                               F.timestamp_seconds("end").alias("window_end"))
 
-    def step(rows: DataFrame, carried: DataFrame | None, watermark: int | None) -> tuple[DataFrame, DataFrame]:
+    def step(rows: DataFrame, carried: DataFrame | None, watermark: int | None, _batch: Batch) -> tuple[DataFrame, DataFrame]:
         ended = rows.withColumn("end", tumble_end_seconds(F.col("ts"), size))
         parts = (ended.where(F.col("wm_s").isNull() | (F.col("end") > F.col("wm_s"))).groupBy("id", "end")
                  .agg(F.count("*").alias("cnt"), F.sum("temperature").alias("total"), F.count("temperature").alias("n")))
@@ -80,29 +99,39 @@ def moving_rows(readings: DataFrame, base: str, preceding: int = 2, bound: int =
     """Count and mean over each reading and those before it, by event time; a row is appended once none can precede it.
 
     Readings at or before their watermark are dropped. Carried are the rows still held back and, for their frames, the
-    last ``preceding`` released rows of each sensor.
+    last ``preceding`` released rows of each sensor. ``base/out`` also keeps the rows held back after each batch, with
+    ``final`` false.
     """
     columns = ["seq", "id", "ts", "temperature"]
 
-    def step(rows: DataFrame, carried: DataFrame | None, watermark: int | None) -> tuple[DataFrame, DataFrame]:
-        kept = (rows.where(F.col("wm_s").isNull() | (F.col("ts") > F.col("wm_s")))
-                .select(*columns, F.lit(False).alias("released")))
-        every = kept if carried is None else kept.unionByName(carried)
-        due = F.coalesce(F.col("ts") <= F.lit(watermark), F.lit(False))
-        held = every.where(~due)
-        newest = Window.partitionBy("id").orderBy(F.desc("ts"), F.desc("seq"))
-        context = (every.where(due).withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= preceding)
-                   .select(*columns, F.lit(True).alias("released")))
-        return frames(every).where(due), held.unionByName(context)
-
-    def frames(rows: DataFrame) -> DataFrame:
+    def step(rows: DataFrame, carried: DataFrame | None, watermark: int | None, batch: Batch) -> tuple[DataFrame, Carry]:
+        every = (rows.where(F.col("wm_s").isNull() | (F.col("ts") > F.col("wm_s")))
+                 .select(*columns, F.lit(False).alias("released")))
+        if carried is not None:
+            every = every.unionByName(carried)
+        final = F.coalesce(F.col("ts") <= F.lit(watermark), F.lit(False))
+
+        def carry(written: DataFrame) -> DataFrame:
+            # A row held back is a group of its own, so that it is never left out.
+            ranked = written.select(*columns, F.col("final").alias("released"),
+                                    F.when(~F.col("final"), F.monotonically_increasing_id()).alias("_alone"))
+            if carried is not None:
+                ranked = ranked.unionByName(carried.where("released"), allowMissingColumns=True)
+            newest = Window.partitionBy("id", "_alone").orderBy(F.desc("ts"), F.desc("seq"))
+            return (ranked.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= max(preceding, 1))
+                    .select(*columns, "released"))
+
+        return frames(every, batch).withColumn("final", final), carry
+
+    def frames(rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Frames of the rows that have not been released."""
         framed = trailing(rows, ["id"], ["ts", "seq"], preceding + 1,
-                          {"cnt": F.count("*"), "avg_temp": F.avg("temperature")}, carry_cols=["seq", "ts", "released"])
-        return framed.where(~F.col("released")).select("seq", "id", "ts", "cnt", "avg_temp")
+                          {"cnt": F.count("*"), "avg_temp": F.avg("temperature")}, carry_cols=["seq", "ts", "temperature", "released"],
+                          plan=batch and batch.times, counted=batch and batch.rows)
+        return framed.where(~F.col("released")).select(*columns, "cnt", "avg_temp")
 
     out, left = run_carried(readings, base, step, bound)
-    return out.unionByName(frames(left))
+    return out.where("final").drop("final").unionByName(frames(left)).drop("temperature")
 
 
 def coldest_readings(readings: DataFrame, base: str, size: int = 15, bound: int = 2, lateness: int = 60) -> DataFrame:
@@ -113,7 +142,7 @@ def coldest_readings(readings: DataFrame, base: str, size: int = 15, bound: int
     """
     columns = ["kind", "id", "window_end", "seq", "ts", "temperature"]
 
-    def step(rows: DataFrame, carried: DataFrame | None, watermark: int | None) -> tuple[DataFrame, DataFrame]:
+    def step(rows: DataFrame, carried: DataFrame | None, watermark: int | None, _batch: Batch) -> tuple[DataFrame, DataFrame]:
         end = tumble_end_seconds(F.col("ts"), size)
         judged = rows.withColumn("window_end", F.timestamp_seconds(end)).withColumn(
             "kind", F.when(F.col("wm_s") >= end + lateness, "late").otherwise("window"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rivulet.operators.ingest import parse_car_messages
 from rivulet.plans.prefix import Scan, plan_buckets, running, trailing
 from rivulet.sources.queue import distinct_records
-from rivulet.streaming.carried import run_carried
+from rivulet.streaming.carried import Batch, run_carried
 
 UNREAD_PLATE = "00000000"
 
@@ -39,7 +39,7 @@ def top_changes(readings: DataFrame, n: int = 2) -> DataFrame:
 
 def top_changelog(readings: DataFrame, base: str, n: int = 2) -> DataFrame:
     """``top_changes`` of a stream. Null and NaN temperatures never count."""
-    def step(rows: DataFrame, carried: DataFrame | None, _: int | None) -> tuple[DataFrame, DataFrame]:
+    def step(rows: DataFrame, carried: DataFrame | None, _: int | None, _batch: Batch) -> tuple[DataFrame, DataFrame]:
         every = (rows.where(F.col("temperature").isNotNull() & ~F.isnan("temperature"))
                  .select("seq", "id", "temperature", F.lit(True).alias("new")))
         if carried is not None:
@@ -80,7 +80,7 @@ def closed_trips(cars: DataFrame, base: str, gap: int = 1800) -> DataFrame:
     gap_us = gap * 1_000_000
     columns = ["seq", "car_id", "monitor_id", "time_str", "speed", "at"]
 
-    def step(rows: DataFrame, carried: DataFrame | None, latest: int | None) -> tuple[DataFrame, DataFrame]:
+    def step(rows: DataFrame, carried: DataFrame | None, latest: int | None, _batch: Batch) -> tuple[DataFrame, DataFrame]:
         every = rows.where(F.col("car_id") != UNREAD_PLATE).select(*columns)
         if carried is not None:
             every = every.unionByName(carried)
@@ -102,7 +102,7 @@ def recent_speeds(records: DataFrame, base: str, size: int = 10) -> DataFrame:
     order = ["at", "partition", "offset"]
     columns = [*order, "car_id", "speed"]
 
-    def step(rows: DataFrame, carried: DataFrame | None, _: int | None) -> tuple[DataFrame, DataFrame]:
+    def step(rows: DataFrame, carried: DataFrame | None, _: int | None, _batch: Batch) -> tuple[DataFrame, DataFrame]:
         parsed = parse_car_messages(rows)
         every = parsed.where("valid").select(*columns, F.lit(True).alias("new"))
         if carried is not None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rivulet.plans.lineage import checkpoint_dir
 from rivulet.plans.machines import run_machine
 from rivulet.plans.prefix import Scan, plan_buckets, running
-from rivulet.streaming.carried import run_carried
+from rivulet.streaming.carried import Batch, run_carried
 
 COLUMNS = ["seq", "at", "temperature", "falls", "armed_seq", "armed_at", "carried"]
 YIELDS = "seq bigint, at bigint, temperature double, armed_seq bigint, armed_at bigint, fired boolean"
@@ -53,7 +53,7 @@ def rising_alerts(readings: DataFrame, base: str, interval: float = 10.0) -> Dat
         return found.select(F.col("armed_seq").alias("seq"), "id", F.timestamp_micros("armed_at").alias("armed_at"),
                             F.timestamp_micros(F.col("armed_at") + wait).alias("fired_at"))
 
-    def step(rows: DataFrame, carried: DataFrame | None, _: int | None) -> tuple[DataFrame, DataFrame]:
+    def step(rows: DataFrame, carried: DataFrame | None, _: int | None, _batch: Batch) -> tuple[DataFrame, DataFrame]:
         every = rows.select("seq", "id", F.unix_micros("arrived_at").alias("at"), "temperature", F.lit(False).alias("carried"))
         if carried is not None:
             every = every.unionByName(carried.withColumn("carried", F.lit(True)), allowMissingColumns=True)

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.plans.prefix import Scan, _tag_hot, hot_keys, plan_buckets, range_number, running, trailing
+from rivulet.plans.prefix import Scan, _tag_hot, hot_keys, plan_buckets, plan_each, range_number, running, trailing
 from rivulet.plans.watermark import first_arrival_reaching, with_watermark_before
 
 
@@ -119,6 +119,14 @@ def test_watermark_and_first_arrival(spark, bucket_rows):
     assert got == {1007: 2, 1067: 5, 1112: None, 1049: 2}
 
 
+def test_columns_are_planned_together(spark):
+    df = spark.range(100).selectExpr("id AS seq", "id * id AS ts", "CAST(NULL AS bigint) AS nothing")
+    for target in (7, 1000):
+        plans = plan_each(df, ["seq", "ts", "nothing"], target)
+        assert plans[:2] == [plan_buckets(df, "seq", target), plan_buckets(df, "ts", target)]
+        assert [p.empty for p in plans] == [False, False, True] and {p.rows for p in plans} == {100}
+
+
 def test_ranges_stay_even_when_a_clock_is_far_off(spark):
     df = spark.range(20_000).selectExpr("CASE WHEN id < 15000 THEN id DIV 3 ELSE id * id END AS seq").union(
         spark.createDataFrame([(10 ** 15,), (-10 ** 15,)], "seq bigint"))
