traffic_recent_speed_stream: move each message by car once

Symptom: traffic_recent_speed_stream shuffled far more than it reads.
Evidence: for 0.02 GB of queue records it wrote 54 MB of shuffle data and read 172 MB. Whole records were moved to find copies, and six steps read them again. Messages were then moved by car three times: for their means, for what to carry on, and to count them.
Fix: records are parsed before copies are dropped, so that valid ones are moved without their raw bytes. Each frame knows its place among its car's messages, so what to carry on is picked from the written output without a shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1216 -> 469 s, shuffle 0.72 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.29 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 102 -> 84 MB; at 6 GB of input CPU 3653 -> 983 s, shuffle 4.09 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.60 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 1228 -> 464 s, shuffle 0.72 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.29 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 102 -> 84 MB.

@@ -288,28 +288,28 @@ def running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
 
 
 def hot_keys(df: DataFrame, keys: list[str], plan: BucketPlan) -> DataFrame:
-    """Keys with more rows than one bucket holds, tagged ``_hot``; at most rows / target of them."""
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > F.lit(plan.target)).select(*keys, F.lit(True).alias("_hot")))
+    """Keys with more rows than one bucket holds, tagged ``_hot``, and their ``_rows``; at most rows / target of them."""
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > F.lit(plan.target)).select(*keys, F.lit(True).alias("_hot"), "_rows"))
 
 
 def _tag_hot(df: DataFrame, keys: list[str], plan: BucketPlan) -> DataFrame:
-    """Tag rows of hot keys; a null key is a key like any other and may be hot."""
+    """Tag rows of hot keys, with the key's ``_rows``; a null key is a key like any other and may be hot."""
     bound = plan.rows // max(1, plan.target)
     hot = hot_keys(df, keys, plan)
-    hot = hot.select(*[F.col(k).alias(f"_h_{i}") for i, k in enumerate(keys)], "_hot")
+    hot = hot.select(*[F.col(k).alias(f"_h_{i}") for i, k in enumerate(keys)], "_hot", "_rows")
     cond = None
     for i, k in enumerate(keys):
         term = df[k].eqNullSafe(hot[f"_h_{i}"])
         cond = term if cond is None else cond & term
     joined = df.join(F.broadcast(hot) if bound <= HOT_KEYS_BROADCAST_LIMIT else hot, cond, "left")
-    return joined.select(*[df[c] for c in df.columns], hot["_hot"])
+    return joined.select(*[df[c] for c in df.columns], hot["_hot"], hot["_rows"])
 
 
 def trailing(df: DataFrame, keys: list[str], order: list[str], size: int,
              aggregates: dict[str, Column], emit: Callable[[Column], Column] | None = None,
              carry_cols: list[str] | None = None, plan: BucketPlan | None = None,
-             target_rows: int | None = None, counted: DataFrame | None = None) -> DataFrame:
+             target_rows: int | None = None, counted: DataFrame | None = None, places: bool = False) -> DataFrame:
     """Aggregates over each row's frame of itself and up to ``size - 1`` rows before it.
 
     Keys small enough for one task use one native window per key, and if all are, the input is read for that alone.
@@ -319,29 +319,32 @@ def trailing(df: DataFrame, keys: list[str], order: list[str], size: int,
     the next block, where they complete the first frames. ``carry_cols`` are
     columns of the frame's own (last) row to keep. ``emit`` maps the frame's
     1-based rank column to a condition selecting which frames to output.
+    With ``places`` each frame has its ``rank`` and ``later``, the number of its key's rows after it.
     """
     carry_cols = carry_cols or []
     plan = plan or plan_buckets(df, order[0], target_rows)
 
-    def framed(part: DataFrame, spec: WindowSpec, rank: Column, own: Column) -> DataFrame:
+    def framed(part: DataFrame, spec: WindowSpec, rank: Column, rows: Column, own: Column) -> DataFrame:
         frame = spec.rowsBetween(-(size - 1), 0)
-        out = part.select(*keys, *carry_cols, rank.alias("_rank"), own.alias("_own"),
+        place = [rank.alias("rank"), (rows - rank).alias("later")] if places else []
+        out = part.select(*keys, *carry_cols, *place, rank.alias("_rank"), own.alias("_own"),
                           *[agg.over(frame).alias(name) for name, agg in aggregates.items()]).where("_own")
         return (out if emit is None else out.where(emit(F.col("_rank")))).drop("_rank", "_own")
 
     def windowed(part: DataFrame) -> DataFrame:
         spec = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
-        return framed(part, spec, F.row_number().over(spec), F.lit(True))
+        whole = spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return framed(part, spec, F.row_number().over(spec), F.count(F.lit(1)).over(whole), F.lit(True))
 
     if plan.buckets <= 1 or hot_keys(df if counted is None else counted, keys, plan).isEmpty():
         return windowed(df)
 
-    tagged = _tag_hot(df, keys, plan)
-    cold = windowed(tagged.where(F.col("_hot").isNull()).drop("_hot"))
+    tagged = _tag_hot(df, keys, plan).withColumnRenamed("_rows", "_all")
+    cold = windowed(tagged.where(F.col("_hot").isNull()).drop("_hot", "_all"))
     ranked = running(tagged.where(F.col("_hot")).drop("_hot"), keys, order, [Scan("_rank", "count")], plan=plan)
     block_rows = max(plan.target, size)
     block, place = F.floor((F.col("_rank") - 1) / block_rows), (F.col("_rank") - 1) % block_rows
     blocks = F.when(place > block_rows - size, F.array(block, block + 1)).otherwise(F.array(block))
     shared = ranked.select("*", F.explode(blocks).alias("_block"))
     spec = Window.partitionBy(*keys, "_block").orderBy("_rank")
-    return cold.unionByName(framed(shared, spec, F.col("_rank"), F.col("_block") == block))
+    return cold.unionByName(framed(shared, spec, F.col("_rank"), F.col("_all"), F.col("_block") == block))

@@ -27,7 +27,7 @@ class Batch(NamedTuple):
     """A micro-batch as it came, which is cheaper to read than its rows with their watermarks."""
 
     rows: DataFrame
-    # Ranges of event time; None for streams without a ``bound``.
+    # Ranges of event time; None for streams without a ``bound`` that don't ask for them.
     times: BucketPlan | None
 
 
@@ -38,7 +38,7 @@ Step = Callable[[DataFrame, DataFrame | None, int | None, Batch], tuple[DataFram
 
 
 def run_carried(stream: DataFrame, base: str, step: Step, bound: int | None = 2, order: str = "seq",
-                event_time: str = "ts", split_by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+                event_time: str = "ts", split_by: tuple[str, ...] = (), plan_times: bool = False) -> tuple[DataFrame, DataFrame]:
     """Run ``step`` over every micro-batch until the input is consumed; all output, and the rows still carried.
 
     Without a ``bound`` rows get no watermark of their own, and ``step`` gets the largest ``event_time`` so far. Output
@@ -52,11 +52,11 @@ def run_carried(stream: DataFrame, base: str, step: Step, bound: int | None = 2,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         clock = before(batch_id, "clock")
         seen = clock.first()["latest"] if clock is not None else None
-        if bound is None:
+        if bound is None and not plan_times:
             rows, times, newest = batch, None, batch.agg(F.max(event_time)).first()[0]
         else:
-            places, times = plan_each(batch, [order, event_time])
-            rows = with_watermark_before(batch, order, event_time, bound, plan=places)
+            places, times = plan_each(batch, [event_time if bound is None else order, event_time])
+            rows = batch if bound is None else with_watermark_before(batch, order, event_time, bound, plan=places)
             newest = None if times.empty else times.high
         latest = max((t for t in (seen, newest) if t is not None), default=None)
         if seen is not None and bound is not None:

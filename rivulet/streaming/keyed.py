@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rivulet.operators.ingest import parse_car_messages
 from rivulet.plans.prefix import Scan, plan_buckets, running, trailing
 from rivulet.sources.queue import distinct_records
-from rivulet.streaming.carried import Batch, run_carried
+from rivulet.streaming.carried import Batch, Carry, run_carried
 
 UNREAD_PLATE = "00000000"
 
@@ -96,28 +96,28 @@ def closed_trips(cars: DataFrame, base: str, gap: int = 1800) -> DataFrame:
 def recent_speeds(records: DataFrame, base: str, size: int = 10) -> DataFrame:
     """On every second message of a car, the mean speed of its last ``size`` (an even number), from a stream of queue records.
 
-    Each record counts once, however often it is delivered. ``base/out`` also keeps the records that are no car
-    messages, with ``valid`` false and their raw ``value``.
+    Each record counts once, however often it is delivered. ``base/out`` has the means with ``counts`` true. It also keeps
+    the messages that later means need, and with ``valid`` false and their raw ``value`` the records that are no car messages.
     """
     order = ["at", "partition", "offset"]
     columns = [*order, "car_id", "speed"]
 
-    def step(rows: DataFrame, carried: DataFrame | None, _: int | None, _batch: Batch) -> tuple[DataFrame, DataFrame]:
-        parsed = parse_car_messages(rows)
-        every = parsed.where("valid").select(*columns, F.lit(True).alias("new"))
+    def step(rows: DataFrame, carried: DataFrame | None, _: int | None, batch: Batch) -> tuple[DataFrame, Carry]:
+        every = rows.where("valid").select(*columns, F.lit(True).alias("new"))
         if carried is not None:
             every = every.unionByName(carried)
         means = trailing(every, ["car_id"], order, size, {"avg_speed": F.avg(F.col("speed").cast("double"))},
-                         emit=lambda rank: rank % 2 == 0, carry_cols=["partition", "offset", "new"])
-        bad = parsed.where("NOT valid").select("partition", "offset", "value", F.lit(False).alias("valid"))
-        out = means.where("new").select("partition", "offset", "car_id", "avg_speed", F.lit(True).alias("valid"))
+                         carry_cols=[*order, "speed", "new"], plan=batch.times, places=True)
+        counts = F.col("new") & (F.col("rank") % 2 == 0)
         # An even number of messages is left out, so that a car's second messages stay its second ones.
-        newest = Window.partitionBy("car_id").orderBy(*[F.desc(c) for c in order])
-        last = every.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= size)
-        odd = every.groupBy("car_id").agg((F.count("*") % 2).alias("_odd"))
+        last = F.col("later") < size - (F.col("rank") + F.col("later")) % 2
+        out = means.where(counts | last).select(*columns, "avg_speed", counts.alias("counts"), last.alias("last"), F.lit(True).alias("valid"))
+        bad = rows.where("NOT valid").select("partition", "offset", "value", "valid")
         return (out.unionByName(bad, allowMissingColumns=True),
-                last.join(odd, "car_id").where(F.col("_rank") <= size - F.col("_odd")).select(*columns, F.lit(False).alias("new")))
+                lambda written: written.where("last").select(*columns, F.lit(False).alias("new")))
 
-    stream = distinct_records(records).withColumn("at", F.unix_micros("timestamp"))
-    return run_carried(stream, base, step, bound=None, event_time="at")[0].where("valid").select(
+    # Parsed first, so that only what is needed of a record is moved to where its copies are.
+    parsed = parse_car_messages(records).select("topic", "partition", "offset", F.unix_micros("timestamp").alias("at"), "car_id", "speed",
+                                                "valid", F.when(~F.col("valid"), F.col("value")).alias("value"))
+    return run_carried(distinct_records(parsed), base, step, bound=None, event_time="at", plan_times=True)[0].where("counts").select(
         "partition", "offset", "car_id", "avg_speed")

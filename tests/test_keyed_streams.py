@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from rivulet.plans import prefix
 from rivulet.jobs.queue import traffic
@@ -83,3 +84,23 @@ def test_recent_speeds_equal_simulation(spark, sf0001, tmp_path):
             wanted[r["partition"], r["offset"]] = r["car_id"], pytest.approx(sum(own[-10:]) / len(own[-10:]))
     assert {(r[0], r[1]): (r[2], r[3]) for r in result.collect()} == wanted
     assert result.count() == len(wanted) > 10
+
+
+def test_recent_speeds_move_records_and_messages_once(spark, tmp_path, monkeypatch):
+    """Values stay where they were read, copies meet once, and a car's messages meet once. Records made up for the test."""
+    made = [(None, f"{i % 4}\tcar{i % 7}\t2026-03-02 08:00:00\t{40 + i}".encode(), "traffic", 0, i, None, 0) for i in range(80)]
+    made += [(None, value, "traffic", 0, 100 + i, None, 0) for i, value in enumerate([b"no message", None, b"1\t\t\t50"])]
+    source, base, plans, write = str(tmp_path / "source"), str(tmp_path / "base"), [], DataFrameWriter.parquet
+    spark.createDataFrame(made + made[:5], QUEUE_RECORDS).coalesce(1).write.parquet(source)
+
+    def noted(writer, path, *args, **options):
+        plans.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    result = keyed.recent_speeds(read_parquet_stream(spark, source, QUEUE_RECORDS), base)
+    output, carry = (next(plan for path, plan in plans if f"/{part}/" in path) for part in ("out", "state"))
+    assert output.count("Exchange hashpartitioning(car_id") == 1 and "Exchange" not in carry
+    assert result.count() == sum(len(range(car, 80, 7)) // 2 for car in range(7))
+    bad = spark.read.parquet(f"{base}/out").where("NOT valid").select("offset", "value").collect()
+    assert {(r[0], r[1] and bytes(r[1])) for r in bad} == {(100, b"no message"), (101, None)}

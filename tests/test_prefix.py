@@ -93,8 +93,11 @@ def test_trailing_frames(spark, bucket_rows, hot):
     rows = sample_rows(300, seed=3, hot=hot)
     df = spark.createDataFrame(rows, "seq bigint, key string, val int, ts int")
     out = trailing(df, ["key"], ["seq"], 3, {"n": F.count(F.lit(1)), "avg": F.avg("val")},
-                   emit=lambda rank: rank % 2 == 0, carry_cols=["seq"])
-    got = {r.seq: (r.n, r.avg) for r in out.collect()}
+                   emit=lambda rank: rank % 2 == 0, carry_cols=["seq"], places=True)
+    found = out.collect()
+    got = {r.seq: (r.n, r.avg) for r in found}
+    own = {key: sorted(r[0] for r in rows if r[1] == key) for key in {r[1] for r in rows}}
+    assert all(own[r.key][r["rank"] - 1] == r.seq and r["rank"] + r.later == len(own[r.key]) for r in found)
     want = {}
     for key in {r[1] for r in rows}:
         mine = sorted([r for r in rows if r[1] == key])
