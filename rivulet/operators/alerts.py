rising_temperature_alert: sort each sensor's rows once less, gather only rises

Symptom: rising_temperature_alert spills to disk over large tables, since its tasks sort and gather every reading with all columns.
Evidence: over 3.4 million readings, too few to spill, one task held 151 MB while it sorted a sensor's rows a second time, backwards, to find its next drop. The query shuffled 256 MB, 99 MB of it to gather all readings between two drops.
Fix: the drop that ends a run of rises now joins that run and brings its watermark, so nothing is sorted backwards. Only rises are gathered, with the columns they need. Watermarks are computed in smaller ranges of rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 890 -> 705 s, shuffle 5.17 -> 3.08 GB, spill 0.12 -> 0.03 GB, read 0.81 -> 0.81 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 638 -> 537 MB; at 6 GB of input CPU 4354 -> 3770 s, shuffle 31.56 -> 19.03 GB, spill 1.32 -> 0.00 GB, read 6.32 -> 6.32 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 970 -> 807 s, shuffle 5.04 -> 2.98 GB, spill 0.09 -> 0.03 GB, read 1.04 -> 1.04 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 604 -> 537 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from rivulet.plans.watermark import first_arrival_reaching, with_watermark_befor
 
 # Longest run of a key's rows between two drops that is gathered in one array.
 SEGMENT_ROWS = 4096
+# Rows of one range when watermarks are computed, so that a task need not sort millions of rows.
+WATERMARK_RANGE_ROWS = 500_000
 
 
 def jump_alerts(readings: DataFrame, threshold: float = 10.0, key: str = "id", order: str = "seq",
@@ -43,38 +47,35 @@ def rising_alerts(readings: DataFrame, interval: int = 10, bound: int = 2, key:
     deadline fires. Emits (id, armed_at, fired_at).
 
     Plan: a "drop" (non-rise, non-null reading) can only disarm, so the rows
-    of a key are cut into segments that each start at a drop. Inside a
-    segment the state machine is folded natively with ``aggregate`` over the
-    segment's rows; a deadline still armed at a segment's end fires if the
-    next segment's first row sees a watermark at or past it, or if there is
-    no next segment. Segments of more than ``SEGMENT_ROWS`` rows (or one scan
-    bucket, if that is smaller) are never gathered: ``_long_segment_alerts`` follows
-    their chain of armings with joins instead.
+    of a key are cut into segments that each end at a drop. Only rises with an
+    event time, which can arm, and the drop that ends them are kept. Inside a
+    segment the state machine is folded natively with ``aggregate`` over its
+    rises; a deadline still armed at the end fires if the drop sees a watermark
+    at or past it, or if there is no drop. Segments of more than
+    ``SEGMENT_ROWS`` rises (or one scan bucket, if that is smaller) are never
+    gathered: ``_long_segment_alerts`` follows their chain of armings with joins
+    instead.
     """
     base = readings.select(order, key, "ts", "temperature")
     plan = plan_buckets(base, order)
     t = F.col("temperature")
-    wm = with_watermark_before(base, order, "ts", bound, plan=plan)
+    wm = with_watermark_before(base, order, "ts", bound, plan=plan.at_least(math.ceil(plan.rows / WATERMARK_RANGE_ROWS)))
     prev = running(wm, [key], [order], [Scan("_last", "last", t, inclusive=False)], plan=plan)
     first_rises = F.lit(True) if initial is None else t > F.lit(float(initial))
-    kind = (F.when(t.isNull(), F.lit("skip"))
-            .when(F.when(F.col("_last").isNull(), first_rises).otherwise(t > F.col("_last")), F.lit("rise"))
-            .otherwise(F.lit("drop")))
-    tagged = cut_if_large(prev.withColumn("_kind", kind), plan)
-    drop_wm = F.when(F.col("_kind") == "drop", F.col("wm_s"))
-    seg = running(tagged, [key], [order], [Scan("_seg", "count", F.when(F.col("_kind") == "drop", F.lit(1)))],
-                  plan=plan)
-    # The watermark seen by the key's next drop row: where the following
-    # segment starts and a deadline still armed at this segment's end resolves.
-    seg = running(seg, [key], [order], [Scan("_next_drop_wm", "last", drop_wm, inclusive=False)],
-                  descending=True, plan=plan)
+    # Null for a row without a temperature, which is neither a rise nor a drop.
+    rises = F.when(t.isNotNull(), F.when(F.col("_last").isNull(), first_rises).otherwise(t > F.col("_last")))
+    tagged = cut_if_large(prev.select(order, key, "ts", "wm_s", rises.alias("_rises")), plan)
+    drops = running(tagged, [key], [order], [Scan("_drops", "count", F.when(~F.col("_rises"), F.lit(1))),
+                                             Scan("_rose", "last", F.col("_rises"), inclusive=False)], plan=plan)
+    seg = (drops.where((F.col("_rises") & F.col("ts").isNotNull()) | (~F.col("_rises") & F.col("_rose")))
+           .select(key, F.when(F.col("_rises"), F.col("_drops")).otherwise(F.col("_drops") - 1).alias("_seg"), order, "ts", "wm_s", "_rises"))
 
     limit = min(plan.target, SEGMENT_ROWS)
     if plan.rows <= limit:
         return _short_segment_alerts(seg, interval, key, order)
     checkpoint_dir(seg.sparkSession)
     seg = seg.checkpoint(eager=True)
-    long_segs = (seg.groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_n"))
+    long_segs = (seg.where("_rises").groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_n"))
                  .where(F.col("_n") > F.lit(limit))
                  .select(F.col(key).alias("_lk"), F.col("_seg").alias("_ls"), F.lit(True).alias("_long")))
     if long_segs.isEmpty():
@@ -92,28 +93,22 @@ _ALERTS = "array<struct<armed_at:bigint,fired_at:bigint>>"
 
 
 def _short_segment_alerts(seg: DataFrame, interval: int, key: str, order: str) -> DataFrame:
-    """Fold each segment's state machine over its rows, gathered in one array."""
+    """Fold each segment's state machine over its rises, gathered in one array."""
     init = F.struct(F.lit(None).cast("bigint").alias("armed"), F.lit(None).cast("bigint").alias("deadline"),
                     F.array().cast(_ALERTS).alias("fired"))
 
     def step(acc, row):
-        due = acc["deadline"].isNotNull() & row["wm_s"].isNotNull() & (acc["deadline"] <= row["wm_s"])
+        due = F.coalesce(acc["deadline"] <= row["wm_s"], F.lit(False))
         fired = F.when(due, F.concat(acc["fired"], F.array(F.struct(acc["armed"].alias("armed_at"),
                                                                      acc["deadline"].alias("fired_at")))))\
             .otherwise(acc["fired"])
-        armed = F.when(due, F.lit(None).cast("bigint")).otherwise(acc["armed"])
-        deadline = F.when(due, F.lit(None).cast("bigint")).otherwise(acc["deadline"])
-        arm = (row["kind"] == "rise") & deadline.isNull()
-        drop = row["kind"] == "drop"
-        new_armed = F.when(arm, row["ts"]).when(drop, F.lit(None).cast("bigint")).otherwise(armed)
-        new_deadline = (F.when(arm, row["ts"] + F.lit(interval)).when(drop, F.lit(None).cast("bigint"))
-                        .otherwise(deadline))
-        return F.struct(new_armed.alias("armed"), new_deadline.alias("deadline"), fired.alias("fired"))
-
-    rows = F.struct(F.col(order).alias("seq"), F.col("ts").alias("ts"), F.col("wm_s").alias("wm_s"),
-                    F.col("_kind").alias("kind"))
-    segments = seg.groupBy(key, "_seg").agg(F.array_sort(F.collect_list(rows)).alias("_rows"),
-                                            F.max_by("_next_drop_wm", F.col(order)).alias("_next_wm"))
+        arm = due | acc["deadline"].isNull()
+        return F.struct(F.when(arm, row["ts"]).otherwise(acc["armed"]).alias("armed"),
+                        F.when(arm, row["ts"] + F.lit(interval)).otherwise(acc["deadline"]).alias("deadline"), fired.alias("fired"))
+
+    rise = F.when(F.col("_rises"), F.struct(F.col(order).alias("seq"), F.col("ts").alias("ts"), F.col("wm_s").alias("wm_s")))
+    segments = seg.groupBy(key, "_seg").agg(F.array_sort(F.collect_list(rise)).alias("_rows"),
+                                            F.max(F.when(~F.col("_rises"), F.col("wm_s"))).alias("_next_wm"))
     folded = segments.select(key, "_next_wm", F.aggregate("_rows", init, step).alias("_s"))
     trailing_fires = (F.col("_s.deadline").isNotNull()
                       & (F.col("_next_wm").isNull() | (F.col("_next_wm") >= F.col("_s.deadline"))))
@@ -127,20 +122,18 @@ def _short_segment_alerts(seg: DataFrame, interval: int, key: str, order: str) -
 def _long_segment_alerts(seg: DataFrame, interval: int, key: str, order: str, plan) -> DataFrame:
     """Alerts of segments too long for one task, without gathering their rows.
 
-    Inside a segment only rows that rise (with an event time) can arm; call
-    them candidates. Armed at candidate ``a`` with deadline ``D = ts + interval``,
+    Only a segment's rises can arm; call them candidates. Armed at candidate ``a`` with deadline ``D = ts + interval``,
     the deadline fires at the first later row whose watermark reaches ``D``;
     the watermark never decreases, so the next arming is the first candidate
     after ``a`` whose own watermark reaches ``D``. That successor is one
     as-of lookup per candidate (a running scan over watermark values). The
     armings of a segment are the chain from its first candidate along the
     successor; pointer doubling finds every chain member in log(length)
-    joins, each cut with a checkpoint. An arming fires unless the next drop
-    row sees a watermark below its deadline.
+    joins, each cut with a checkpoint. An arming fires unless the drop that
+    ends the segment sees a watermark below its deadline.
     """
     spark = seg.sparkSession
-    cand = (seg.where((F.col("_kind") == "rise") & F.col("ts").isNotNull())
-            .select(key, "_seg", F.col(order).alias("_x"), "ts", "wm_s", "_next_drop_wm"))
+    cand = seg.where("_rises").select(key, "_seg", F.col(order).alias("_x"), "ts", "wm_s")
     after = running(cand, [key, "_seg"], ["_x"], [Scan("_after", "last", F.col("_x"), inclusive=False)],
                     descending=True, plan=plan)
     # As-of lookup: per deadline, the earliest candidate whose watermark
@@ -177,9 +170,11 @@ def _long_segment_alerts(seg: DataFrame, interval: int, key: str, order: str, pl
                          & (F.col("_x") == F.col("_lx")))
         path = path.unionByName(step.select(key, "_seg", F.col("_y").alias("_x"))).checkpoint(eager=True)
     info = cand.select(F.col(key).alias("_ik"), F.col("_seg").alias("_is"), F.col("_x").alias("_ix"),
-                       "ts", "_next_drop_wm")
+                       "ts")
+    ends = seg.where("NOT _rises").select(F.col(key).alias("_ek"), F.col("_seg").alias("_es"), F.col("wm_s").alias("_next_drop_wm"))
     armed = path.join(info, F.col(key).eqNullSafe(F.col("_ik")) & (F.col("_seg") == F.col("_is"))
                       & (F.col("_x") == F.col("_ix")))
+    armed = armed.join(ends, F.col(key).eqNullSafe(F.col("_ek")) & (F.col("_seg") == F.col("_es")), "left")
     deadline = F.col("ts") + F.lit(interval)
     fires = F.col("_next_drop_wm").isNull() | (F.col("_next_drop_wm") >= deadline)
     return armed.where(fires).select(key, F.col("ts").alias("armed_at"), deadline.alias("fired_at"))

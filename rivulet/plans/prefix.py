@@ -36,7 +36,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -91,6 +91,9 @@ class BucketPlan:
         """The same range cut into at least ``buckets`` buckets."""
         if self.buckets >= buckets or self.rows == 0:
             return self
+        if self.edges:
+            cells = math.ceil(buckets / len(self.edges))
+            return replace(self, buckets=len(self.edges) * cells, cells=cells)
         width = max(1, math.ceil((self.high - self.low + 1) / buckets))
         return BucketPlan(self.low, width, (self.high - self.low) // width + 1, self.rows, self.high, self.target)
 
@@ -168,7 +171,8 @@ def range_number(df: DataFrame, name: str, plan: BucketPlan) -> Column:
     edges = f"array({', '.join(f'{e}L' for e in (*plan.edges, plan.high + 1))})"
     steps = ", ".join(str(1 << i) for i in reversed(range(len(plan.edges).bit_length())))
     return F.expr(f"""aggregate(array({steps}), 0, (at, step) -> IF(get({edges}, at + step) <= {value}, at + step, at),
-        at -> CAST(at * {plan.cells}L + ({value} - get({edges}, at)) * {plan.cells}L DIV (get({edges}, at + 1) - get({edges}, at)) AS BIGINT))""")
+        at -> CAST(at * {plan.cells}L + ({value} - get({edges}, at))
+                   DIV ((get({edges}, at + 1) - get({edges}, at) - 1) DIV {plan.cells}L + 1) AS BIGINT))""")
 
 
 def _within(scan: Scan, spec) -> Column:

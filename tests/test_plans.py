@@ -32,6 +32,11 @@ def test_native_jobs_have_no_python_evaluation(spark, folder, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_rising_alert_orders_each_sensor_once(spark, folder):
+    plan = plan_of(sensors.rising_temperature_alert(spark, folder))
+    assert plan.count("Sort [id#") == 1 and "DESC" not in plan
+
+
 def test_top_n_limits_before_the_shuffle(spark, folder):
     plan = plan_of(sensors.sensor_top2_temperature(spark, folder))
     assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -139,5 +139,10 @@ def test_ranges_stay_even_when_a_clock_is_far_off(spark):
     assert max(r["n"] for r in sizes) <= 2 * 20_002 / plan.buckets and len(sizes) <= plan.buckets
     ordered = sorted(sizes, key=lambda r: r["range"])
     assert all(a["high"] < b["low"] for a, b in zip(ordered, ordered[1:]))
+    finer = plan.at_least(4 * plan.buckets)
+    assert finer.edges == plan.edges and finer.buckets >= 4 * plan.buckets
+    cells = df.groupBy(range_number(df, "seq", finer).alias("range")).agg(F.min("seq").alias("low"), F.max("seq").alias("high")).orderBy("range").collect()
+    assert len(cells) > 2 * len(sizes) and cells[-1]["range"] < finer.buckets
+    assert all(a["high"] < b["low"] for a, b in zip(cells, cells[1:]))
     outside = spark.createDataFrame([(-2 ** 62,), (2 ** 62,)], "seq bigint").select(range_number(df, "seq", plan).alias("r")).collect()
     assert [r["r"] for r in outside] == [0, plan.buckets - 1]

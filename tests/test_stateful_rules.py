@@ -9,6 +9,7 @@ import pytest
 
 from conftest import data_root
 from rivulet.jobs import lines, sensors
+from rivulet.operators import alerts
 
 
 def readings_in_order(folder):
@@ -76,6 +77,19 @@ def test_rising_alert_matches_simulation(spark, folder, small_buckets):
     assert got == simulate_rising(readings_in_order(folder))
 
 
+@pytest.mark.parametrize("rows_per_bucket", ["1", "1000"])
+def test_rising_alert_on_odd_rows(spark, rows_per_bucket):
+    """Null sensors are one sensor, rises without a time arm nothing, missing temperatures are skipped, NaN is above all."""
+    rows = [(1, None, 100, 5.0), (2, "a", None, 1.0), (3, "a", 101, 2.0), (4, "a", 105, None), (5, None, 112, 4.0), (6, "a", 113, 3.0),
+            (7, "a", 114, 3.0), (8, None, 115, math.nan), (9, "b", 116, 1.0), (10, "a", 117, None)]
+    spark.conf.set("spark.rivulet.scan.rowsPerBucket", rows_per_bucket)
+    try:
+        found = alerts.rising_alerts(spark.createDataFrame(rows, "seq bigint, id string, ts bigint, temperature double")).collect()
+    finally:
+        spark.conf.unset("spark.rivulet.scan.rowsPerBucket")
+    assert {tuple(r) for r in found} == {("a", 101, 111), (None, 115, 125), ("b", 116, 126)} and len(found) == 3
+
+
 def test_window_lateness_matches_simulation(spark, small_buckets):
     folder = f"{data_root()}/sf0.001"
     got = collections.Counter(
